@@ -267,3 +267,174 @@ def stage_events_untyped(stage: StageResult) -> DataFrame:
         F.col("user_id_text").alias("user_id"),
         "first_name", "last_name", "gender", "level", "session_id", "location", "user_agent",
         F.col("ts_text").alias("ts"))
+
+
+# ---------------------------------------------------------------------------------------
+# The same staging stated as DuckDB SQL over the landing tables (``song_files``,
+# ``log_lines``), used by the tests to cross-check the Spark jobs.
+
+_NUMBER_TYPES = "('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT', 'UHUGEINT', 'INTEGER', 'UINTEGER')"
+_INT_TYPES = "('UBIGINT', 'BIGINT', 'HUGEINT', 'UHUGEINT', 'INTEGER', 'UINTEGER')"
+
+
+def _sql_field(doc: str, key: str) -> str:
+    return (f"json_type({doc}, '$.\"{key}\"') AS t_{key}, "
+            f"json_extract_string({doc}, '$.\"{key}\"') AS s_{key}")
+
+
+def _sql_falsy(key: str) -> str:
+    return (f"(t_{key} IS NULL OR t_{key} = 'NULL' OR (t_{key} = 'VARCHAR' AND s_{key} = '') "
+            f"OR (t_{key} = 'BOOLEAN' AND s_{key} = 'false') "
+            f"OR (t_{key} IN {_NUMBER_TYPES} AND TRY_CAST(s_{key} AS DOUBLE) = 0) "
+            f"OR (t_{key} = 'ARRAY' AND s_{key} = '[]') OR (t_{key} = 'OBJECT' AND s_{key} = '{{}}'))")
+
+
+def _sql_text(key: str) -> str:
+    return f"CASE WHEN NOT {_sql_falsy(key)} THEN s_{key} END"
+
+
+def _sql_int(key: str) -> str:
+    return (f"CASE WHEN t_{key} = 'VARCHAR' AND regexp_full_match(s_{key}, '-?[0-9]+') "
+            f"THEN TRY_CAST(s_{key} AS INTEGER) "
+            f"WHEN t_{key} IN {_INT_TYPES} THEN TRY_CAST(s_{key} AS INTEGER) END")
+
+
+def _sql_decimal(key: str) -> str:
+    return (f"CASE WHEN NOT {_sql_falsy(key)} AND t_{key} IN {_NUMBER_TYPES} "
+            f"THEN TRY_CAST(s_{key} AS DECIMAL(38,18)) END")
+
+
+_SQL_ONE_OBJECT = ("coalesce(CASE WHEN json_valid({c}) THEN json_type({c}) = 'OBJECT' "
+                   "ELSE false END, false)")
+
+# Song files classified and typed: one row per selected file, reason NULL when accepted.
+CLASSIFIED_SONG_FILES_SQL = f"""
+WITH sel AS (
+  SELECT path, body FROM song_files
+  WHERE suffix(path, '.json') AND NOT regexp_matches(path, '(^|/)[._]')
+), p AS (
+  SELECT path, {_SQL_ONE_OBJECT.format(c='body')} AS ok FROM sel
+), b AS (
+  SELECT p.path, p.ok, CASE WHEN p.ok THEN sel.body ELSE '{{}}' END AS j
+  FROM p JOIN sel USING (path)
+), v AS (
+  SELECT path, ok, {', '.join(_sql_field('j', k) for k in SONG_FIELDS)} FROM b
+), t AS (
+  SELECT path, ok,
+    {' OR '.join(f't_{k} IS NULL' for k in SONG_FIELDS)} AS missing,
+    {_sql_falsy('artist_id')} OR {_sql_falsy('song_id')} AS null_key,
+    {_sql_text('artist_id')} AS artist_id,
+    {_sql_text('artist_name')} AS artist_name,
+    {_sql_text('artist_location')} AS artist_location,
+    {_sql_decimal('artist_latitude')} AS artist_latitude,
+    {_sql_decimal('artist_longitude')} AS artist_longitude,
+    {_sql_text('song_id')} AS song_id,
+    {_sql_text('title')} AS title,
+    CASE WHEN NOT {_sql_falsy('year')} THEN {_sql_int('year')} END AS year,
+    NOT {_sql_falsy('year')} AND {_sql_int('year')} IS NULL AS bad_year,
+    {_sql_decimal('duration')} AS duration,
+    NOT {_sql_falsy('duration')} AND {_sql_decimal('duration')} IS NULL AS bad_duration,
+    NOT {_sql_falsy('artist_latitude')} AND {_sql_decimal('artist_latitude')} IS NULL AS bad_lat,
+    NOT {_sql_falsy('artist_longitude')} AND {_sql_decimal('artist_longitude')} IS NULL AS bad_lon
+  FROM v
+)
+SELECT path AS source_path,
+  CASE WHEN NOT ok THEN 'not_one_object'
+       WHEN missing THEN 'missing_key'
+       WHEN null_key THEN 'null_key'
+       WHEN length(artist_id) > 18 OR length(song_id) > 18 OR bad_year
+            OR year NOT BETWEEN -32768 AND 32767 OR bad_duration OR bad_lat OR bad_lon
+            OR abs(round(duration, 5)) >= 10000 OR abs(round(artist_latitude, 5)) >= 100
+            OR abs(round(artist_longitude, 5)) >= 1000 THEN 'out_of_range'
+  END AS reason,
+  artist_id, artist_name, artist_location, artist_latitude, artist_longitude, song_id, title,
+  year, duration
+FROM t
+"""
+
+VALIDATE_SONG_FILES_SQL = f"""
+SELECT source_path AS path, reason FROM ({CLASSIFIED_SONG_FILES_SQL}) c WHERE reason IS NOT NULL
+"""
+
+STAGE_SONG_FILES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY source_path) AS BIGINT) AS id, source_path, artist_id,
+  artist_name, artist_location, artist_latitude, artist_longitude, song_id, title, year, duration
+FROM ({CLASSIFIED_SONG_FILES_SQL}) c WHERE reason IS NULL
+"""
+
+LIST_JSON_FILES_SQL = """
+SELECT path FROM song_files
+WHERE suffix(path, '.json') AND NOT regexp_matches(path, '(^|/)[._]')
+"""
+
+_LINE_KEYS = list(dict.fromkeys(PLAY_REQUIRED_FIELDS + ["userId", "page", "auth", "length"]))
+_TS_SECONDS = ("(ts_ms // 1000 + CASE WHEN ts_ms % 1000 > 500 "
+               "OR (ts_ms % 1000 = 500 AND (ts_ms // 1000) % 2 = 1) THEN 1 ELSE 0 END)")
+
+# Log lines classified and typed: one row per line, reason NULL when stageable.
+CLASSIFIED_LOG_LINES_SQL = f"""
+WITH p AS (
+  SELECT path, line_no, line, {_SQL_ONE_OBJECT.format(c='line')} AS ok FROM log_lines
+), b AS (
+  SELECT path, line_no, ok, CASE WHEN ok THEN line ELSE '{{}}' END AS j FROM p
+), v AS (
+  SELECT path, line_no, ok, {', '.join(_sql_field('j', k) for k in _LINE_KEYS)} FROM b
+), t AS (
+  SELECT path, line_no, ok,
+    t_userId IS NULL AS no_user, t_page IS NULL AS no_page,
+    NOT {_sql_falsy('userId')} AS user_truthy,
+    ok AND NOT {_sql_falsy('userId')} AND coalesce(t_page = 'VARCHAR' AND s_page = 'NextSong', false) AS is_play,
+    {' OR '.join(f't_{k} IS NULL' for k in PLAY_REQUIRED_FIELDS)} AS missing,
+    CASE WHEN t_page = 'VARCHAR' THEN s_page END AS page,
+    CASE WHEN t_auth = 'VARCHAR' THEN s_auth END AS auth,
+    CASE WHEN NOT {_sql_falsy('userId')} THEN s_userId END AS user_id_text,
+    {_sql_int('userId')} AS user_id,
+    {_sql_text('song')} AS song, {_sql_text('artist')} AS artist,
+    {_sql_text('firstName')} AS first_name, {_sql_text('lastName')} AS last_name,
+    {_sql_text('gender')} AS gender, {_sql_text('level')} AS level,
+    {_sql_text('sessionId')} AS session_id, {_sql_text('location')} AS location,
+    nullif(trim({_sql_text('userAgent')}, '"'), '') AS user_agent,
+    CASE WHEN t_ts IN {_INT_TYPES} THEN TRY_CAST(s_ts AS BIGINT) END AS ts_ms,
+    CASE WHEN t_length IN {_NUMBER_TYPES} THEN TRY_CAST(s_length AS DOUBLE) END AS length
+  FROM v
+), r AS (
+  SELECT *,
+    CASE WHEN NOT ok THEN 'not_one_object'
+         WHEN no_user THEN 'missing_user_id'
+         WHEN user_truthy AND no_page THEN 'missing_page'
+         WHEN is_play AND missing THEN 'missing_field'
+         WHEN is_play AND user_id IS NULL THEN 'bad_user_id'
+         WHEN is_play AND ts_ms IS NULL THEN 'bad_ts'
+         WHEN is_play AND length(level) > 4 THEN 'bad_level'
+    END AS reason,
+    make_timestamp(CAST({_TS_SECONDS} AS BIGINT) * 1000000) AS ts
+  FROM t
+)
+SELECT path AS source_path, line_no, reason, is_play, page, auth, length, user_id_text, song,
+  artist, user_id, first_name, last_name, gender, level, session_id, location, user_agent, ts,
+  CAST(hour(ts) AS INTEGER) AS hour, CAST(day(ts) AS INTEGER) AS day,
+  CAST(week(ts) AS INTEGER) AS week, CAST(month(ts) AS INTEGER) AS month,
+  CAST(year(ts) AS INTEGER) AS year, isodow(ts) < 6 AS weekday
+FROM r
+"""
+
+VALIDATE_EVENT_LINES_SQL = f"""
+SELECT source_path AS path, line_no, reason FROM ({CLASSIFIED_LOG_LINES_SQL}) c
+WHERE reason IS NOT NULL
+"""
+
+# Staged plays with every report column (``wide``), numbered by path then line.
+STAGED_PLAYS_WIDE_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY source_path, line_no) AS BIGINT) AS id, *
+FROM ({CLASSIFIED_LOG_LINES_SQL}) c WHERE reason IS NULL AND is_play
+"""
+
+STAGE_EVENT_LOGS_SQL = f"""
+SELECT id, source_path, line_no, song, artist, user_id, first_name, last_name, gender, level,
+  session_id, location, user_agent, ts, hour, day, week, month, year, weekday
+FROM ({STAGED_PLAYS_WIDE_SQL}) w
+"""
+
+FILTER_NEXT_SONG_PLAYS_SQL = f"""
+SELECT source_path AS path, line_no, user_id_text FROM ({CLASSIFIED_LOG_LINES_SQL}) c WHERE is_play
+"""

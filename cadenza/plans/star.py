@@ -20,6 +20,7 @@ from cadenza import functions as cf
 from cadenza.operators.dedup import first_per_key, last_per_key
 from cadenza.operators.joins import BroadcastLimit, catalog_join
 from cadenza.operators.serial import assign_serial
+from cadenza.plans.staging import STAGE_SONG_FILES_SQL, STAGED_PLAYS_WIDE_SQL
 from cadenza.schema import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
 
 
@@ -122,3 +123,58 @@ def build_songplays(log_staging: DataFrame, song_staging: DataFrame, start: int
 def count_resolved_plays(songplays: DataFrame) -> DataFrame:
     """The load check: fact rows with an artist id (all of them, as the column is NOT NULL)."""
     return songplays.agg(F.count_if(F.col("artist_id").isNotNull()).cast("long").alias("plays"))
+
+
+# ---------------------------------------------------------------------------------------
+# The same builds stated as DuckDB SQL over the landing tables, for cross-checking.
+
+BUILD_ARTISTS_SQL = f"""
+SELECT artist_id, artist_name AS name, artist_location AS location,
+  CAST(artist_latitude AS DECIMAL(7,5)) AS latitude,
+  CAST(artist_longitude AS DECIMAL(8,5)) AS longitude
+FROM (SELECT *, row_number() OVER (PARTITION BY artist_id ORDER BY id) AS rn
+      FROM ({STAGE_SONG_FILES_SQL}) s) x
+WHERE rn = 1
+"""
+
+BUILD_SONGS_SQL = f"""
+SELECT song_id, title, artist_id, CAST(year AS SMALLINT) AS year,
+  CAST(duration AS DECIMAL(9,5)) AS duration
+FROM (SELECT *, row_number() OVER (PARTITION BY song_id ORDER BY id) AS rn
+      FROM ({STAGE_SONG_FILES_SQL}) s) x
+WHERE rn = 1
+"""
+
+BUILD_USERS_SQL = f"""
+SELECT user_id, first_name, last_name, gender, level
+FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY ts DESC, id DESC) AS rn
+      FROM ({STAGED_PLAYS_WIDE_SQL}) p) x
+WHERE rn = 1
+"""
+
+BUILD_TIME_SQL = f"""
+SELECT DISTINCT ts AS start_time, CAST(hour AS SMALLINT) AS hour, CAST(day AS SMALLINT) AS day,
+  CAST(week AS SMALLINT) AS week, CAST(month AS SMALLINT) AS month,
+  CAST(year AS SMALLINT) AS year, weekday
+FROM ({STAGED_PLAYS_WIDE_SQL}) p
+"""
+
+# Resolved (play, record) pairs with the fact columns and the play's logged length.
+SONGPLAY_PAIRS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY p.id, s.id) AS BIGINT) AS songplay_id,
+  p.ts AS start_time, p.user_id, p.level, s.song_id, s.artist_id,
+  CAST(p.session_id AS INTEGER) AS session_id, p.location, p.user_agent,
+  p.length, s.duration AS s_duration
+FROM ({STAGED_PLAYS_WIDE_SQL}) p
+JOIN ({STAGE_SONG_FILES_SQL}) s ON p.song = s.title AND p.artist = s.artist_name
+"""
+
+BUILD_SONGPLAYS_SQL = f"""
+SELECT songplay_id, start_time, user_id, level, song_id, artist_id, session_id, location,
+  user_agent
+FROM ({SONGPLAY_PAIRS_SQL}) f
+"""
+
+COUNT_RESOLVED_PLAYS_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS plays FROM ({BUILD_SONGPLAYS_SQL}) f WHERE artist_id IS NOT NULL
+"""
