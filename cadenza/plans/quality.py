@@ -16,7 +16,15 @@ from pyspark.sql import functions as F
 from cadenza import functions as cf
 from cadenza.operators.dedup import rows_at_max
 from cadenza.operators.joins import BroadcastLimit, join_bounded
-from cadenza.plans.staging import select_json_files
+from cadenza.plans.staging import (
+    CLASSIFIED_LOG_LINES_SQL,
+    CLASSIFIED_SONG_FILES_SQL,
+    LIST_JSON_FILES_SQL,
+    STAGE_SONG_FILES_SQL,
+    STAGED_PLAYS_WIDE_SQL,
+    select_json_files,
+)
+from cadenza.plans.star import SONGPLAY_PAIRS_SQL
 
 
 def catalog_pairs(song_staging: DataFrame) -> DataFrame:
@@ -181,3 +189,99 @@ def data_quality_summary(song_files: DataFrame, song_classified: DataFrame,
     ]
     return reduce(DataFrame.unionByName, parts).select(
         "source", "reason", F.col("count").cast("long").alias("rows"))
+
+
+# ---------------------------------------------------------------------------------------
+# The same reports stated as DuckDB SQL over the landing tables, for cross-checking.
+
+_PLAYS = f"({STAGED_PLAYS_WIDE_SQL}) p"
+_MATCHES = f"""
+SELECT p.*, coalesce(c.n, 0) AS matches
+FROM {_PLAYS}
+LEFT JOIN (SELECT title, artist_name, count(*) AS n FROM ({STAGE_SONG_FILES_SQL}) s
+           GROUP BY 1, 2) c ON p.song = c.title AND p.artist = c.artist_name
+"""
+
+MATCH_PLAYS_TO_CATALOG_SQL = f"""
+SELECT source_path, line_no, CAST(matches AS BIGINT) AS matches FROM ({_MATCHES}) m
+"""
+
+UNMATCHED_PLAYS_SQL = f"""
+SELECT song, artist, count(*) AS plays, count(DISTINCT user_id) AS users
+FROM ({_MATCHES}) m WHERE matches = 0 GROUP BY 1, 2
+"""
+
+INVALID_SESSION_IDS_SQL = f"""
+SELECT source_path, line_no, session_id, matches > 0 AS matched FROM ({_MATCHES}) m
+WHERE session_id IS NOT NULL
+  AND NOT (regexp_full_match(session_id, '-?[0-9]+') AND TRY_CAST(session_id AS INTEGER) IS NOT NULL)
+"""
+
+LENGTH_MISMATCHES_SQL = f"""
+SELECT songplay_id, song_id, length, CAST(s_duration AS DOUBLE) AS duration,
+  length - CAST(s_duration AS DOUBLE) AS delta
+FROM ({SONGPLAY_PAIRS_SQL}) f
+WHERE length IS NOT NULL AND s_duration IS NOT NULL
+  AND abs(length - CAST(s_duration AS DOUBLE)) > 1
+"""
+
+LATEST_PLAY_PER_USER_SQL = f"""
+SELECT user_id, source_path, line_no, ts, level
+FROM (SELECT *, max(ts) OVER (PARTITION BY user_id) AS mx FROM {_PLAYS}) x WHERE ts = mx
+"""
+
+LATEST_PLAY_TIES_SQL = f"""
+SELECT user_id, max(ts) AS latest_ts, count(*) AS tied_plays, count(DISTINCT level) > 1 AS levels_differ
+FROM ({LATEST_PLAY_PER_USER_SQL}) l GROUP BY 1 HAVING count(*) >= 2
+"""
+
+USER_LEVEL_HISTORY_SQL = f"""
+SELECT user_id, source_path, line_no, ts AS changed_at, prev AS from_level, level AS to_level
+FROM (SELECT *, lag(level) OVER (PARTITION BY user_id ORDER BY ts, id) AS prev
+      FROM {_PLAYS} WHERE level IS NOT NULL) x
+WHERE prev IS NOT NULL AND prev <> level
+"""
+
+SONG_ID_CONFLICTS_SQL = f"""
+SELECT song_id, count(*) AS records, count(DISTINCT title) AS titles,
+  arg_min(source_path, id) AS kept_path,
+  count(DISTINCT (artist_id, artist_name, artist_location, artist_latitude, artist_longitude,
+                  title, year, duration)) = 1 AS identical
+FROM ({STAGE_SONG_FILES_SQL}) s GROUP BY 1 HAVING count(*) >= 2
+"""
+
+ARTIST_NAME_VARIANTS_SQL = f"""
+SELECT artist_id, list_sort(list_distinct(list(artist_name))) AS names, count(*) AS records
+FROM ({STAGE_SONG_FILES_SQL}) s GROUP BY 1
+HAVING count(DISTINCT artist_name) >= 2
+"""
+
+DUPLICATE_EVENT_LINES_SQL = """
+SELECT arg_min(path, (path, line_no)) AS first_path,
+  arg_min(line_no, (path, line_no)) AS first_line_no, count(*) AS copies
+FROM log_lines WHERE line <> '' GROUP BY line HAVING count(*) >= 2
+"""
+
+LATE_EVENT_LINES_SQL = f"""
+SELECT source_path, line_no, ts, CAST(fd - CAST(ts AS DATE) AS INTEGER) AS days_late
+FROM (SELECT *, CAST(regexp_extract(regexp_extract(source_path, '[^/]*$'),
+                                    '([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1) AS DATE) AS fd
+      FROM {_PLAYS}) x
+WHERE CAST(ts AS DATE) < fd
+"""
+
+DATA_QUALITY_SUMMARY_SQL = f"""
+SELECT source, reason, CAST(count(*) AS BIGINT) AS rows FROM (
+  SELECT 'song_files' AS source, 'not_selected' AS reason FROM song_files
+  WHERE path NOT IN ({LIST_JSON_FILES_SQL})
+  UNION ALL
+  SELECT 'song_files', reason FROM ({CLASSIFIED_SONG_FILES_SQL}) c WHERE reason IS NOT NULL
+  UNION ALL
+  SELECT 'log_lines', reason FROM ({CLASSIFIED_LOG_LINES_SQL}) c WHERE reason IS NOT NULL
+  UNION ALL
+  SELECT 'log_lines', 'not_a_play' FROM ({CLASSIFIED_LOG_LINES_SQL}) c
+  WHERE reason IS NULL AND NOT is_play
+  UNION ALL
+  SELECT 'log_lines', 'unmatched_play' FROM ({_MATCHES}) m WHERE matches = 0
+) x GROUP BY 1, 2
+"""

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.operators.joins import BroadcastLimit, join_bounded
+from cadenza.plans.staging import CLASSIFIED_LOG_LINES_SQL, STAGED_PLAYS_WIDE_SQL
+from cadenza.plans.star import BUILD_ARTISTS_SQL, BUILD_SONGPLAYS_SQL, BUILD_SONGS_SQL, BUILD_TIME_SQL
 
 
 def daily_plays_by_level(songplays: DataFrame) -> DataFrame:
@@ -134,3 +136,80 @@ def approx_duration_quantiles(songplays: DataFrame, songs: DataFrame, accuracy:
     return (joined.groupBy("level").agg(q.alias("q"))
             .select("level", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
                     F.col("q")[2].alias("p99")))
+
+
+# ---------------------------------------------------------------------------------------
+# The exact reports stated as DuckDB SQL over the landing tables, for cross-checking.
+
+_FACTS = f"({BUILD_SONGPLAYS_SQL}) f"
+_PLAYS = f"({STAGED_PLAYS_WIDE_SQL}) p"
+
+DAILY_PLAYS_BY_LEVEL_SQL = f"""
+SELECT CAST(start_time AS DATE) AS play_date, level, count(*) AS plays,
+  count(DISTINCT user_id) AS users
+FROM {_FACTS} GROUP BY 1, 2
+"""
+
+HOURLY_PLAY_COUNTS_SQL = f"""
+SELECT t.hour, t.weekday, count(*) AS plays
+FROM {_FACTS} JOIN ({BUILD_TIME_SQL}) t ON f.start_time = t.start_time
+GROUP BY 1, 2
+"""
+
+TOP_SONGS_SQL = f"""
+WITH c AS (SELECT song_id, count(*) AS plays FROM {_FACTS} GROUP BY 1),
+r AS (SELECT *, row_number() OVER (ORDER BY plays DESC, song_id) AS rank FROM c)
+SELECT CAST(rank AS INTEGER) AS rank, r.song_id, s.title, plays
+FROM r LEFT JOIN ({BUILD_SONGS_SQL}) s ON r.song_id = s.song_id WHERE rank <= 10
+"""
+
+TOP_ARTISTS_SQL = f"""
+WITH c AS (SELECT artist_id, count(*) AS plays, count(DISTINCT user_id) AS listeners
+           FROM {_FACTS} GROUP BY 1),
+r AS (SELECT *, row_number() OVER (ORDER BY plays DESC, artist_id) AS rank FROM c)
+SELECT CAST(rank AS INTEGER) AS rank, r.artist_id, a.name, plays, listeners
+FROM r LEFT JOIN ({BUILD_ARTISTS_SQL}) a ON r.artist_id = a.artist_id WHERE rank <= 10
+"""
+
+PLAYS_PER_SESSION_SQL = f"""
+SELECT user_id, session_id, count(*) AS plays, count(DISTINCT song_id) AS songs,
+  min(start_time) AS first_play, max(start_time) AS last_play
+FROM {_FACTS} GROUP BY 1, 2
+"""
+
+DAILY_ACTIVE_USERS_SQL = f"""
+SELECT CAST(ts AS DATE) AS play_date, count(DISTINCT user_id) AS users, count(*) AS plays
+FROM {_PLAYS} GROUP BY 1
+"""
+
+NEW_USERS_PER_DAY_SQL = f"""
+SELECT CAST(ts AS DATE) AS first_date, level, count(*) AS users
+FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY ts, id) AS rn FROM {_PLAYS}) x
+WHERE rn = 1 GROUP BY 1, 2
+"""
+
+SONGS_BY_RELEASE_YEAR_SQL = f"""
+SELECT year, count(*) AS songs, count(DISTINCT artist_id) AS artists,
+  CAST(sum(duration) AS DECIMAL(19,5)) AS total_duration
+FROM ({BUILD_SONGS_SQL}) s GROUP BY 1
+"""
+
+PLAYS_BY_LOCATION_SQL = f"""
+SELECT location, count(*) AS plays, count(DISTINCT user_id) AS listeners,
+  count(DISTINCT artist_id) AS artists
+FROM {_FACTS} GROUP BY 1
+"""
+
+SONGS_WITHOUT_PLAYS_SQL = f"""
+SELECT song_id, title, artist_id, year FROM ({BUILD_SONGS_SQL}) s
+WHERE song_id NOT IN (SELECT song_id FROM {_FACTS})
+"""
+
+PAGE_COUNTS_SQL = f"""
+SELECT page, auth, count(*) AS lines,
+  count(DISTINCT CASE WHEN user_id_text IS NOT NULL
+                      THEN coalesce(CAST(user_id AS VARCHAR), user_id_text) END) AS users
+FROM ({CLASSIFIED_LOG_LINES_SQL}) c
+WHERE reason IS NULL OR reason <> 'not_one_object'
+GROUP BY 1, 2
+"""

@@ -395,6 +395,7 @@ WITH p AS (
     {_sql_text('sessionId')} AS session_id, {_sql_text('location')} AS location,
     nullif(trim({_sql_text('userAgent')}, '"'), '') AS user_agent,
     CASE WHEN t_ts IN {_INT_TYPES} THEN TRY_CAST(s_ts AS BIGINT) END AS ts_ms,
+    CASE WHEN t_ts IS NOT NULL AND t_ts <> 'NULL' THEN s_ts END AS ts_text,
     CASE WHEN t_length IN {_NUMBER_TYPES} THEN TRY_CAST(s_length AS DOUBLE) END AS length
   FROM v
 ), r AS (
@@ -410,7 +411,7 @@ WITH p AS (
     make_timestamp(CAST({_TS_SECONDS} AS BIGINT) * 1000000) AS ts
   FROM t
 )
-SELECT path AS source_path, line_no, reason, is_play, page, auth, length, user_id_text, song,
+SELECT path AS source_path, line_no, reason, is_play, page, auth, length, user_id_text, ts_text, song,
   artist, user_id, first_name, last_name, gender, level, session_id, location, user_agent, ts,
   CAST(hour(ts) AS INTEGER) AS hour, CAST(day(ts) AS INTEGER) AS day,
   CAST(week(ts) AS INTEGER) AS week, CAST(month(ts) AS INTEGER) AS month,
@@ -438,3 +439,9 @@ FROM ({STAGED_PLAYS_WIDE_SQL}) w
 FILTER_NEXT_SONG_PLAYS_SQL = f"""
 SELECT source_path AS path, line_no, user_id_text FROM ({CLASSIFIED_LOG_LINES_SQL}) c WHERE is_play
 """
+
+STAGE_EVENTS_UNTYPED_SQL = f"""
+SELECT source_path, line_no, song, artist, user_id_text AS user_id, first_name, last_name, gender,
+  level, session_id, location, user_agent, ts_text AS ts
+FROM ({STAGED_PLAYS_WIDE_SQL}) w
+"""
