@@ -30,13 +30,17 @@ def parse_wrapped(text: Column) -> Column:
 
 
 def is_one_object(text: Column, wrapped: Column) -> Column:
-    """True when ``text`` holds exactly one JSON object and nothing else but whitespace."""
-    return (
+    """True when ``text`` holds exactly one JSON object and nothing else but whitespace.
+
+    Never NULL: anything that is not exactly one object gives false.
+    """
+    return F.coalesce(
         text.isNotNull()
         & wrapped.isNotNull()
         & (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_SENTINEL_VALUE))
         & F.variant_get(wrapped, "$[2]", "variant").isNull()
-        & text.rlike(_JSON_WHITESPACE_THEN_BRACE)
+        & text.rlike(_JSON_WHITESPACE_THEN_BRACE),
+        F.lit(False),
     )
 
 
