@@ -63,24 +63,32 @@ def json_type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def is_json_string(v: Column) -> Column:
-    return json_type(v) == F.lit("STRING")
+def _type(v: Column, t: Column | None) -> Column:
+    return json_type(v) if t is None else t
 
 
-def is_json_number(v: Column) -> Column:
-    t = json_type(v)
+# Each helper below accepts the value's type name ``t`` when the caller has already computed
+# it (one ``schema_of_variant`` per field instead of one per helper).
+
+
+def is_json_string(v: Column, t: Column | None = None) -> Column:
+    return _type(v, t) == F.lit("STRING")
+
+
+def is_json_number(v: Column, t: Column | None = None) -> Column:
+    t = _type(v, t)
     return t.isin(*_INTEGER_TYPES, "FLOAT", "DOUBLE") | t.startswith("DECIMAL")
 
 
-def is_json_integer(v: Column) -> Column:
+def is_json_integer(v: Column, t: Column | None = None) -> Column:
     """True for a JSON number without a fractional part (``7`` or ``7.0``)."""
-    t = json_type(v)
+    t = _type(v, t)
     return t.isin(*_INTEGER_TYPES) | (t.startswith("DECIMAL(") & t.endswith(",0)"))
 
 
-def is_falsy(v: Column) -> Column:
+def is_falsy(v: Column, t: Column | None = None) -> Column:
     """True for a missing key and for JSON ``null``, ``""``, ``0``, ``0.0``, ``false``, ``[]``, ``{}``."""
-    t = json_type(v)
+    t = _type(v, t)
     return (
         v.isNull()
         | F.is_variant_null(v)
@@ -92,13 +100,13 @@ def is_falsy(v: Column) -> Column:
     )
 
 
-def is_truthy(v: Column) -> Column:
-    return ~is_falsy(v)
+def is_truthy(v: Column, t: Column | None = None) -> Column:
+    return ~is_falsy(v, t)
 
 
-def json_text(v: Column) -> Column:
+def json_text(v: Column, t: Column | None = None) -> Column:
     """Text of a JSON value, NULL when falsy: strings as is, other values as their JSON text."""
-    return F.when(is_truthy(v), F.variant_get(v, "$", "string"))
+    return F.when(is_truthy(v, t), F.variant_get(v, "$", "string"))
 
 
 def raw_text(v: Column) -> Column:
@@ -106,7 +114,7 @@ def raw_text(v: Column) -> Column:
     return F.when(v.isNotNull() & ~F.is_variant_null(v), F.variant_get(v, "$", "string"))
 
 
-def json_int(v: Column) -> Column:
+def json_int(v: Column, t: Column | None = None) -> Column:
     """Integer value of a JSON integer number or a string of digits, NULL if not an int.
 
     Out-of-range values and non-integral numbers give NULL.
@@ -115,21 +123,21 @@ def json_int(v: Column) -> Column:
     from_string = F.when(as_text.rlike(r"^-?[0-9]+$"), F.try_variant_get(v, "$", "int"))
     return (
         F.when(v.isNull() | F.is_variant_null(v), None)
-        .when(is_json_string(v), from_string)
-        .when(is_json_integer(v), F.try_variant_get(v, "$", "int"))
+        .when(is_json_string(v, t), from_string)
+        .when(is_json_integer(v, t), F.try_variant_get(v, "$", "int"))
     )
 
 
-def json_long(v: Column) -> Column:
+def json_long(v: Column, t: Column | None = None) -> Column:
     """Integer value of a JSON integer number (not a string), NULL otherwise."""
-    return F.when(is_json_integer(v), F.try_variant_get(v, "$", "long"))
+    return F.when(is_json_integer(v, t), F.try_variant_get(v, "$", "long"))
 
 
-def json_decimal(v: Column, precision: int = 38, scale: int = 18) -> Column:
+def json_decimal(v: Column, precision: int = 38, scale: int = 18, t: Column | None = None) -> Column:
     """Exact decimal value of a JSON number; NULL for other types or values out of range."""
-    return F.when(is_json_number(v), F.try_variant_get(v, "$", f"decimal({precision},{scale})"))
+    return F.when(is_json_number(v, t), F.try_variant_get(v, "$", f"decimal({precision},{scale})"))
 
 
-def json_double(v: Column) -> Column:
+def json_double(v: Column, t: Column | None = None) -> Column:
     """A JSON number as double; NULL for other types."""
-    return F.when(is_json_number(v), F.try_variant_get(v, "$", "double"))
+    return F.when(is_json_number(v, t), F.try_variant_get(v, "$", "double"))

@@ -92,15 +92,34 @@ def select_json_files(files: DataFrame, path_column: str = "path") -> DataFrame:
     return files.filter(is_selected_path(F.col(path_column)))
 
 
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-spread an input that arrives in fewer partitions than the session has cores.
+
+    Large inputs arrive in many file splits and are left alone; a small input held in one
+    file split would otherwise be parsed by a single task.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *[F.col(k) for k in keys])
+
+
 def _parse(df: DataFrame, text_column: str, keep: list[str]) -> DataFrame:
     """Parse ``text_column`` strictly; add ``_ok`` (exactly one object) and ``_obj``."""
     enable_duplicate_json_keys(df.sparkSession)
+    df = spread(df, keep)
     wrapped = df.select(*keep, F.col(text_column).alias("_text"),
                         cf.parse_wrapped(F.col(text_column)).alias("_wrapped"))
     return wrapped.select(*keep, cf.is_one_object(F.col("_text"), F.col("_wrapped")).alias("_ok"),
                           cf.first_value(F.col("_wrapped")).alias("_obj"))
 
 
+def _with_types(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Add ``_t_<key>``, the JSON type name of each field, computed once per field."""
+    return df.select("*", *[cf.json_type(F.col(k)).alias(f"_t_{k}") for k in keys])
+
+
 def _rounded_at_least(value: Column, limit: int) -> Column:
     return F.abs(F.round(value, 5)) >= F.lit(limit)
 
@@ -109,22 +128,29 @@ def classify_song_files(files: DataFrame) -> DataFrame:
     """Every selected song file with ``reason`` (NULL when accepted) and its typed fields."""
     selected = select_json_files(files)
     parsed = _parse(selected, "body", ["path"])
-    v = parsed.select("path", "_ok", *[cf.field(F.col("_obj"), k).alias(k) for k in SONG_FIELDS])
+    v = _with_types(parsed.select("path", "_ok", *[cf.field(F.col("_obj"), k).alias(k)
+                                                   for k in SONG_FIELDS]), SONG_FIELDS)
     col = F.col
-    texts = {k: cf.json_text(col(k)) for k in ("artist_id", "artist_name", "artist_location",
-                                                 "song_id", "title")}
-    decimals = {k: F.when(cf.is_truthy(col(k)), cf.json_decimal(col(k)))
+
+    def t(k):
+        return col(f"_t_{k}")
+
+    texts = {k: cf.json_text(col(k), t(k)) for k in ("artist_id", "artist_name", "artist_location",
+                                                       "song_id", "title")}
+    decimals = {k: F.when(cf.is_truthy(col(k), t(k)), cf.json_decimal(col(k), t=t(k)))
                 for k in ("artist_latitude", "artist_longitude", "duration")}
     typed = v.select(
         "path", "_ok",
         *[F.col(k).isNull().alias(f"_missing_{k}") for k in SONG_FIELDS],
-        (cf.is_falsy(col("artist_id")) | cf.is_falsy(col("song_id"))).alias("_null_key"),
-        *[t.alias(k) for k, t in texts.items()],
+        (cf.is_falsy(col("artist_id"), t("artist_id"))
+         | cf.is_falsy(col("song_id"), t("song_id"))).alias("_null_key"),
+        *[x.alias(k) for k, x in texts.items()],
         *[d.alias(k) for k, d in decimals.items()],
-        *[(cf.is_truthy(col(k)) & cf.json_decimal(col(k)).isNull()).alias(f"_bad_{k}")
+        *[(cf.is_truthy(col(k), t(k)) & cf.json_decimal(col(k), t=t(k)).isNull()).alias(f"_bad_{k}")
           for k in decimals],
-        F.when(cf.is_truthy(col("year")), cf.json_int(col("year"))).alias("year"),
-        (cf.is_truthy(col("year")) & cf.json_int(col("year")).isNull()).alias("_bad_year"),
+        F.when(cf.is_truthy(col("year"), t("year")), cf.json_int(col("year"), t("year"))).alias("year"),
+        (cf.is_truthy(col("year"), t("year"))
+         & cf.json_int(col("year"), t("year")).isNull()).alias("_bad_year"),
     )
     missing = F.lit(False)
     for k in SONG_FIELDS:
@@ -181,25 +207,32 @@ def classify_log_lines(lines: DataFrame) -> DataFrame:
     """
     parsed = _parse(lines, "line", ["path", "line_no"])
     keys = list(dict.fromkeys(PLAY_REQUIRED_FIELDS + _EXTRA_LINE_FIELDS))
-    v = parsed.select("path", "line_no", "_ok", *[cf.field(F.col("_obj"), k).alias(k) for k in keys])
+    v = _with_types(parsed.select("path", "line_no", "_ok",
+                                  *[cf.field(F.col("_obj"), k).alias(k) for k in keys]), keys)
     col = F.col
-    user_truthy = cf.is_truthy(col("userId"))
-    page_text = F.when(cf.is_json_string(col("page")), F.variant_get(col("page"), "$", "string"))
+
+    def t(k):
+        return col(f"_t_{k}")
+
+    user_truthy = cf.is_truthy(col("userId"), t("userId"))
+    page_text = F.when(cf.is_json_string(col("page"), t("page")),
+                       F.variant_get(col("page"), "$", "string"))
     typed = v.select(
         "path", "line_no", "_ok",
         col("userId").isNull().alias("_no_user"),
         col("page").isNull().alias("_no_page"),
         user_truthy.alias("_user_truthy"),
         page_text.alias("page"),
-        F.when(cf.is_json_string(col("auth")), F.variant_get(col("auth"), "$", "string")).alias("auth"),
-        cf.json_double(col("length")).alias("length"),
+        F.when(cf.is_json_string(col("auth"), t("auth")),
+               F.variant_get(col("auth"), "$", "string")).alias("auth"),
+        cf.json_double(col("length"), t("length")).alias("length"),
         F.when(user_truthy, cf.raw_text(col("userId"))).alias("user_id_text"),
-        cf.json_int(col("userId")).alias("user_id"),
+        cf.json_int(col("userId"), t("userId")).alias("user_id"),
         *[col(k).isNull().alias(f"_missing_{k}") for k in PLAY_REQUIRED_FIELDS],
-        *[cf.json_text(col(k)).alias(k) for k in ("song", "artist", "firstName", "lastName", "gender",
-                                                  "level", "sessionId", "location")],
-        cf.empty_to_null(cf.strip_quotes(cf.json_text(col("userAgent")))).alias("userAgent"),
-        cf.json_long(col("ts")).alias("ts_ms"),
+        *[cf.json_text(col(k), t(k)).alias(k) for k in ("song", "artist", "firstName", "lastName",
+                                                        "gender", "level", "sessionId", "location")],
+        cf.empty_to_null(cf.strip_quotes(cf.json_text(col("userAgent"), t("userAgent")))).alias("userAgent"),
+        cf.json_long(col("ts"), t("ts")).alias("ts_ms"),
         cf.raw_text(col("ts")).alias("ts_text"),
     )
     is_play = col("_ok") & col("_user_truthy") & F.coalesce(col("page") == F.lit("NextSong"), F.lit(False))
