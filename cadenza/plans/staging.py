@@ -100,7 +100,7 @@ def spread(df: DataFrame, keys: list[str]) -> DataFrame:
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores, *[F.col(k) for k in keys])
 
