@@ -73,14 +73,16 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{base.rstrip('/')}/cadenza-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint directory and cut its lineage.
+def reliable_checkpoint(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Materialise ``df`` as Parquet in the shared checkpoint directory and cut its lineage.
 
-    A reliable checkpoint survives the loss of the executors that computed it, unlike a
-    cache or a local checkpoint, so later stages never recompute the upstream plan.
+    The written table survives the loss of the executors that computed it, unlike a cache,
+    so later stages never recompute the upstream plan. Parquet rather than ``checkpoint()``
+    keeps it columnar: later jobs read only the columns they use and push filters down.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = work_dir(df.sparkSession, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def local_path(path: str) -> str:
