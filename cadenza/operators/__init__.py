@@ -10,10 +10,12 @@ from cadenza.operators.integrity import (
 )
 from cadenza.operators.joins import BroadcastLimit, catalog_join, join_bounded, salted_equi_join
 from cadenza.operators.merge import insert_ignore, upsert
+from cadenza.operators.relational import conform, count_rows, preview
 from cadenza.operators.serial import assign_serial
 
 __all__ = [
     "BroadcastLimit", "assign_serial", "catalog_join", "check_foreign_keys", "check_not_null",
+    "conform", "count_rows", "preview",
     "check_primary_keys", "delete_restrict", "first_per_key", "insert_ignore", "join_bounded",
     "last_per_key", "rows_at_max", "salted_equi_join", "update_cascade", "upsert",
 ]

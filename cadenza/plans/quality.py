@@ -95,13 +95,13 @@ def user_level_history(plays: DataFrame) -> DataFrame:
     """Every change of a user's level between consecutive plays with a level.
 
     Plays are ordered per user by (ts, id). To keep one busy user from landing in a single
-    task, the order is scanned in hour segments: a window finds the previous level within
-    each (user, hour), and a much smaller window over per-segment last levels supplies the
-    previous level for each segment's first play.
+    task, the order is scanned in minute segments: a window finds the previous level within
+    each (user, minute), and a much smaller window over per-segment last levels (at most one
+    row per user and minute) supplies the previous level for each segment's first play.
     """
     p = (plays.filter(F.col("level").isNotNull())
          .select("user_id", "source_path", "line_no", "ts", "id", "level",
-                 F.date_trunc("hour", F.col("ts")).alias("_cz_seg")))
+                 F.date_trunc("minute", F.col("ts")).alias("_cz_seg")))
     in_seg = Window.partitionBy("user_id", "_cz_seg").orderBy("ts", "id")
     p = p.withColumn("_cz_prev", F.lag("level").over(in_seg))
     seg_last = p.groupBy("user_id", "_cz_seg").agg(

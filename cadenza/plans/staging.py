@@ -19,6 +19,7 @@ Typing rules follow the loads' notion of falsy JSON values: ``null``, ``""``, ``
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -77,6 +78,43 @@ def _fail_if_rejected(rejected: DataFrame, what: str) -> None:
         raise StagingError(f"{what} rejected in strict mode: {first[0].asDict()}")
 
 
+# ---------------------------------------------------------------------------------------
+# Generic staging of a raw dataset
+
+
+def stage_dataset(raw: DataFrame, columns: dict[str, str] | list[str],
+                  transform: Callable[[DataFrame], DataFrame], order: list[str],
+                  name: str | None = None) -> DataFrame:
+    """Transform raw records and type them into named staging columns, numbered by ``order``.
+
+    ``columns`` maps each column to a Spark SQL type, or lists names that all become text.
+    The result has a leading ``id`` (1..N in ``order``) and, with ``name``, is registered
+    as a temporary view; creating a view whose name is taken fails.
+    """
+    if isinstance(columns, dict):
+        spec = dict(columns)
+    elif isinstance(columns, list):
+        spec = {c: "string" for c in columns}
+    else:
+        raise TypeError("columns must be a dict or list")
+    shaped = transform(raw)
+    typed = shaped.select(*order, *[F.col(c).cast(t).alias(c) for c, t in spec.items()
+                                    if c not in order])
+    staged = assign_serial(reliable_checkpoint(typed), order, "id")
+    staged = staged.select("id", *[c for c in order if c not in spec], *spec)
+    if name:
+        staged.createTempView(name)
+    return staged
+
+
+def stage_untyped(raw: DataFrame, names: list[str], transform: Callable[[DataFrame], DataFrame],
+                  order: list[str], name: str | None = None) -> DataFrame:
+    """:func:`stage_dataset` with every column kept as text."""
+    if not isinstance(names, list):
+        raise TypeError("names must be a list")
+    return stage_dataset(raw, names, transform, order, name)
+
+
 # ---------------------------------------------------------------------------------------
 # Song files
 

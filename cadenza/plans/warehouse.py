@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.operators.integrity import check_foreign_keys, check_not_null, check_primary_keys
+from cadenza.operators.relational import conform
 from cadenza.schema import CLUSTER_KEYS, RELATIONSHIPS, SONGPLAYS, STAR_TABLES, TableSpec
 from cadenza.session import work_dir
 
@@ -123,6 +124,15 @@ class Warehouse:
                 self.has_table(n) for n in STAR_TABLES):
             self.reset()
 
+    def insert_select(self, name: str, rows: DataFrame, validate: bool = True) -> DataFrame:
+        """Append a query result to a table (named columns, conformed to its types)."""
+        spec = STAR_TABLES[name]
+        missing = [c for c in spec.columns if c not in rows.columns]
+        filled = rows.select(*[F.col(c) for c in rows.columns],
+                             *[F.lit(None).cast(spec.schema[c].dataType).alias(c) for c in missing])
+        appended = self.table(name).unionByName(conform(filled, spec))
+        return self.publish({name: appended}, validate=validate)[name]
+
     def publish(self, changed: dict[str, DataFrame], recreate: bool = False,
                 validate: bool = True) -> dict[str, DataFrame]:
         """Write ``changed`` tables to a new version, validate the whole star, then swap.

@@ -193,3 +193,13 @@ def test_song_id_and_title_transform_is_total():
     assert jobs.song_id_and_title("p", "{") == []
     assert jobs.song_id_and_title("p", "[1]") == []
     assert jobs.song_id_and_title("p", json.dumps({"song_id": "S", "title": "T"})) == [("p", "S", "T")]
+
+
+def test_insert_select_appends_and_validates(spark, golden_wh):
+    row = spark.createDataFrame([(99, "Eve", "Moe", "F", "free")],
+                                "user_id int, first_name string, last_name string, gender string, level string")
+    golden_wh.insert_select("users", row)
+    assert golden_wh.table("users").count() == 5
+    with pytest.raises(IntegrityError):
+        golden_wh.insert_select("users", row)
+    assert golden_wh.table("users").count() == 5

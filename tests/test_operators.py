@@ -135,3 +135,34 @@ def test_update_cascade_rewrites_children(spark):
     assert sorted(r.artist_id for r in out["artists"].collect()) == ["A2", "A9"]
     assert out["songs"].filter(F.col("artist_id") == "A9").count() == 2
     assert out["songplays"].filter(F.col("artist_id") == "A9").count() == 3
+
+
+def test_conform_count_and_preview(spark):
+    from cadenza.operators import conform, count_rows, preview
+    from cadenza.schema import SONGS
+    df = spark.createDataFrame([("S1", "T", "A1", 1999, 201.123455)],
+                               "song_id string, title string, artist_id string, year int, duration double")
+    row = conform(df.select("song_id", "title", "artist_id", "year",
+                            F.col("duration").cast("decimal(38,18)").alias("duration")), SONGS).first()
+    assert (row.year, str(row.duration)) == (1999, "201.12346")
+    too_long = df.withColumn("song_id", F.lit("S" * 19))
+    with pytest.raises(Exception):
+        conform(too_long, SONGS).collect()
+    assert count_rows(df, F.col("year") > 2000).first().rows == 0
+    assert count_rows(df).first().rows == 1
+    assert preview(df.union(df), 1, ["song_id"]).count() == 1
+
+
+def test_stage_dataset_types_and_numbers(spark):
+    from cadenza.plans.staging import stage_dataset, stage_untyped
+    raw = spark.createDataFrame([("b", "2"), ("a", "1")], "path string, v string")
+    staged = stage_dataset(raw, {"v": "int"}, lambda d: d, ["path"], name="tmp_stage_v")
+    assert [tuple(r) for r in spark.table("tmp_stage_v").orderBy("id").collect()] == [(1, "a", 1), (2, "b", 2)]
+    with pytest.raises(Exception):
+        stage_dataset(raw, {"v": "int"}, lambda d: d, ["path"], name="tmp_stage_v")
+    spark.catalog.dropTempView("tmp_stage_v")
+    assert staged.schema["v"].dataType.simpleString() == "int"
+    text = stage_untyped(raw, ["v"], lambda d: d, ["path"])
+    assert text.schema["v"].dataType.simpleString() == "string"
+    with pytest.raises(TypeError):
+        stage_dataset(raw, ("v",), lambda d: d, ["path"])
