@@ -29,9 +29,11 @@ class BroadcastLimit:
 def fits_broadcast(df: DataFrame, limit: BroadcastLimit, text_columns: list[str] | None = None) -> bool:
     """Exact check that ``df`` fits ``limit``: its row count and the bytes of its text columns.
 
-    Fixed-width columns are counted at 8 bytes each.
+    Text columns default to every string column; fixed-width columns count 8 bytes each.
     """
-    text_columns = [c for c in (text_columns or []) if c in df.columns]
+    if text_columns is None:
+        text_columns = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+    text_columns = [c for c in text_columns if c in df.columns]
     fixed = len(df.columns) - len(text_columns)
     width = F.lit(8 * fixed + 16).cast("long")
     for c in text_columns:

@@ -353,3 +353,12 @@ def duplicate_event_lines(spark: SparkSession, landing: str) -> DataFrame:
 
 def late_event_lines(spark: SparkSession, landing: str) -> DataFrame:
     return quality.late_event_lines(_logs(spark, landing).rows)
+
+
+def quarantine_by_file(spark: SparkSession, landing: str) -> DataFrame:
+    songs, logs = _songs(spark, landing), _logs(spark, landing)
+    return quality.quarantine_by_file(songs.rejected, logs.rejected)
+
+
+def user_activity_summary(spark: SparkSession, landing: str) -> DataFrame:
+    return reports.user_activity_summary(_logs(spark, landing).rows)

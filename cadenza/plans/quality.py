@@ -155,6 +155,15 @@ def duplicate_event_lines(lines: DataFrame) -> DataFrame:
                     F.col("first.line_no").alias("first_line_no"), "copies"))
 
 
+def quarantine_by_file(song_rejected: DataFrame, line_rejected: DataFrame) -> DataFrame:
+    """Rejected song files and log lines per source file and reason, to find bad producers."""
+    songs = song_rejected.groupBy(F.lit("song_files").alias("source"), "path", "reason").agg(
+        F.count(F.lit(1)).alias("rows"))
+    lines = line_rejected.groupBy(F.lit("log_lines").alias("source"), "path", "reason").agg(
+        F.count(F.lit(1)).alias("rows"))
+    return songs.unionByName(lines)
+
+
 def file_date(path_col) -> F.Column:
     """The YYYY-MM-DD date in a log file's name."""
     name = F.element_at(F.split(path_col, "/"), -1)
@@ -285,3 +294,11 @@ SELECT source, reason, CAST(count(*) AS BIGINT) AS rows FROM (
   SELECT 'log_lines', 'unmatched_play' FROM ({_MATCHES}) m WHERE matches = 0
 ) x GROUP BY 1, 2
 """
+
+QUARANTINE_BY_FILE_SQL = f"""
+SELECT 'song_files' AS source, source_path AS path, reason, count(*) AS rows
+FROM ({CLASSIFIED_SONG_FILES_SQL}) c WHERE reason IS NOT NULL GROUP BY 1, 2, 3
+UNION ALL
+SELECT 'log_lines' AS source, source_path AS path, reason, count(*) AS rows
+FROM ({CLASSIFIED_LOG_LINES_SQL}) c WHERE reason IS NOT NULL GROUP BY 1, 2, 3
+"""

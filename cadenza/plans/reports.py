@@ -108,6 +108,16 @@ def page_counts(classified_lines: DataFrame) -> DataFrame:
                  F.countDistinct(F.when(F.col("user_id_text").isNotNull(), user_key)).alias("users")))
 
 
+def user_activity_summary(plays: DataFrame) -> DataFrame:
+    """Per listener: plays, distinct songs and days active, first and last play, paid share."""
+    return (plays.groupBy("user_id")
+            .agg(F.count(F.lit(1)).alias("plays"),
+                 F.countDistinct("song", "artist").alias("songs"),
+                 F.countDistinct(F.to_date("ts")).alias("active_days"),
+                 F.min("ts").alias("first_play"), F.max("ts").alias("last_play"),
+                 (F.count_if(F.col("level") == "paid") / F.count(F.lit(1))).alias("paid_share")))
+
+
 def approx_daily_listeners(plays: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct listeners per day (``rsd`` relative std. deviation)."""
     return (plays.groupBy(F.to_date("ts").alias("play_date"))
@@ -213,3 +223,11 @@ FROM ({CLASSIFIED_LOG_LINES_SQL}) c
 WHERE reason IS NULL OR reason <> 'not_one_object'
 GROUP BY 1, 2
 """
+
+USER_ACTIVITY_SUMMARY_SQL = f"""
+SELECT user_id, count(*) AS plays,
+  count(DISTINCT CASE WHEN song IS NOT NULL AND artist IS NOT NULL THEN (song, artist) END) AS songs,
+  count(DISTINCT CAST(ts AS DATE)) AS active_days, min(ts) AS first_play, max(ts) AS last_play,
+  count(*) FILTER (WHERE level = 'paid') / count(*) AS paid_share
+FROM {_PLAYS} GROUP BY 1
+"""

@@ -17,7 +17,7 @@ JOBS = [
     "songs_without_plays", "page_counts", "match_plays_to_catalog", "unmatched_plays",
     "invalid_session_ids", "length_mismatches", "latest_play_per_user", "latest_play_ties",
     "user_level_history", "song_id_conflicts", "artist_name_variants", "duplicate_event_lines",
-    "late_event_lines", "data_quality_summary",
+    "late_event_lines", "data_quality_summary", "quarantine_by_file", "user_activity_summary",
 ]
 
 
