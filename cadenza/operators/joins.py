@@ -54,8 +54,8 @@ def join_bounded(big: DataFrame, small: DataFrame, on, how: str = "inner",
 
 def salted_equi_join(left: DataFrame, right: DataFrame, left_keys: list[str],
                      right_keys: list[str], salt_source: list[str], buckets: int,
-                     hot_share: float | None = None) -> DataFrame:
-    """Inner equi-join that splits the left side's heavy keys over ``buckets`` salts.
+                     hot_share: float | None = None, how: str = "inner") -> DataFrame:
+    """Inner or left equi-join that splits the left side's heavy keys over ``buckets`` salts.
 
     Keys whose left-side count reaches ``hot_share`` of all left rows (default: one bucket's
     fair share, ``1 / (2 * buckets)``) are hot. At most ``1 / hot_share`` keys can be hot, so
@@ -86,14 +86,15 @@ def salted_equi_join(left: DataFrame, right: DataFrame, left_keys: list[str],
     for lk, rk in zip(left_keys, right_keys):
         cond = cond & (salted_left[lk] == salted_right[rk])
     cond = cond & (salted_left["_cz_salt"] == salted_right["_cz_salt"])
-    joined = salted_left.join(salted_right, cond, "inner")
+    joined = salted_left.join(salted_right, cond, how)
     return joined.drop(salted_left["_cz_salt"]).drop(salted_right["_cz_salt"])
 
 
 def catalog_join(plays: DataFrame, catalog: DataFrame, play_keys: list[str],
                  catalog_keys: list[str], salt_source: list[str],
-                 limit: BroadcastLimit = BroadcastLimit(), buckets: int | None = None) -> DataFrame:
-    """Inner equi-join of plays to catalog records; NULL keys never match.
+                 limit: BroadcastLimit = BroadcastLimit(), buckets: int | None = None,
+                 how: str = "inner") -> DataFrame:
+    """Inner (or left) equi-join of plays to catalog records; NULL keys never match.
 
     The catalog is broadcast when an exact size check allows it; otherwise the join
     shuffles both sides with the plays' heavy keys salted.
@@ -107,7 +108,8 @@ def catalog_join(plays: DataFrame, catalog: DataFrame, play_keys: list[str],
         cond: Column = F.lit(True)
         for pk, ck in zip(play_keys, catalog_keys):
             cond = cond & (plays[pk] == catalog[ck])
-        return plays.join(F.broadcast(catalog), cond, "inner")
+        return plays.join(F.broadcast(catalog), cond, how)
     spark = plays.sparkSession
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return salted_equi_join(plays, catalog, play_keys, catalog_keys, salt_source, max(2, buckets))
+    return salted_equi_join(plays, catalog, play_keys, catalog_keys, salt_source, max(2, buckets),
+                            how=how)

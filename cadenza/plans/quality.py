@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cadenza import functions as cf
 from cadenza.operators.dedup import rows_at_max
-from cadenza.operators.joins import BroadcastLimit, join_bounded
+from cadenza.operators.joins import BroadcastLimit, catalog_join
 from cadenza.plans.staging import (
     CLASSIFIED_LOG_LINES_SQL,
     CLASSIFIED_SONG_FILES_SQL,
@@ -35,9 +35,15 @@ def catalog_pairs(song_staging: DataFrame) -> DataFrame:
 
 
 def _with_matches(plays: DataFrame, song_staging: DataFrame, limit: BroadcastLimit) -> DataFrame:
+    """Plays with the number of catalog records matching their song and artist (0 if none).
+
+    The catalog side is first reduced to one row per (title, artist) pair; it is broadcast
+    when it fits, otherwise joined with the plays' hot pairs salted.
+    """
     pairs = catalog_pairs(song_staging)
-    cond = (plays["song"] == pairs["_cz_title"]) & (plays["artist"] == pairs["_cz_artist"])
-    joined = join_bounded(plays, pairs, cond, "left", limit, ["_cz_title", "_cz_artist"])
+    salt = [c for c in plays.columns if c in ("source_path", "line_no")] or plays.columns
+    joined = catalog_join(plays, pairs, ["song", "artist"], ["_cz_title", "_cz_artist"],
+                          salt_source=salt, limit=limit, how="left")
     return joined.drop("_cz_title", "_cz_artist").withColumn(
         "matches", F.coalesce(F.col("matches"), F.lit(0)).cast("long"))
 

@@ -97,6 +97,12 @@ def test_catalog_join_matches_brute_force(spark, limit):
     expected = sorted((pid, sid) for (pid, s, a), (sid, t, n, _) in itertools.product(plays, catalog)
                       if s is not None and a is not None and s == t and a == n)
     assert got == expected
+    left = catalog_join(p, c, ["song", "artist"], ["title", "artist_name"], ["pid"], limit=limit,
+                        buckets=4, how="left")
+    matched = {pid for pid, _ in expected}
+    got_left = sorted((r.pid, r.sid) for r in left.collect())
+    assert got_left == sorted(expected + [(pid, None) for pid, _, _ in plays if pid not in matched],
+                              key=lambda x: (x[0], -1 if x[1] is None else x[1]))
 
 
 def test_integrity_checks_find_planted_violations(spark):
