@@ -130,23 +130,9 @@ def select_json_files(files: DataFrame, path_column: str = "path") -> DataFrame:
     return files.filter(is_selected_path(F.col(path_column)))
 
 
-def spread(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Hash-spread an input that arrives in fewer partitions than the session has cores.
-
-    Large inputs arrive in many file splits and are left alone; a small input held in one
-    file split would otherwise be parsed by a single task.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *[F.col(k) for k in keys])
-
-
 def _parse(df: DataFrame, text_column: str, keep: list[str]) -> DataFrame:
     """Parse ``text_column`` strictly; add ``_ok`` (exactly one object) and ``_obj``."""
     enable_duplicate_json_keys(df.sparkSession)
-    df = spread(df, keep)
     wrapped = df.select(*keep, F.col(text_column).alias("_text"),
                         cf.parse_wrapped(F.col(text_column)).alias("_wrapped"))
     return wrapped.select(*keep, cf.is_one_object(F.col("_text"), F.col("_wrapped")).alias("_ok"),

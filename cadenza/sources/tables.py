@@ -9,20 +9,35 @@ pushes filters into the scans.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_landing(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{landing_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread_small_scan(scan: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-spread a file scan that yields fewer splits than the session has cores.
+
+    Parsing JSON is the costly step of staging; a landing table held in one small file
+    would otherwise be parsed by a single task. Large tables arrive in many splits and are
+    returned unchanged. Only call this on a plain scan: counting its splits lists files but
+    runs no job.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() >= cores:
+        return scan
+    return scan.repartition(cores, *[F.col(k) for k in keys])
+
+
 def song_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Raw song files: ``path``, ``body``, ``modified_at``."""
-    return read_landing(spark, landing_dir, "song_files")
+    return spread_small_scan(read_landing(spark, landing_dir, "song_files"), ["path"])
 
 
 def log_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Raw log lines: ``path``, ``line_no``, ``line``."""
-    return read_landing(spark, landing_dir, "log_lines")
+    return spread_small_scan(read_landing(spark, landing_dir, "log_lines"), ["path", "line_no"])
 
 
 def artist_key_changes(spark: SparkSession, landing_dir: str) -> DataFrame:
