@@ -67,12 +67,17 @@ def validate_star(tables: dict[str, DataFrame]) -> Validation:
 
 
 def require_valid(tables: dict[str, DataFrame]) -> None:
+    """Raise :class:`IntegrityError` on the first violation; all checks run in one job."""
     v = validate_star(tables)
-    for label, df in (("primary key", v.primary_keys), ("not null", v.fact_not_null),
-                      ("foreign key", v.foreign_keys)):
-        bad = df.limit(1).collect()
-        if bad:
-            raise IntegrityError(f"{label} violation: {bad[0].asDict()}")
+    checks = [(label, df.select(F.lit(label).alias("check"), F.to_json(F.struct(*df.columns)).alias("detail")))
+              for label, df in (("primary key", v.primary_keys), ("not null", v.fact_not_null),
+                                ("foreign key", v.foreign_keys))]
+    union = checks[0][1]
+    for _, df in checks[1:]:
+        union = union.unionByName(df)
+    bad = union.limit(1).collect()
+    if bad:
+        raise IntegrityError(f"{bad[0]['check']} violation: {bad[0]['detail']}")
 
 
 class Warehouse:
