@@ -362,3 +362,7 @@ def quarantine_by_file(spark: SparkSession, landing: str) -> DataFrame:
 
 def user_activity_summary(spark: SparkSession, landing: str) -> DataFrame:
     return reports.user_activity_summary(_logs(spark, landing).rows)
+
+
+def listening_sessions(spark: SparkSession, landing: str) -> DataFrame:
+    return reports.listening_sessions(_logs(spark, landing).rows)

@@ -118,6 +118,38 @@ def user_activity_summary(plays: DataFrame) -> DataFrame:
                  (F.count_if(F.col("level") == "paid") / F.count(F.lit(1))).alias("paid_share")))
 
 
+def listening_sessions(plays: DataFrame, gap_minutes: int = 30, segment: str = "hour") -> DataFrame:
+    """A user's plays split into sessions wherever consecutive plays are over ``gap_minutes`` apart.
+
+    One row per session: ``session_no`` (1.. per user, in time order), first and last play
+    time, and the number of plays. Plays are ordered by (ts, id). The per-user order is
+    processed in time segments (default: hours): windows run within (user, segment), and a
+    small window over one row per (user, segment) carries the previous segment's last play
+    and the running session count across segments, so no user is sorted in a single task.
+    """
+    gap = gap_minutes * 60
+    p = plays.select("user_id", "ts", "id", F.date_trunc(segment, "ts").alias("_cz_seg"))
+    in_seg = Window.partitionBy("user_id", "_cz_seg").orderBy("ts", "id")
+    by_seg = Window.partitionBy("user_id").orderBy("_cz_seg")
+    seg_last = (p.groupBy("user_id", "_cz_seg").agg(F.max("ts").alias("_cz_last"))
+                .withColumn("_cz_prev_seg_last", F.lag("_cz_last").over(by_seg))
+                .select("user_id", "_cz_seg", "_cz_prev_seg_last"))
+    p = p.join(seg_last, ["user_id", "_cz_seg"])
+    prev = F.coalesce(F.lag("ts").over(in_seg), F.col("_cz_prev_seg_last"))
+    seconds = F.timestamp_diff("SECOND", prev, F.col("ts"))
+    p = p.withColumn("_cz_start", F.when(prev.isNull() | (seconds > gap), 1).otherwise(0))
+    p = p.withColumn("_cz_in_seg", F.sum("_cz_start").over(in_seg.rowsBetween(Window.unboundedPreceding, 0)))
+    seg_starts = (p.groupBy("user_id", "_cz_seg").agg(F.sum("_cz_start").alias("_cz_n"))
+                  .withColumn("_cz_before", F.coalesce(F.sum("_cz_n").over(
+                      by_seg.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+                  .select("user_id", "_cz_seg", "_cz_before"))
+    numbered = p.join(seg_starts, ["user_id", "_cz_seg"]).withColumn(
+        "session_no", (F.col("_cz_before") + F.col("_cz_in_seg")).cast("long"))
+    return (numbered.groupBy("user_id", "session_no")
+            .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
+                 F.count(F.lit(1)).alias("plays")))
+
+
 def approx_daily_listeners(plays: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct listeners per day (``rsd`` relative std. deviation)."""
     return (plays.groupBy(F.to_date("ts").alias("play_date"))
@@ -231,3 +263,16 @@ SELECT user_id, count(*) AS plays,
   count(*) FILTER (WHERE level = 'paid') / count(*) AS paid_share
 FROM {_PLAYS} GROUP BY 1
 """
+
+LISTENING_SESSIONS_SQL = f"""
+WITH o AS (
+  SELECT user_id, ts, id, lag(ts) OVER (PARTITION BY user_id ORDER BY ts, id) AS prev FROM {_PLAYS}
+), s AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR date_diff('second', prev, ts) > 1800 THEN 1 ELSE 0 END)
+            OVER (PARTITION BY user_id ORDER BY ts, id ROWS UNBOUNDED PRECEDING) AS session_no
+  FROM o
+)
+SELECT user_id, CAST(session_no AS BIGINT) AS session_no, min(ts) AS session_start,
+  max(ts) AS session_end, count(*) AS plays
+FROM s GROUP BY 1, 2
+"""

@@ -172,3 +172,35 @@ def test_stage_dataset_types_and_numbers(spark):
     assert text.schema["v"].dataType.simpleString() == "string"
     with pytest.raises(TypeError):
         stage_dataset(raw, ("v",), lambda d: d, ["path"])
+
+
+def test_listening_sessions_match_brute_force(spark):
+    import datetime as dt
+
+    from cadenza.plans.reports import listening_sessions
+    rng = random.Random(11)
+    base = dt.datetime(2024, 1, 1)
+    rows, i = [], 0
+    for user in (1, 2, 3):
+        t = base
+        for _ in range(rng.randint(5, 60)):
+            t += dt.timedelta(minutes=rng.choice([1, 5, 29, 30, 31, 90, 600]), seconds=rng.choice([0, 1]))
+            i += 1
+            rows.append((user, t, i))
+            if rng.random() < 0.1:
+                i += 1
+                rows.append((user, t, i))
+    df = spark.createDataFrame(rows, "user_id int, ts timestamp_ntz, id long")
+    got = sorted(tuple(r) for r in listening_sessions(df).collect())
+    expected = []
+    for user in (1, 2, 3):
+        mine = sorted((t, k) for u, t, k in rows if u == user)
+        n, start, last, count = 0, None, None, 0
+        for t, _ in mine:
+            if last is None or (t - last).total_seconds() > 1800:
+                if last is not None:
+                    expected.append((user, n, start, last, count))
+                n, start, count = n + 1, t, 0
+            last, count = t, count + 1
+        expected.append((user, n, start, last, count))
+    assert got == sorted(expected)
