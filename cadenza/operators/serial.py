@@ -9,8 +9,8 @@ its size is bounded by the partition count) gives each partition its starting of
 broadcast join adds it to the in-partition position.
 
 The range partitioner's bounds are fixed once per job and the sort is total on the order key,
-so a retried task sees the same rows in the same order; the checkpoint makes the numbering
-survive the loss of executors afterwards.
+so a retried task sees the same rows in the same order; the Parquet lineage cut makes the
+numbering survive the loss of executors afterwards.
 """
 
 from __future__ import annotations
@@ -29,7 +29,8 @@ def assign_serial(df: DataFrame, order: list[str | Column], name: str = "id",
     """Add column ``name`` numbering the rows ``start, start+1, ...`` in ``order``.
 
     Rows that tie on ``order`` get distinct numbers in an unspecified but repeatable order.
-    The result is backed by a reliable checkpoint, so it is computed once.
+    The result is backed by a Parquet lineage cut in the shared checkpoint folder, so the
+    sort runs once.
     """
     tagged = reliable_checkpoint(
         df.orderBy(*order).withColumn("_cz_mid", F.monotonically_increasing_id()))

@@ -8,9 +8,9 @@ Inputs are DataFrames of raw records, whatever their origin (a file tree read by
 
 Each record is parsed once into a VARIANT (strictly: exactly one JSON object), classified
 with the first reason it cannot be staged, and typed. Classification and typing happen in
-one pass, and the result is checkpointed, so the accepted rows and the quarantine side
-output come from the same parse. Accepted rows are then numbered in path order (see
-:func:`cadenza.operators.serial.assign_serial`).
+one pass, and the result is written once as Parquet under the shared checkpoint folder,
+so the accepted rows and the quarantine side output come from the same parse. Accepted
+rows are then numbered in path order (see :func:`cadenza.operators.serial.assign_serial`).
 
 Typing rules follow the loads' notion of falsy JSON values: ``null``, ``""``, ``0``,
 ``0.0``, ``false``, ``[]`` and ``{}`` become NULL in every staged field, while the string
