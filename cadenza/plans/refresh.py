@@ -77,15 +77,15 @@ def full_refresh(spark: SparkSession, song_files: DataFrame, log_lines: DataFram
                  quarantine_dir: str | None = None) -> DataFrame:
     """Rebuild the warehouse; returns ``(table_name, row_count)`` for the five tables.
 
-    With ``quarantine_dir`` the rejected song files and log lines are written there as
-    Parquet side outputs.
+    With ``quarantine_dir`` (a new folder) the rejected song files and log lines are written
+    there as Parquet side outputs.
     """
     build = build_star(song_files, log_lines, mode, limit)
     staging = {"song_staging": build.songs_stage.rows, "log_staging": build.logs_stage.rows}
     with staging_scope(spark, staging):
         if quarantine_dir:
-            build.songs_stage.rejected.write.mode("overwrite").parquet(f"{quarantine_dir}/song_files")
-            build.logs_stage.rejected.write.mode("overwrite").parquet(f"{quarantine_dir}/log_lines")
+            build.songs_stage.rejected.write.mode("errorifexists").parquet(f"{quarantine_dir}/song_files")
+            build.logs_stage.rejected.write.mode("errorifexists").parquet(f"{quarantine_dir}/log_lines")
         warehouse.publish(build.tables, recreate=True)
     return report_counts(warehouse)
 
