@@ -120,7 +120,7 @@ class Warehouse:
         self.spark.sql(f"CREATE DATABASE `{self.database}` LOCATION '{self.location}/_catalog'")
         for spec in STAR_TABLES.values():
             path = self._version_path(spec.name, version)
-            self.spark.createDataFrame([], spec.schema).write.mode("overwrite").parquet(path)
+            self.spark.createDataFrame([], spec.schema).write.mode("errorifexists").parquet(path)
             self._point(spec, path)
 
     def ensure(self) -> None:
@@ -171,7 +171,7 @@ class Warehouse:
             for spec in STAR_TABLES.values():
                 if spec.name not in written:
                     path = self._version_path(spec.name, version)
-                    self.spark.createDataFrame([], spec.schema).write.mode("overwrite").parquet(path)
+                    self.spark.createDataFrame([], spec.schema).write.mode("errorifexists").parquet(path)
                     written[spec.name] = path
         for name, path in written.items():
             self._point(STAR_TABLES[name], path)
