@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.operators.joins import BroadcastLimit
+from cadenza.operators.joins import BroadcastLimit, join_bounded
 from cadenza.operators.merge import insert_ignore, upsert
 from cadenza.plans import star
 from cadenza.plans.quality import file_date
@@ -63,7 +63,7 @@ def load_event_batch(warehouse: Warehouse, song_files: DataFrame, batch_lines: D
 
     The catalog used for resolution is staged from ``song_files`` (the full catalog).
     """
-    fresh_lines = batch_lines.join(loaded_files(warehouse), "path", "left_anti")
+    fresh_lines = join_bounded(batch_lines, loaded_files(warehouse), "path", "left_anti", limit)
     stage = stage_event_logs(fresh_lines, mode)
     plays = stage.rows
     songs_stage = stage_song_files(song_files, mode)

@@ -22,7 +22,7 @@ from cadenza.plans.staging import (
     LIST_JSON_FILES_SQL,
     STAGE_SONG_FILES_SQL,
     STAGED_PLAYS_WIDE_SQL,
-    select_json_files,
+    is_selected_path,
 )
 from cadenza.plans.star import SONGPLAY_PAIRS_SQL
 
@@ -188,7 +188,7 @@ def data_quality_summary(song_files: DataFrame, song_classified: DataFrame,
                          line_classified: DataFrame, plays: DataFrame, song_staging: DataFrame,
                          limit: BroadcastLimit = BroadcastLimit()) -> DataFrame:
     """Counts of everything a load rejects or drops, by source and reason."""
-    not_selected = song_files.join(select_json_files(song_files).select("path"), "path", "left_anti")
+    not_selected = song_files.filter(~is_selected_path(F.col("path")))
     parts = [
         not_selected.groupBy(F.lit("song_files").alias("source"),
                              F.lit("not_selected").alias("reason")).count(),
