@@ -20,6 +20,7 @@ from cadenza.plans import star
 from cadenza.plans.quality import file_date
 from cadenza.plans.staging import QUARANTINE, stage_event_logs, stage_song_files
 from cadenza.plans.warehouse import Warehouse
+from cadenza.schema import LOADED_LOG_FILES
 
 
 def split_by_file_date(lines: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
@@ -40,21 +41,16 @@ def upsert_users(stored_users: DataFrame, batch_plays: DataFrame) -> DataFrame:
     return upsert(stored_users, star.build_users(batch_plays), ["user_id"])
 
 
-def _manifest_path(warehouse: Warehouse) -> str:
-    return f"{warehouse.location}/_loaded_log_files"
-
-
 def loaded_files(warehouse: Warehouse) -> DataFrame:
-    spark = warehouse.spark
-    path = _manifest_path(warehouse)
-    try:
-        return spark.read.schema("path string").parquet(path)
-    except Exception:
-        return spark.createDataFrame([], "path string")
+    """Log files already loaded (the warehouse's ``loaded_log_files`` table)."""
+    if warehouse.has_table(LOADED_LOG_FILES.name):
+        return warehouse.table(LOADED_LOG_FILES.name)
+    return warehouse.spark.createDataFrame([], LOADED_LOG_FILES.schema)
 
 
-def record_loaded(warehouse: Warehouse, paths: DataFrame) -> None:
-    paths.select("path").distinct().write.mode("append").parquet(_manifest_path(warehouse))
+def staged_files(stage) -> DataFrame:
+    """Distinct log files of a staging run, rejected lines' files included."""
+    return stage.classified.select(F.col("source_path").alias("path")).distinct()
 
 
 def load_event_batch(warehouse: Warehouse, song_files: DataFrame, batch_lines: DataFrame,
@@ -73,8 +69,9 @@ def load_event_batch(warehouse: Warehouse, song_files: DataFrame, batch_lines: D
     new_users = upsert_users(stored["users"], plays)
     new_time = insert_ignore(stored["time"], star.build_time(plays), ["start_time"], ["start_time"])
     new_facts = stored["songplays"].unionByName(appended)
-    published = warehouse.publish({"users": new_users, "time": new_time, "songplays": new_facts})
-    record_loaded(warehouse, fresh_lines)
+    new_loaded = loaded_files(warehouse).unionByName(staged_files(stage))
+    published = warehouse.publish({"users": new_users, "time": new_time, "songplays": new_facts,
+                                   LOADED_LOG_FILES.name: new_loaded})
     return published["songplays"].filter(F.col("songplay_id") > F.lit(max_id))
 
 

@@ -23,6 +23,7 @@ from cadenza.operators.joins import BroadcastLimit
 from cadenza.plans import star
 from cadenza.plans.staging import QUARANTINE, StageResult, stage_event_logs, stage_song_files
 from cadenza.plans.warehouse import Warehouse
+from cadenza.schema import LOADED_LOG_FILES
 
 STAR_ORDER = ("songplays", "users", "songs", "artists", "time")
 
@@ -86,7 +87,8 @@ def full_refresh(spark: SparkSession, song_files: DataFrame, log_lines: DataFram
         if quarantine_dir:
             build.songs_stage.rejected.write.mode("errorifexists").parquet(f"{quarantine_dir}/song_files")
             build.logs_stage.rejected.write.mode("errorifexists").parquet(f"{quarantine_dir}/log_lines")
-        warehouse.publish(build.tables, recreate=True)
+        loaded = build.logs_stage.classified.select(F.col("source_path").alias("path")).distinct()
+        warehouse.publish({**build.tables, LOADED_LOG_FILES.name: loaded}, recreate=True)
     return report_counts(warehouse)
 
 

@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 
 from cadenza.operators.integrity import check_foreign_keys, check_not_null, check_primary_keys
 from cadenza.operators.relational import conform
-from cadenza.schema import CLUSTER_KEYS, RELATIONSHIPS, SONGPLAYS, STAR_TABLES, TableSpec
+from cadenza.schema import (
+    CLUSTER_KEYS,
+    RELATIONSHIPS,
+    SONGPLAYS,
+    STAR_TABLES,
+    WAREHOUSE_TABLES,
+    TableSpec,
+)
 from cadenza.session import work_dir
 
 
@@ -118,7 +125,7 @@ class Warehouse:
         version = uuid.uuid4().hex[:12]
         self.spark.sql(f"DROP DATABASE IF EXISTS `{self.database}` CASCADE")
         self.spark.sql(f"CREATE DATABASE `{self.database}` LOCATION '{self.location}/_catalog'")
-        for spec in STAR_TABLES.values():
+        for spec in WAREHOUSE_TABLES.values():
             path = self._version_path(spec.name, version)
             self.spark.createDataFrame([], spec.schema).write.mode("errorifexists").parquet(path)
             self._point(spec, path)
@@ -126,7 +133,7 @@ class Warehouse:
     def ensure(self) -> None:
         """Create the namespace and empty tables if they do not exist yet."""
         if not self.spark.catalog.databaseExists(self.database) or not all(
-                self.has_table(n) for n in STAR_TABLES):
+                self.has_table(n) for n in WAREHOUSE_TABLES):
             self.reset()
 
     def insert_select(self, name: str, rows: DataFrame, validate: bool = True) -> DataFrame:
@@ -149,18 +156,18 @@ class Warehouse:
         written: dict[str, str] = {}
         try:
             for name, df in changed.items():
-                spec = STAR_TABLES[name]
+                spec = WAREHOUSE_TABLES[name]
                 out = df.select(*[F.col(c).cast(spec.schema[c].dataType) for c in spec.columns])
                 if name in CLUSTER_KEYS:
                     out = cluster_by(out, CLUSTER_KEYS[name])
                 path = self._version_path(name, version)
                 written[name] = path
                 out.write.mode("errorifexists").parquet(path)
-            fresh = {name: self.spark.read.schema(STAR_TABLES[name].schema).parquet(path)
+            fresh = {name: self.spark.read.schema(WAREHOUSE_TABLES[name].schema).parquet(path)
                      for name, path in written.items()}
             if validate:
                 current = {} if recreate else {n: self.table(n) for n in STAR_TABLES if n not in fresh}
-                require_valid({**current, **fresh})
+                require_valid({**current, **{n: df for n, df in fresh.items() if n in STAR_TABLES}})
         except Exception:
             for path in written.values():
                 remove_own_folder(self.spark, path)
@@ -168,11 +175,11 @@ class Warehouse:
         if recreate:
             self.spark.sql(f"DROP DATABASE IF EXISTS `{self.database}` CASCADE")
             self.spark.sql(f"CREATE DATABASE `{self.database}` LOCATION '{self.location}/_catalog'")
-            for spec in STAR_TABLES.values():
+            for spec in WAREHOUSE_TABLES.values():
                 if spec.name not in written:
                     path = self._version_path(spec.name, version)
                     self.spark.createDataFrame([], spec.schema).write.mode("errorifexists").parquet(path)
                     written[spec.name] = path
         for name, path in written.items():
-            self._point(STAR_TABLES[name], path)
+            self._point(WAREHOUSE_TABLES[name], path)
         return {name: self.table(name) for name in changed}

@@ -156,6 +156,12 @@ TIME = TableSpec(
 
 STAR_TABLES: dict[str, TableSpec] = {t.name: t for t in (SONGPLAYS, USERS, SONGS, ARTISTS, TIME)}
 
+# Log files already loaded into the warehouse; published with the tables it describes, so an
+# incremental load and its record of loaded files change together.
+LOADED_LOG_FILES = TableSpec("loaded_log_files", _struct([("path", T.StringType())]), key=("path",))
+
+WAREHOUSE_TABLES: dict[str, TableSpec] = {**STAR_TABLES, LOADED_LOG_FILES.name: LOADED_LOG_FILES}
+
 
 @dataclass(frozen=True)
 class Relationship:
