@@ -110,7 +110,7 @@ class Warehouse:
         return {name: self.table(name) for name in STAR_TABLES}
 
     def has_table(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     def _version_path(self, name: str, version: str) -> str:
         return f"{self.location}/{name}/v-{version}"
