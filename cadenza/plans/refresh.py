@@ -8,7 +8,8 @@ recreate the namespace around the new tables, laid out by ``start_time`` (fact)
 succeeds or fails; a failed run leaves the previous warehouse untouched.
 
 Every step is deterministic (ids follow path and line order), so rerunning after a stop
-produces identical tables.
+produces identical tables. The staging lineage cuts written during the run are removed at
+its end, whether it succeeds or fails.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from cadenza.plans import star
 from cadenza.plans.staging import QUARANTINE, StageResult, stage_event_logs, stage_song_files
 from cadenza.plans.warehouse import Warehouse
 from cadenza.schema import LOADED_LOG_FILES
+from cadenza.session import scratch_scope
 
 STAR_ORDER = ("songplays", "users", "songs", "artists", "time")
 
@@ -81,14 +83,17 @@ def full_refresh(spark: SparkSession, song_files: DataFrame, log_lines: DataFram
     With ``quarantine_dir`` (a new folder) the rejected song files and log lines are written
     there as Parquet side outputs.
     """
-    build = build_star(song_files, log_lines, mode, limit)
-    staging = {"song_staging": build.songs_stage.rows, "log_staging": build.logs_stage.rows}
-    with staging_scope(spark, staging):
-        if quarantine_dir:
-            build.songs_stage.rejected.write.mode("errorifexists").parquet(f"{quarantine_dir}/song_files")
-            build.logs_stage.rejected.write.mode("errorifexists").parquet(f"{quarantine_dir}/log_lines")
-        loaded = build.logs_stage.classified.select(F.col("source_path").alias("path")).distinct()
-        warehouse.publish({**build.tables, LOADED_LOG_FILES.name: loaded}, recreate=True)
+    with scratch_scope(spark):
+        build = build_star(song_files, log_lines, mode, limit)
+        staging = {"song_staging": build.songs_stage.rows, "log_staging": build.logs_stage.rows}
+        with staging_scope(spark, staging):
+            if quarantine_dir:
+                build.songs_stage.rejected.write.mode("errorifexists").parquet(
+                    f"{quarantine_dir}/song_files")
+                build.logs_stage.rejected.write.mode("errorifexists").parquet(
+                    f"{quarantine_dir}/log_lines")
+            loaded = build.logs_stage.classified.select(F.col("source_path").alias("path")).distinct()
+            warehouse.publish({**build.tables, LOADED_LOG_FILES.name: loaded}, recreate=True)
     return report_counts(warehouse)
 
 

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,10 +69,45 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+_scopes = threading.local()
+
+
 def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the shared checkpoint directory for one job's intermediate output."""
+    """A fresh folder under the shared checkpoint directory for one job's intermediate output.
+
+    Inside :func:`scratch_scope` the folder is removed when the scope ends.
+    """
     base = checkpoint_dir(spark)
-    return f"{base.rstrip('/')}/cadenza-{purpose}-{uuid.uuid4().hex[:12]}"
+    path = f"{base.rstrip('/')}/cadenza-{purpose}-{uuid.uuid4().hex[:12]}"
+    stack = getattr(_scopes, "stack", None)
+    if stack:
+        stack[-1].append(path)
+    return path
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession):
+    """Remove, on exit, every work folder created inside the block (success or failure).
+
+    Only folders made by :func:`work_dir` during the block are removed; DataFrames that read
+    them must not be used after the block.
+    """
+    if not hasattr(_scopes, "stack"):
+        _scopes.stack = []
+    _scopes.stack.append([])
+    try:
+        yield
+    finally:
+        for path in _scopes.stack.pop():
+            _remove(spark, path)
 
 
 def reliable_checkpoint(df: DataFrame, purpose: str = "stage") -> DataFrame:
