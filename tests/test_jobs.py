@@ -203,3 +203,20 @@ def test_insert_select_appends_and_validates(spark, golden_wh):
     with pytest.raises(IntegrityError):
         golden_wh.insert_select("users", row)
     assert golden_wh.table("users").count() == 5
+
+
+def test_time_in_zone_matches_python_zone_rules(spark, staged):
+    from zoneinfo import ZoneInfo
+
+    _, plays, _ = staged
+    zone = ZoneInfo("America/New_York")
+    utc = dt.timezone.utc
+    expected = set()
+    for r in plays.select("ts").distinct().collect():
+        wall = r.ts.replace(tzinfo=utc).astimezone(zone).replace(tzinfo=None)
+        iso = wall.isocalendar()
+        expected.add((wall, wall.hour, wall.day, iso[1], wall.month, wall.year, wall.weekday() < 5))
+    got = {tuple(r) for r in star.build_time_in_zone(plays, "America/New_York").collect()}
+    assert got == expected
+    assert sorted(map(tuple, star.build_time_in_zone(plays, "UTC").collect())) == \
+        sorted(map(tuple, star.build_time(plays).collect()))
