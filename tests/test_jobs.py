@@ -220,3 +220,17 @@ def test_time_in_zone_matches_python_zone_rules(spark, staged):
     assert got == expected
     assert sorted(map(tuple, star.build_time_in_zone(plays, "UTC").collect())) == \
         sorted(map(tuple, star.build_time(plays).collect()))
+
+
+@pytest.mark.parametrize("name", ["check_primary_keys", "check_fact_not_null", "check_foreign_keys"])
+def test_fresh_load_has_no_violations(spark, landing, name):
+    assert getattr(jobs, name)(spark, landing).count() == 0
+
+
+def test_lookup_songs_by_artist(spark, landing, staged):
+    songs, _, _ = staged
+    dims = star.build_songs(songs)
+    artist = dims.orderBy("song_id").first().artist_id
+    got = sorted(map(tuple, jobs.lookup_songs_by_artist(spark, landing).collect()))
+    assert got == sorted(map(tuple, dims.filter(F.col("artist_id") == artist).collect()))
+    assert jobs.lookup_songs_by_artist(spark, landing, " " + artist.lower()).count() == 0
