@@ -159,6 +159,18 @@ SELECT DISTINCT ts AS start_time, CAST(hour AS SMALLINT) AS hour, CAST(day AS SM
 FROM ({STAGED_PLAYS_WIDE_SQL}) p
 """
 
+# Time dimension in the wall-clock time of America/New_York (the zone the registered job uses).
+BUILD_TIME_IN_ZONE_SQL = f"""
+WITH w AS (
+  SELECT DISTINCT timezone('America/New_York', timezone('UTC', ts)) AS t
+  FROM ({STAGED_PLAYS_WIDE_SQL}) p
+)
+SELECT t AS start_time, CAST(hour(t) AS SMALLINT) AS hour, CAST(day(t) AS SMALLINT) AS day,
+  CAST(week(t) AS SMALLINT) AS week, CAST(month(t) AS SMALLINT) AS month,
+  CAST(year(t) AS SMALLINT) AS year, isodow(t) < 6 AS weekday
+FROM w
+"""
+
 # Resolved (play, record) pairs with the fact columns and the play's logged length.
 SONGPLAY_PAIRS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY p.id, s.id) AS BIGINT) AS songplay_id,

@@ -11,7 +11,8 @@ from compare import assert_same, duck
 JOBS = [
     "list_json_files", "validate_song_files", "validate_event_lines", "stage_song_files",
     "stage_event_logs", "filter_next_song_plays", "stage_events_untyped", "build_artists",
-    "build_songs", "build_users", "build_time", "build_songplays", "count_resolved_plays",
+    "build_songs", "build_users", "build_time", "build_time_in_zone", "build_songplays",
+    "count_resolved_plays",
     "daily_plays_by_level", "hourly_play_counts", "top_songs", "top_artists", "plays_per_session",
     "daily_active_users", "new_users_per_day", "songs_by_release_year", "plays_by_location",
     "songs_without_plays", "page_counts", "match_plays_to_catalog", "unmatched_plays",
