@@ -47,16 +47,16 @@ class DoubleArray:
                 node = children[node][byte]
             values[node] = value
         self.check[0] = 0
-        state, free = {0: 0}, 1
+        state, free, crowd = {0: 0}, 257, 257  # the first free place; where nodes with several children go on
         for node in range(len(children)):
             labels = np.array(sorted(children[node]), np.int32)
             if node in values:
                 self.value[state[node]] = values[node]
             if not len(labels):
                 continue
-            while self.check[free] >= 0:
+            while free < len(self.check) - 1 and self.check[free] >= 0:
                 free += 1
-            base = max(1, free - int(labels[0]))
+            base = free - int(labels[0]) if len(labels) == 1 else crowd
             while True:
                 if base + 256 >= len(self.check):
                     grow = len(self.check)
@@ -66,6 +66,7 @@ class DoubleArray:
                 if (self.check[base + labels] < 0).all():
                     break
                 base += 1
+            crowd = crowd if len(labels) == 1 else base
             self.base[state[node]] = base
             self.check[base + labels] = state[node]
             for byte in labels.tolist():
