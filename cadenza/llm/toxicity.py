@@ -15,8 +15,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -179,7 +178,7 @@ def _fit(positive: list[str], negative: list[str], seen: np.ndarray) -> Toxicity
             first = np.unique(owner, return_index=True)[1]
             row = np.searchsorted(places, what)
             shared = np.nonzero(places[np.minimum(row, len(places) - 1)] == what)[0]
-            out = np.zeros((len(owner), table.shape[1]))
+            out = np.zeros((len(owner), table.shape[1]), np.float32)
             order = shared[np.argsort(who[shared], kind="stable")]
             if len(order):
                 starts = np.flatnonzero(np.diff(who[order], prepend=-1))
@@ -190,10 +189,10 @@ def _fit(positive: list[str], negative: list[str], seen: np.ndarray) -> Toxicity
     values, vectors = np.linalg.eigh((table.T @ table).astype(np.float64))
     good = values > 1e-4 * values.max()
     root = vectors[:, good] / np.sqrt(values[good])
-    x = kernel(positive + negative) @ root
+    x = kernel(positive + negative) @ root.astype(np.float32)
     y = np.array([1.0] * len(positive) + [-1.0] * len(negative))
     cost = 10 * np.sqrt(np.maximum(seen, 1)) * np.where(y > 0, max(1.0, len(negative) / len(positive) / 10), 1.0)
-    w = _train_machine(np.column_stack([x, np.ones(len(x))]), y, cost)
+    w = _train_machine(np.column_stack([x, np.ones(len(x), np.float32)]), y.astype(np.float32), cost.astype(np.float32))
     weights = np.zeros(1 << TABLE_BITS, np.float32)
     weights[places] = table[:-1] @ (root @ w[:-1])
     return ToxicityModel(weights, float(w[-1]))
@@ -201,25 +200,25 @@ def _fit(positive: list[str], negative: list[str], seen: np.ndarray) -> Toxicity
 
 def train(texts: list[str], toxic: list[bool]) -> ToxicityModel:
     """Fit a model on labelled texts; without both labels it gives every text the toxic share."""
-    bags = [[w for w in words_of(t) if w.translate(_CODES).strip("\0")] for t in texts]
-    bad, fine = [b for b, t in zip(bags, toxic) if t and b], [b for b, t in zip(bags, toxic) if not t and b]
-    if not bad or not fine:
+    place: dict[str, int] = {}
+    bags = [np.unique(np.array([place.setdefault(w, len(place)) for w in words_of(t) if w.translate(_CODES).strip("\0")], np.int64))
+            for t in texts]
+    words = list(place)
+    of_bad, of_fine = ([b for b, t in zip(bags, toxic) if bool(t) == kind and len(b)] for kind in (True, False))
+    if not of_bad or not of_fine:
         share = (sum(toxic) + 1) / (len(toxic) + 2)
         return ToxicityModel(np.zeros(1 << TABLE_BITS, np.float32), 0.0, 1.0, -float(np.log(share / (1 - share))))
-    in_bad, in_fine = Counter(w for b in bad for w in b), Counter(w for b in fine for w in b)
-    words = sorted(in_bad.keys() | in_fine.keys())
-    place = {w: i for i, w in enumerate(words)}
-    telling = np.array([in_bad[w] if in_bad[w] > MISLABELLED * in_fine[w] else 0 for w in words])
-    total = np.bincount([in_bad[w] + in_fine[w] for w in words]).astype(float)
-    chance = total * (len(bad) / (len(bad) + len(fine))) ** np.arange(len(total))  # words that are telling by accident
+    in_bad, in_fine = (np.bincount(np.concatenate(group), minlength=len(words)) for group in (of_bad, of_fine))
+    telling = np.where(in_bad > MISLABELLED * in_fine, in_bad, 0)
+    total = np.bincount(in_bad + in_fine).astype(float)
+    chance = total * (len(of_bad) / (len(of_bad) + len(of_fine))) ** np.arange(len(total))  # words that are telling by accident
     positive = np.flatnonzero(telling >= max(2, int((chance >= 0.5).nonzero()[0].max(initial=0)) + 1))
     if not len(positive):
         positive = np.array([int(telling.argmax())])
     certain = positive
-    seen = np.array([in_fine[w] if in_bad[w] <= MISLABELLED * in_fine[w] else 0 for w in words])
+    seen = np.where(telling > 0, 0, in_fine)
     common = np.argsort(-seen, kind="stable")[: int((seen > 0).sum())]
     negative = np.union1d(common[:1000], np.random.default_rng(2).permutation(common)[:NEGATIVES])
-    of_bad, of_fine = ([np.array([place[w] for w in b]) for b in group] for group in (bad, fine))
     for turn in range(ROUNDS):
         model = _fit([words[i] for i in positive], [words[i] for i in negative],
                      np.concatenate([telling[positive], seen[negative]]))
@@ -253,7 +252,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
     """Fit on a bounded choice of labelled documents, the ones whose ids have the smallest hashes.
 
     ``usable`` is a condition on ``labels`` for rows that training may use. At most
-    ``TOXIC_SAMPLE`` and ``OTHER_SAMPLE`` documents reach the Spark driver.
+    ``TOXIC_SAMPLE`` and ``OTHER_SAMPLE`` documents are used. The fit is one task, and the Spark
+    driver receives the finished model.
     """
     known = labels.filter(F.col(doc_id).isNotNull() & F.col(label).isNotNull() & (F.lit(True) if usable is None else usable))
     known = known.groupBy(F.col(doc_id).alias("id")).agg(F.max(F.col(label)).cast("int").alias("label"))
@@ -262,8 +262,15 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
         some = known.filter(F.col("label") == value).orderBy(F.xxhash64("id"), "id").limit(most)
         chosen = some if chosen is None else chosen.unionByName(some)
     found = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("t")).join(F.broadcast(chosen), "id")
-    rows = found.groupBy("id").agg(F.min("t").alias("t"), F.first("label").alias("label")).orderBy("id").collect()
-    return train([r.t or "" for r in rows], [r.label == 1 for r in rows])
+    rows = found.groupBy("id").agg(F.min("t").alias("t"), F.first("label").alias("label"))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sample = sorted((row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns))), key=lambda r: r[0])
+        model = train([t or "" for _, t, _ in sample], [label == 1 for *_, label in sample])
+        yield pa.RecordBatch.from_pydict({"weights": [model.weights.tobytes()], "rest": [[model.bias, model.slope, model.middle]]})
+
+    model = rows.repartition(1).mapInArrow(fit, "weights binary, rest array<double>").first()
+    return ToxicityModel(np.frombuffer(model.weights, np.float32), *model.rest)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", output: str = "toxicity") -> DataFrame:
