@@ -8,9 +8,9 @@ value; a string schema would erase that difference and an integer schema would r
 
 Strict parsing: Spark's parser stops after the first complete value, so ``{..} {..}`` or
 ``{..}]junk`` would silently keep the first object. We therefore parse the text wrapped in
-an array together with a sentinel element, ``[<text>\\n,"\\u0000"]``, and accept it only when
-the array holds exactly the text's value followed by the sentinel. Any second value,
-trailing junk or early close bracket breaks that shape.
+an array together with a sentinel element, the text's own hash, and accept it only when the
+array holds exactly the text's value followed by the sentinel. Any second value, trailing junk
+or early close bracket breaks that shape, and no text can hold its own hash.
 """
 
 from __future__ import annotations
@@ -18,15 +18,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SENTINEL_JSON = '"\\u0000"'
-_SENTINEL_VALUE = "\u0000"
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _JSON_WHITESPACE_THEN_BRACE = r"^[ \t\r\n]*\{"
 
 
 def parse_wrapped(text: Column) -> Column:
     """Parse ``text`` inside a sentinel-terminated array; NULL when it is not valid JSON."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("\n," + _SENTINEL_JSON + "]")))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit('\n,"'), F.md5(text), F.lit('"]')))
 
 
 def is_one_object(text: Column, wrapped: Column) -> Column:
@@ -37,7 +35,7 @@ def is_one_object(text: Column, wrapped: Column) -> Column:
     return F.coalesce(
         text.isNotNull()
         & wrapped.isNotNull()
-        & (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_SENTINEL_VALUE))
+        & (F.try_variant_get(wrapped, "$[1]", "string") == F.md5(text))
         & F.variant_get(wrapped, "$[2]", "variant").isNull()
         & text.rlike(_JSON_WHITESPACE_THEN_BRACE),
         F.lit(False),
@@ -120,7 +118,7 @@ def json_int(v: Column, t: Column | None = None) -> Column:
     Out-of-range values and non-integral numbers give NULL.
     """
     as_text = F.variant_get(v, "$", "string")
-    from_string = F.when(as_text.rlike(r"^-?[0-9]+$"), F.try_variant_get(v, "$", "int"))
+    from_string = F.when(as_text.rlike(r"^-?[0-9]+\z"), F.try_variant_get(v, "$", "int"))
     return (
         F.when(v.isNull() | F.is_variant_null(v), None)
         .when(is_json_string(v, t), from_string)

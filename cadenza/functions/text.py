@@ -21,7 +21,7 @@ def empty_to_null(c: Column) -> Column:
 
 def is_int_text(c: Column) -> Column:
     """True for the decimal text of an int: optional leading minus, digits only, in range."""
-    return c.rlike(r"^-?[0-9]+$") & c.try_cast("int").isNotNull()
+    return c.rlike(r"^-?[0-9]+\z") & c.try_cast("int").isNotNull()
 
 
 def int_from_text(c: Column, what: str) -> Column:

@@ -59,6 +59,7 @@ def load_event_batch(warehouse: Warehouse, song_files: DataFrame, batch_lines: D
 
     The catalog used for resolution is staged from ``song_files`` (the full catalog).
     """
+    warehouse.recover()
     fresh_lines = join_bounded(batch_lines, loaded_files(warehouse), "path", "left_anti", limit)
     stage = stage_event_logs(fresh_lines, mode)
     plays = stage.rows

@@ -91,7 +91,8 @@ def song_id_and_title(path: str, body: str):
         return []
     if not isinstance(record, dict):
         return []
-    return [(path, record.get("song_id"), record.get("title"))]
+    return [(path, *(v if v is None or isinstance(v, str) else json.dumps(v)
+                     for v in (record.get("song_id"), record.get("title"))))]
 
 
 def tsv_round_trip_song_staging(spark: SparkSession, landing: str) -> DataFrame:

@@ -58,7 +58,7 @@ def match_plays_to_catalog(plays: DataFrame, song_staging: DataFrame,
 def unmatched_plays(plays: DataFrame, song_staging: DataFrame,
                     limit: BroadcastLimit = BroadcastLimit()) -> DataFrame:
     """(song, artist) pairs of plays matching no catalog record, with plays and users."""
-    m = _with_matches(plays.select("song", "artist", "user_id"), song_staging, limit)
+    m = _with_matches(plays.select("source_path", "line_no", "song", "artist", "user_id"), song_staging, limit)
     return (m.filter(F.col("matches") == 0).groupBy("song", "artist")
             .agg(F.count(F.lit(1)).alias("plays"), F.countDistinct("user_id").alias("users")))
 
@@ -173,7 +173,7 @@ def quarantine_by_file(song_rejected: DataFrame, line_rejected: DataFrame) -> Da
 def file_date(path_col) -> F.Column:
     """The YYYY-MM-DD date in a log file's name."""
     name = F.element_at(F.split(path_col, "/"), -1)
-    return F.to_date(F.regexp_extract(name, r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
+    return F.try_to_date(F.regexp_extract(name, r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
 
 
 def late_event_lines(plays: DataFrame) -> DataFrame:
@@ -198,7 +198,7 @@ def data_quality_summary(song_files: DataFrame, song_classified: DataFrame,
         .groupBy(F.lit("log_lines").alias("source"), "reason").count(),
         line_classified.filter(F.col("reason").isNull() & ~F.col("is_play"))
         .groupBy(F.lit("log_lines").alias("source"), F.lit("not_a_play").alias("reason")).count(),
-        _with_matches(plays.select("song", "artist"), song_staging, limit)
+        _with_matches(plays.select("source_path", "line_no", "song", "artist"), song_staging, limit)
         .filter(F.col("matches") == 0)
         .groupBy(F.lit("log_lines").alias("source"), F.lit("unmatched_play").alias("reason")).count(),
     ]

@@ -24,6 +24,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cadenza import functions as cf
 from cadenza.operators.serial import assign_serial
@@ -43,6 +44,8 @@ LINE_REASONS = ("not_one_object", "missing_user_id", "missing_page", "missing_fi
 # duration, decimal(7,5) latitude and decimal(8,5) longitude.
 MAX_ID_LENGTH = 18
 MAX_LEVEL_LENGTH = 4
+#: Epoch milliseconds of the years 1 to 9999; others, such as microseconds by mistake, are rejected.
+TS_RANGE = (-62_135_596_800_000, 253_402_300_799_499)
 DURATION_LIMIT = 10_000
 LATITUDE_LIMIT = 100
 LONGITUDE_LIMIT = 1_000
@@ -82,26 +85,16 @@ def _fail_if_rejected(rejected: DataFrame, what: str) -> None:
 # Generic staging of a raw dataset
 
 
-def stage_dataset(raw: DataFrame, columns: dict[str, str] | list[str],
-                  transform: Callable[[DataFrame], DataFrame], order: list[str],
-                  name: str | None = None) -> DataFrame:
-    """Transform raw records and type them into named staging columns, numbered by ``order``.
+def stage_dataset(raw: DataFrame, schema: T.StructType, transform: Callable[[DataFrame], DataFrame],
+                  order: list[str], name: str | None = None) -> DataFrame:
+    """Transform raw records, cast them to ``schema`` and number them in ``order``.
 
-    ``columns`` maps each column to a Spark SQL type, or lists names that all become text.
-    The result has a leading ``id`` (1..N in ``order``) and, with ``name``, is registered
-    as a temporary view; creating a view whose name is taken fails.
+    The result has a leading ``id`` (1..N), then the order columns that ``schema`` lacks, then
+    its own. With ``name`` it is also a temporary view; a name that is taken fails.
     """
-    if isinstance(columns, dict):
-        spec = dict(columns)
-    elif isinstance(columns, list):
-        spec = {c: "string" for c in columns}
-    else:
-        raise TypeError("columns must be a dict or list")
-    shaped = transform(raw)
-    typed = shaped.select(*order, *[F.col(c).cast(t).alias(c) for c, t in spec.items()
-                                    if c not in order])
-    staged = assign_serial(reliable_checkpoint(typed), order, "id")
-    staged = staged.select("id", *[c for c in order if c not in spec], *spec)
+    kept = [c for c in order if c not in schema.fieldNames()]
+    typed = transform(raw).select(*kept, *[F.col(f.name).cast(f.dataType) for f in schema])
+    staged = assign_serial(typed, order, "id")
     if name:
         staged.createTempView(name)
     return staged
@@ -110,9 +103,8 @@ def stage_dataset(raw: DataFrame, columns: dict[str, str] | list[str],
 def stage_untyped(raw: DataFrame, names: list[str], transform: Callable[[DataFrame], DataFrame],
                   order: list[str], name: str | None = None) -> DataFrame:
     """:func:`stage_dataset` with every column kept as text."""
-    if not isinstance(names, list):
-        raise TypeError("names must be a list")
-    return stage_dataset(raw, names, transform, order, name)
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+    return stage_dataset(raw, schema, transform, order, name)
 
 
 # ---------------------------------------------------------------------------------------
@@ -256,7 +248,7 @@ def classify_log_lines(lines: DataFrame) -> DataFrame:
         *[cf.json_text(col(k), t(k)).alias(k) for k in ("song", "artist", "firstName", "lastName",
                                                         "gender", "level", "sessionId", "location")],
         cf.empty_to_null(cf.strip_quotes(cf.json_text(col("userAgent"), t("userAgent")))).alias("userAgent"),
-        cf.json_long(col("ts"), t("ts")).alias("ts_ms"),
+        F.when(cf.json_long(col("ts"), t("ts")).between(*TS_RANGE), cf.json_long(col("ts"), t("ts"))).alias("ts_ms"),
         cf.raw_text(col("ts")).alias("ts_text"),
     )
     is_play = col("_ok") & col("_user_truthy") & F.coalesce(col("page") == F.lit("NextSong"), F.lit(False))
@@ -451,7 +443,8 @@ WITH p AS (
     {_sql_text('gender')} AS gender, {_sql_text('level')} AS level,
     {_sql_text('sessionId')} AS session_id, {_sql_text('location')} AS location,
     nullif(trim({_sql_text('userAgent')}, '"'), '') AS user_agent,
-    CASE WHEN t_ts IN {_INT_TYPES} THEN TRY_CAST(s_ts AS BIGINT) END AS ts_ms,
+    CASE WHEN t_ts IN {_INT_TYPES} AND TRY_CAST(s_ts AS BIGINT) BETWEEN {TS_RANGE[0]} AND {TS_RANGE[1]}
+         THEN TRY_CAST(s_ts AS BIGINT) END AS ts_ms,
     CASE WHEN t_ts IS NOT NULL AND t_ts <> 'NULL' THEN s_ts END AS ts_text,
     CASE WHEN t_length IN {_NUMBER_TYPES} THEN TRY_CAST(s_length AS DOUBLE) END AS length
   FROM v

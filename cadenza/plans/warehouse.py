@@ -116,10 +116,40 @@ class Warehouse:
         return f"{self.location}/{name}/v-{version}"
 
     def _point(self, spec: TableSpec, path: str) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(spec.name)}")
+        if self.has_table(spec.name):
+            self.spark.sql(f"ALTER TABLE {self.qualified(spec.name)} SET LOCATION '{path}'")
+            self.spark.catalog.refreshTable(self.qualified(spec.name))
+            return
         self.spark.sql(f"CREATE TABLE {self.qualified(spec.name)} ({spec.ddl()}) "
                        f"USING parquet LOCATION '{path}'")
 
+    def _swap(self, version: str, written: dict[str, str]) -> None:
+        """Point tables at new folders, from a journal that :meth:`recover` can finish."""
+        journal = f"{self.location}/_swaps/{version}"
+        self.spark.createDataFrame(list(written.items()), "name string, path string").coalesce(1).write.parquet(journal)
+        for name, path in written.items():
+            self._point(WAREHOUSE_TABLES[name], path)
+        self._mark_done(journal)
+
+    def _folder(self, path: str):
+        found = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return found, found.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _mark_done(self, journal: str) -> None:
+        path, store = self._folder(f"{journal}/_done")
+        store.create(path, True).close()
+
+    def recover(self) -> None:
+        """Finish a swap that was stopped half-way, so that all tables are of one version."""
+        path, store = self._folder(f"{self.location}/_swaps")
+        for status in store.listStatus(path) if store.exists(path) else []:
+            journal = status.getPath().toString()
+            written, done = (store.exists(self._folder(f"{journal}/{mark}")[0]) for mark in ("_SUCCESS", "_done"))
+            if written and not done:
+                for row in self.spark.read.parquet(journal).collect():
+                    self._point(WAREHOUSE_TABLES[row.name], row.path)
+                self._mark_done(journal)
+
     def reset(self) -> None:
         """Recreate the namespace with five empty typed tables."""
         version = uuid.uuid4().hex[:12]
@@ -152,6 +182,7 @@ class Warehouse:
         With ``recreate`` the namespace is rebuilt around the new tables (a full refresh).
         Returns the published tables read back from their new folders.
         """
+        self.recover()
         version = uuid.uuid4().hex[:12]
         written: dict[str, str] = {}
         try:
@@ -180,6 +211,5 @@ class Warehouse:
                     path = self._version_path(spec.name, version)
                     self.spark.createDataFrame([], spec.schema).write.mode("errorifexists").parquet(path)
                     written[spec.name] = path
-        for name, path in written.items():
-            self._point(WAREHOUSE_TABLES[name], path)
+        self._swap(version, written)
         return {name: self.table(name) for name in changed}

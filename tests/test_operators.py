@@ -160,18 +160,19 @@ def test_conform_count_and_preview(spark):
 
 
 def test_stage_dataset_types_and_numbers(spark):
+    from pyspark.sql.types import IntegerType, StructField, StructType
+
     from cadenza.plans.staging import stage_dataset, stage_untyped
     raw = spark.createDataFrame([("b", "2"), ("a", "1")], "path string, v string")
-    staged = stage_dataset(raw, {"v": "int"}, lambda d: d, ["path"], name="tmp_stage_v")
+    schema = StructType([StructField("v", IntegerType())])
+    staged = stage_dataset(raw, schema, lambda d: d, ["path"], name="tmp_stage_v")
     assert [tuple(r) for r in spark.table("tmp_stage_v").orderBy("id").collect()] == [(1, "a", 1), (2, "b", 2)]
     with pytest.raises(Exception):
-        stage_dataset(raw, {"v": "int"}, lambda d: d, ["path"], name="tmp_stage_v")
+        stage_dataset(raw, schema, lambda d: d, ["path"], name="tmp_stage_v")
     spark.catalog.dropTempView("tmp_stage_v")
     assert staged.schema["v"].dataType.simpleString() == "int"
     text = stage_untyped(raw, ["v"], lambda d: d, ["path"])
     assert text.schema["v"].dataType.simpleString() == "string"
-    with pytest.raises(TypeError):
-        stage_dataset(raw, ("v",), lambda d: d, ["path"])
 
 
 def test_listening_sessions_match_brute_force(spark):
