@@ -270,6 +270,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
         yield pa.RecordBatch.from_pydict({"weights": [model.weights.tobytes()], "rest": [[model.bias, model.slope, model.middle]]})
 
     model = rows.repartition(1).mapInArrow(fit, "weights binary, rest array<double>").first()
+    if model is None:  # nothing is labelled
+        return train([], [])
     return ToxicityModel(np.frombuffer(model.weights, np.float32), *model.rest)
 
 
