@@ -105,6 +105,13 @@ def tsv_round_trip_song_staging(spark: SparkSession, landing: str) -> DataFrame:
 # --- star tables --------------------------------------------------------------------
 
 
+def reset_warehouse(spark: SparkSession, landing: str) -> DataFrame:
+    """Drop a loaded warehouse and recreate its tables empty; returns their columns."""
+    warehouse = _loaded(spark, landing)
+    warehouse.reset()
+    return warehouse.describe()
+
+
 def _write_one(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     wh = Warehouse.scratch(spark)
     wh.ensure()
@@ -265,6 +272,10 @@ def daily_active_users(spark: SparkSession, landing: str) -> DataFrame:
     return reports.daily_active_users(_logs(spark, landing).rows)
 
 
+def weekly_retention(spark: SparkSession, landing: str) -> DataFrame:
+    return reports.weekly_retention(_logs(spark, landing).rows)
+
+
 def new_users_per_day(spark: SparkSession, landing: str) -> DataFrame:
     return reports.new_users_per_day(_logs(spark, landing).rows)
 

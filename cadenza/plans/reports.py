@@ -68,6 +68,22 @@ def daily_active_users(plays: DataFrame) -> DataFrame:
             .agg(F.countDistinct("user_id").alias("users"), F.count(F.lit(1)).alias("plays")))
 
 
+def weekly_retention(plays: DataFrame) -> DataFrame:
+    """Share of each week's new listeners who play again in each later week that has plays."""
+    active = plays.select("user_id", F.to_date(F.date_trunc("week", "ts")).alias("week")).distinct()
+    first = active.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
+    new = first.groupBy("cohort_week").agg(F.count("*").alias("new_users"))
+    weeks = active.agg(F.collect_set("week").alias("weeks"))  # one row, a value for each calendar week
+    later = F.filter("weeks", lambda w: w > F.col("cohort_week"))
+    pairs = new.join(F.broadcast(weeks), F.size("weeks") > 0).select("cohort_week", "new_users", F.explode(later).alias("week"))
+    back = (active.join(first, "user_id").filter(F.col("week") > F.col("cohort_week"))
+            .groupBy("cohort_week", "week").agg(F.count("*").alias("back")))
+    returned = F.coalesce("back", F.lit(0)).cast("long")
+    return pairs.join(back, ["cohort_week", "week"], "left").select(
+        "cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later"), "new_users",
+        returned.alias("returned"), (returned / F.col("new_users")).alias("share"))
+
+
 def new_users_per_day(plays: DataFrame) -> DataFrame:
     """Users by date and level of their first play (smallest ts, ties by smallest id)."""
     first = plays.groupBy("user_id").agg(
@@ -224,6 +240,16 @@ SELECT CAST(ts AS DATE) AS play_date, count(DISTINCT user_id) AS users, count(*)
 FROM {_PLAYS} GROUP BY 1
 """
 
+WEEKLY_RETENTION_SQL = f"""
+WITH active AS (SELECT DISTINCT user_id, CAST(date_trunc('week', ts) AS DATE) AS week FROM {_PLAYS}),
+     born AS (SELECT user_id, min(week) AS cohort_week FROM active GROUP BY 1),
+     weeks AS (SELECT DISTINCT week FROM active)
+SELECT b.cohort_week, CAST((w.week - b.cohort_week) // 7 AS INTEGER) AS weeks_later, count(*) AS new_users,
+       count(a.user_id) AS returned, count(a.user_id) / count(*) AS share
+FROM born b JOIN weeks w ON w.week > b.cohort_week
+LEFT JOIN active a ON a.user_id = b.user_id AND a.week = w.week GROUP BY 1, 2
+"""
+
 NEW_USERS_PER_DAY_SQL = f"""
 SELECT CAST(ts AS DATE) AS first_date, level, count(*) AS users
 FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY ts, id) AS rn FROM {_PLAYS}) x

@@ -160,6 +160,16 @@ class Warehouse:
             self.spark.createDataFrame([], spec.schema).write.mode("errorifexists").parquet(path)
             self._point(spec, path)
 
+    def describe(self) -> DataFrame:
+        """The columns of the star tables, in order, with types and whether they may be NULL."""
+        rows = []
+        for name, spec in STAR_TABLES.items():
+            for k, column in enumerate(self.table(name).schema.fields, 1):
+                required = column.name in spec.key or column.name in spec.not_null
+                rows.append((name, k, column.name, column.dataType.simpleString(), not required))
+        return self.spark.createDataFrame(
+            rows, "table_name string, position int, column_name string, data_type string, nullable boolean")
+
     def ensure(self) -> None:
         """Create the namespace and empty tables if they do not exist yet."""
         if not self.spark.catalog.databaseExists(self.database) or not all(

@@ -61,3 +61,12 @@ def test_odd_values_are_rejected_not_fatal(spark):
                                   "path string, line_no int, line string")
     assert {(r.line_no, r.reason) for r in staging.validate_event_lines(lines).collect()} == {(1, "bad_ts"), (2, "bad_ts")}
     assert [r.ts for r in staging.staged_plays(staging.classify_log_lines(lines)).collect()] == [dt.datetime(2024, 10, 27, 3, 33, 20)]
+
+
+def test_reset_leaves_empty_typed_tables(spark):
+    warehouse = Warehouse.scratch(spark)
+    warehouse.reset()
+    columns = {(r.table_name, r.column_name): (r.data_type, r.nullable) for r in warehouse.describe().collect()}
+    assert len(columns) == 31 and columns["users", "user_id"] == ("int", False)
+    assert columns["songplays", "session_id"][1] and not columns["songplays", "artist_id"][1]
+    assert all(t.count() == 0 for t in warehouse.tables().values())
