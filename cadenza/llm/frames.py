@@ -56,3 +56,13 @@ def partitions_for(df: DataFrame, column: str, megabytes: int) -> int:
     """How many partitions hold ``megabytes`` of ``column`` each, from an exact sum."""
     size = df.select(F.sum(F.octet_length(F.col(column)).cast("long"))).first()[0] or 0
     return max(1, -(-size // (megabytes * 1_000_000)))
+
+
+def bounded_sample(values: DataFrame, most: int) -> DataFrame:
+    """About ``most`` distinct rows, never more, chosen by their hashes; all of a small table.
+
+    Only chosen rows leave their tasks. For models and cost estimates, never for results.
+    """
+    every = max(1, values.count() // most)
+    chosen = values.filter(F.pmod(F.xxhash64(*values.columns), F.lit(every)) == 0).distinct()
+    return chosen.orderBy(F.xxhash64(*values.columns), *values.columns).limit(most)

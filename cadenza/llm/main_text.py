@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
-from cadenza.llm.frames import append_columns, texts_of
+from cadenza.llm.frames import append_columns, bounded_sample, texts_of
 
 #: Labelled pages that the weights are learned from, and the longest one used, in characters.
 TRAINING_PAGES, TRAINING_LENGTH = 1_000, 100_000
@@ -192,12 +192,12 @@ def main_text(html: str, weights: dict[str, float]) -> str:
 def extract_main_text(pages: DataFrame, html: str = "html", output: str = "text") -> DataFrame:
     """Add the main text of whole pages; null, empty and text-free pages give an empty string.
 
-    Weights are learned from at most ``TRAINING_PAGES`` pages that name their article, the ones
-    with the smallest hashes; without any, the priors decide.
+    Weights are learned from at most ``TRAINING_PAGES`` pages that name their article, a choice
+    by hash; without any, the priors decide.
     """
     page = F.col(html)
-    sample = (pages.select(page.alias("html")).filter((F.length(page) <= TRAINING_LENGTH) & page.ilike("%<article%"))
-              .orderBy(F.xxhash64("html"), "html").limit(TRAINING_PAGES).collect())
+    named = pages.select(page.alias("html")).filter((F.length(page) <= TRAINING_LENGTH) & page.ilike("%<article%"))
+    sample = bounded_sample(named, TRAINING_PAGES).collect()
     weights = learn_weights([r.html for r in sample])
 
     def compute():

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
 from cadenza.llm.components import connected_components, forest
-from cadenza.llm.frames import append_columns, fresh_name
+from cadenza.llm.frames import append_columns, bounded_sample, fresh_name
 from cadenza.session import reliable_checkpoint
 
 BITS = 64
@@ -213,7 +213,7 @@ def near_links(prints: DataFrame, column: str = "fingerprint", max_bits: int = 3
     copies yields about one link per fingerprint; no connection is lost.
     """
     prints = prints.select(F.col(column).alias("p"))
-    sample = np.array([r.p for r in prints.orderBy(F.xxhash64("p"), "p").limit(SAMPLE).collect()], np.int64).view(np.uint64)
+    sample = np.array([r.p for r in bounded_sample(prints, SAMPLE).collect()], np.int64).view(np.uint64)
     layout = plan_layout(sample, prints.count(), max_bits)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
