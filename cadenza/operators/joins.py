@@ -61,7 +61,8 @@ def salted_equi_join(left: DataFrame, right: DataFrame, left_keys: list[str],
     fair share, ``1 / (2 * buckets)``) are hot. At most ``1 / hot_share`` keys can be hot, so
     the hot-key table has a proven bound and is broadcast. Hot left rows take a salt from a
     deterministic hash of ``salt_source`` (stable across task retries); the matching right
-    rows are replicated once per salt. Other keys join with salt 0.
+    rows are replicated once per salt. Left rows with a NULL key match nothing, so they take a
+    salt as well. Other keys join with salt 0.
     """
     hot_share = hot_share or 1.0 / (2 * buckets)
     total = left.count()
@@ -71,9 +72,10 @@ def salted_equi_join(left: DataFrame, right: DataFrame, left_keys: list[str],
            .select(*[F.col(lk).alias(rk) for lk, rk in zip(left_keys, right_keys)],
                    F.lit(True).alias("_cz_hot")))
     hot_left = hot.select(*[F.col(rk).alias(lk) for lk, rk in zip(left_keys, right_keys)], "_cz_hot")
+    unmatched = F.greatest(*[F.col(k).isNull() for k in left_keys], F.lit(False))
     salted_left = (left.join(F.broadcast(hot_left), left_keys, "left")
                    .withColumn("_cz_salt",
-                               F.when(F.col("_cz_hot"),
+                               F.when(F.col("_cz_hot") | unmatched,
                                       F.pmod(F.xxhash64(*[F.col(c) for c in salt_source]), F.lit(buckets)))
                                .otherwise(F.lit(0)))
                    .drop("_cz_hot"))

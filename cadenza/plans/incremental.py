@@ -1,8 +1,8 @@
 """Incremental loads into an existing warehouse.
 
 * Events: a batch of new log files upserts ``users``, adds unseen seconds to ``time`` and
-  appends fact rows numbered after the stored maximum. A manifest of loaded log files
-  makes the load idempotent: files already loaded are skipped, so rerunning a batch after
+  appends fact rows numbered after the stored maximum. A record of the lines loaded from each
+  log file makes the load idempotent: known lines are skipped, so rerunning a batch after
   a stop, or loading it twice, adds nothing twice.
 * Catalog: newly modified song files add only unseen song and artist ids; stored rows never
   change.
@@ -18,7 +18,7 @@ from cadenza.operators.joins import BroadcastLimit, join_bounded
 from cadenza.operators.merge import insert_ignore, upsert
 from cadenza.plans import star
 from cadenza.plans.quality import file_date
-from cadenza.plans.staging import QUARANTINE, stage_event_logs, stage_song_files
+from cadenza.plans.staging import QUARANTINE, StageResult, stage_event_logs, stage_song_files
 from cadenza.plans.warehouse import Warehouse
 from cadenza.schema import LOADED_LOG_FILES
 
@@ -48,40 +48,52 @@ def loaded_files(warehouse: Warehouse) -> DataFrame:
     return warehouse.spark.createDataFrame([], LOADED_LOG_FILES.schema)
 
 
-def staged_files(stage) -> DataFrame:
-    """Distinct log files of a staging run, rejected lines' files included."""
-    return stage.classified.select(F.col("source_path").alias("path")).distinct()
+def seen_lines(stage: StageResult) -> DataFrame:
+    """The log files of a staging run and the last line read of each, rejected ones included."""
+    return stage.classified.groupBy(F.col("source_path").alias("path")).agg(F.max("line_no").alias("lines"))
 
 
 def load_event_batch(warehouse: Warehouse, song_files: DataFrame, batch_lines: DataFrame,
-                     mode: str = QUARANTINE, limit: BroadcastLimit = BroadcastLimit()) -> DataFrame:
+                     mode: str = QUARANTINE, limit: BroadcastLimit = BroadcastLimit(),
+                     quarantine_dir: str | None = None) -> DataFrame:
     """Load new log lines into the warehouse; returns the appended fact rows.
 
-    The catalog used for resolution is staged from ``song_files`` (the full catalog).
+    The catalog used for resolution is staged from ``song_files`` (the full catalog). Lines that
+    were added to a file since it was loaded count as new. Rejected lines are written to
+    ``quarantine_dir``, a new folder, if given.
     """
     warehouse.recover()
-    fresh_lines = join_bounded(batch_lines, loaded_files(warehouse), "path", "left_anti", limit)
+    before = loaded_files(warehouse)
+    fresh_lines = (join_bounded(batch_lines, before, "path", "left", limit)
+                   .filter(F.col("line_no") > F.coalesce("lines", F.lit(0))).drop("lines"))
     stage = stage_event_logs(fresh_lines, mode)
-    plays = stage.rows
+    if quarantine_dir:
+        stage.rejected.write.parquet(quarantine_dir)
+    plays = stage.ordered
     songs_stage = stage_song_files(song_files, mode)
     stored = warehouse.tables()
     max_id = stored["songplays"].agg(F.max("songplay_id")).first()[0] or 0
-    appended = star.build_songplays(plays, songs_stage.rows, start=max_id + 1, limit=limit)
+    appended = star.build_songplays(plays, songs_stage.ordered, start=max_id + 1, limit=limit)
     new_users = upsert_users(stored["users"], plays)
     new_time = insert_ignore(stored["time"], star.build_time(plays), ["start_time"], ["start_time"])
     new_facts = stored["songplays"].unionByName(appended)
-    new_loaded = loaded_files(warehouse).unionByName(staged_files(stage))
+    new_loaded = before.unionByName(seen_lines(stage)).groupBy("path").agg(F.max("lines").alias("lines"))
     published = warehouse.publish({"users": new_users, "time": new_time, "songplays": new_facts,
                                    LOADED_LOG_FILES.name: new_loaded})
     return published["songplays"].filter(F.col("songplay_id") > F.lit(max_id))
 
 
-def load_catalog_batch(warehouse: Warehouse, batch_files: DataFrame,
-                       mode: str = QUARANTINE) -> dict[str, DataFrame]:
-    """Add unseen song and artist ids from newly modified song files; stored rows stay."""
+def load_catalog_batch(warehouse: Warehouse, batch_files: DataFrame, mode: str = QUARANTINE,
+                       quarantine_dir: str | None = None) -> dict[str, DataFrame]:
+    """Add unseen song and artist ids from newly modified song files; stored rows stay.
+
+    Rejected files are written to ``quarantine_dir``, a new folder, if given.
+    """
     stage = stage_song_files(batch_files, mode)
+    if quarantine_dir:
+        stage.rejected.write.parquet(quarantine_dir)
     stored = warehouse.tables()
-    new_songs = insert_ignore(stored["songs"], star.build_songs(stage.rows), ["song_id"], ["song_id"])
-    new_artists = insert_ignore(stored["artists"], star.build_artists(stage.rows),
+    new_songs = insert_ignore(stored["songs"], star.build_songs(stage.ordered), ["song_id"], ["song_id"])
+    new_artists = insert_ignore(stored["artists"], star.build_artists(stage.ordered),
                                 ["artist_id"], ["artist_id"])
     return warehouse.publish({"songs": new_songs, "artists": new_artists})

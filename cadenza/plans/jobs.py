@@ -17,8 +17,8 @@ from pyspark.sql import types as T
 from cadenza import sources
 from cadenza.plans import incremental, maintenance, quality, refresh, reports, star
 from cadenza.plans import staging as st
-from cadenza.plans.warehouse import Warehouse, cluster_by, validate_star
-from cadenza.schema import CLUSTER_KEYS, SONG_STAGING
+from cadenza.plans.warehouse import Warehouse, validate_star
+from cadenza.schema import SONG_STAGING
 from cadenza.session import work_dir
 
 # Example parameters of the parameterised jobs.
@@ -36,10 +36,11 @@ def _logs(spark: SparkSession, landing: str) -> st.StageResult:
     return st.stage_event_logs(sources.log_lines(spark, landing))
 
 
-def _loaded(spark: SparkSession, landing: str, warehouse: Warehouse | None = None) -> Warehouse:
+def _loaded(spark: SparkSession, landing: str, validate: bool = True) -> Warehouse:
     """A warehouse freshly refreshed from the landing folder."""
-    wh = warehouse or Warehouse.scratch(spark)
-    refresh.full_refresh(spark, sources.song_files(spark, landing), sources.log_lines(spark, landing), wh)
+    wh = Warehouse.scratch(spark)
+    refresh.full_refresh(spark, sources.song_files(spark, landing), sources.log_lines(spark, landing), wh,
+                         validate=validate)
     return wh
 
 
@@ -119,33 +120,32 @@ def _write_one(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
 
 
 def build_artists(spark: SparkSession, landing: str) -> DataFrame:
-    return _write_one(spark, "artists", star.build_artists(_songs(spark, landing).rows))
+    return _write_one(spark, "artists", star.build_artists(_songs(spark, landing).ordered))
 
 
 def build_songs(spark: SparkSession, landing: str) -> DataFrame:
-    return _write_one(spark, "songs", star.build_songs(_songs(spark, landing).rows))
+    return _write_one(spark, "songs", star.build_songs(_songs(spark, landing).ordered))
 
 
 def build_users(spark: SparkSession, landing: str) -> DataFrame:
-    return _write_one(spark, "users", star.build_users(_logs(spark, landing).rows))
+    return _write_one(spark, "users", star.build_users(_logs(spark, landing).ordered))
 
 
 def build_time(spark: SparkSession, landing: str) -> DataFrame:
-    return _write_one(spark, "time", star.build_time(_logs(spark, landing).rows))
+    return _write_one(spark, "time", star.build_time(_logs(spark, landing).ordered))
 
 
 def build_time_in_zone(spark: SparkSession, landing: str, zone: str = DEFAULT_ZONE) -> DataFrame:
-    return star.build_time_in_zone(_logs(spark, landing).rows, zone)
+    return star.build_time_in_zone(_logs(spark, landing).ordered, zone)
 
 
 def build_songplays(spark: SparkSession, landing: str) -> DataFrame:
-    plays, songs = _logs(spark, landing).rows, _songs(spark, landing).rows
+    plays, songs = _logs(spark, landing).ordered, _songs(spark, landing).ordered
     return _write_one(spark, "songplays", star.build_songplays(plays, songs))
 
 
 def count_resolved_plays(spark: SparkSession, landing: str) -> DataFrame:
-    plays, songs = _logs(spark, landing).rows, _songs(spark, landing).rows
-    return star.count_resolved_plays(star.build_songplays(plays, songs))
+    return star.count_resolved_plays(_facts(spark, landing))
 
 
 def warehouse_full_refresh(spark: SparkSession, landing: str) -> DataFrame:
@@ -156,37 +156,33 @@ def warehouse_full_refresh(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def check_primary_keys(spark: SparkSession, landing: str) -> DataFrame:
-    return validate_star(_loaded(spark, landing).tables()).primary_keys
+    return validate_star(_loaded(spark, landing, validate=False).tables()).primary_keys
 
 
 def check_fact_not_null(spark: SparkSession, landing: str) -> DataFrame:
-    return validate_star(_loaded(spark, landing).tables()).fact_not_null
+    return validate_star(_loaded(spark, landing, validate=False).tables()).fact_not_null
 
 
 def check_foreign_keys(spark: SparkSession, landing: str) -> DataFrame:
-    return validate_star(_loaded(spark, landing).tables()).foreign_keys
+    return validate_star(_loaded(spark, landing, validate=False).tables()).foreign_keys
 
 
 def cluster_songplays(spark: SparkSession, landing: str) -> DataFrame:
-    """Rewrite songplays clustered by start_time and songs by artist_id; return songplays."""
-    plays, songs = _logs(spark, landing).rows, _songs(spark, landing).rows
+    """Write songplays clustered by start_time and songs by artist_id; return songplays."""
+    plays, songs = _logs(spark, landing).ordered, _songs(spark, landing).ordered
     wh = Warehouse.scratch(spark)
     wh.ensure()
     tables = {"songplays": star.build_songplays(plays, songs), "songs": star.build_songs(songs)}
-    for name in tables:
-        tables[name] = cluster_by(tables[name], CLUSTER_KEYS[name])
-    return wh.publish(tables, validate=False)["songplays"]
+    return wh.publish(tables, validate=False)["songplays"]  # which lays tables out by their cluster keys
 
 
 def lookup_plays_by_user(spark: SparkSession, landing: str, user_id: int = DEFAULT_USER) -> DataFrame:
-    wh = _loaded(spark, landing)
-    return wh.table("songplays").filter(F.col("user_id") == F.lit(user_id))
+    return build_songplays(spark, landing).filter(F.col("user_id") == F.lit(user_id))
 
 
 def lookup_songs_by_artist(spark: SparkSession, landing: str, artist_id: str | None = None) -> DataFrame:
     """Songs of one artist; by default the artist of the smallest song id in the catalog."""
-    wh = _loaded(spark, landing)
-    songs = wh.table("songs")
+    songs = build_songs(spark, landing)
     if artist_id is None:
         first = songs.orderBy("song_id").select("artist_id").limit(1).collect()
         artist_id = first[0][0] if first else ""
@@ -194,7 +190,8 @@ def lookup_songs_by_artist(spark: SparkSession, landing: str, artist_id: str | N
 
 
 def preview_songplays(spark: SparkSession, landing: str, n: int = 5) -> DataFrame:
-    return _loaded(spark, landing).table("songplays").orderBy("songplay_id").limit(n)
+    plays, songs = _logs(spark, landing).ordered, _songs(spark, landing).ordered
+    return star.build_songplays(plays, songs).orderBy("songplay_id").limit(n)
 
 
 # --- incremental loads and maintenance --------------------------------------------------
@@ -202,8 +199,11 @@ def preview_songplays(spark: SparkSession, landing: str, n: int = 5) -> DataFram
 
 def upsert_users(spark: SparkSession, landing: str, cutoff: str = DEFAULT_EVENT_CUTOFF) -> DataFrame:
     before, after = incremental.split_by_file_date(sources.log_lines(spark, landing), cutoff)
-    stored = star.build_users(st.stage_event_logs(before).rows)
-    return incremental.upsert_users(stored, st.stage_event_logs(after).rows)
+    wh = Warehouse.scratch(spark)
+    wh.ensure()
+    wh.publish({"users": star.build_users(st.stage_event_logs(before).ordered)}, validate=False)
+    changed = incremental.upsert_users(wh.table("users"), st.stage_event_logs(after).ordered)
+    return wh.publish({"users": changed}, validate=False)["users"]
 
 
 def incremental_event_load(spark: SparkSession, landing: str,
@@ -212,7 +212,7 @@ def incremental_event_load(spark: SparkSession, landing: str,
     before, after = incremental.split_by_file_date(sources.log_lines(spark, landing), cutoff)
     wh = Warehouse.scratch(spark)
     refresh.full_refresh(spark, files, before, wh)
-    return incremental.load_event_batch(wh, files, after)
+    return incremental.load_event_batch(wh, files, after, quarantine_dir=f"{wh.location}/_quarantine/log_lines")
 
 
 def incremental_catalog_load(spark: SparkSession, landing: str,
@@ -221,9 +221,9 @@ def incremental_catalog_load(spark: SparkSession, landing: str,
     before, after = incremental.split_by_modified(files, cutoff)
     wh = Warehouse.scratch(spark)
     wh.ensure()
-    stored = st.stage_song_files(before).rows
+    stored = st.stage_song_files(before).ordered
     wh.publish({"songs": star.build_songs(stored), "artists": star.build_artists(stored)}, validate=False)
-    return incremental.load_catalog_batch(wh, after)["songs"]
+    return incremental.load_catalog_batch(wh, after, quarantine_dir=f"{wh.location}/_quarantine/song_files")["songs"]
 
 
 def delete_artists_restricted(spark: SparkSession, landing: str) -> DataFrame:
@@ -240,7 +240,8 @@ def rename_artist_ids_cascade(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def _facts(spark: SparkSession, landing: str) -> DataFrame:
-    return star.build_songplays(_logs(spark, landing).rows, _songs(spark, landing).rows)
+    """Fact rows without numbers, which no report needs."""
+    return star.resolved_facts(_logs(spark, landing).ordered, _songs(spark, landing).ordered)
 
 
 def daily_plays_by_level(spark: SparkSession, landing: str) -> DataFrame:
@@ -248,19 +249,19 @@ def daily_plays_by_level(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def hourly_play_counts(spark: SparkSession, landing: str) -> DataFrame:
-    plays, songs = _logs(spark, landing).rows, _songs(spark, landing).rows
-    return reports.hourly_play_counts(star.build_songplays(plays, songs), star.build_time(plays))
+    plays, songs = _logs(spark, landing).ordered, _songs(spark, landing).ordered
+    return reports.hourly_play_counts(star.resolved_facts(plays, songs), star.build_time(plays))
 
 
 def top_songs(spark: SparkSession, landing: str) -> DataFrame:
-    songs = _songs(spark, landing).rows
-    facts = star.build_songplays(_logs(spark, landing).rows, songs)
+    songs = _songs(spark, landing).ordered
+    facts = star.resolved_facts(_logs(spark, landing).ordered, songs)
     return reports.top_songs(facts, star.build_songs(songs))
 
 
 def top_artists(spark: SparkSession, landing: str) -> DataFrame:
-    songs = _songs(spark, landing).rows
-    facts = star.build_songplays(_logs(spark, landing).rows, songs)
+    songs = _songs(spark, landing).ordered
+    facts = star.resolved_facts(_logs(spark, landing).ordered, songs)
     return reports.top_artists(facts, star.build_artists(songs))
 
 
@@ -269,19 +270,19 @@ def plays_per_session(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def daily_active_users(spark: SparkSession, landing: str) -> DataFrame:
-    return reports.daily_active_users(_logs(spark, landing).rows)
+    return reports.daily_active_users(_logs(spark, landing).ordered)
 
 
 def weekly_retention(spark: SparkSession, landing: str) -> DataFrame:
-    return reports.weekly_retention(_logs(spark, landing).rows)
+    return reports.weekly_retention(_logs(spark, landing).ordered)
 
 
 def new_users_per_day(spark: SparkSession, landing: str) -> DataFrame:
-    return reports.new_users_per_day(_logs(spark, landing).rows)
+    return reports.new_users_per_day(_logs(spark, landing).ordered)
 
 
 def songs_by_release_year(spark: SparkSession, landing: str) -> DataFrame:
-    return reports.songs_by_release_year(star.build_songs(_songs(spark, landing).rows))
+    return reports.songs_by_release_year(star.build_songs(_songs(spark, landing).ordered))
 
 
 def page_counts(spark: SparkSession, landing: str) -> DataFrame:
@@ -289,7 +290,7 @@ def page_counts(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def approx_daily_listeners(spark: SparkSession, landing: str) -> DataFrame:
-    return reports.approx_daily_listeners(_logs(spark, landing).rows)
+    return reports.approx_daily_listeners(_logs(spark, landing).ordered)
 
 
 def approx_top_songs(spark: SparkSession, landing: str) -> DataFrame:
@@ -297,14 +298,14 @@ def approx_top_songs(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def approx_duration_quantiles(spark: SparkSession, landing: str) -> DataFrame:
-    songs = _songs(spark, landing).rows
-    facts = star.build_songplays(_logs(spark, landing).rows, songs)
+    songs = _songs(spark, landing).ordered
+    facts = star.resolved_facts(_logs(spark, landing).ordered, songs)
     return reports.approx_duration_quantiles(facts, star.build_songs(songs))
 
 
 def songs_without_plays(spark: SparkSession, landing: str) -> DataFrame:
-    songs = _songs(spark, landing).rows
-    facts = star.build_songplays(_logs(spark, landing).rows, songs)
+    songs = _songs(spark, landing).ordered
+    facts = star.resolved_facts(_logs(spark, landing).ordered, songs)
     return reports.songs_without_plays(star.build_songs(songs), facts)
 
 
@@ -318,45 +319,45 @@ def plays_by_location(spark: SparkSession, landing: str) -> DataFrame:
 def data_quality_summary(spark: SparkSession, landing: str) -> DataFrame:
     files = sources.song_files(spark, landing)
     songs, logs = st.stage_song_files(files), _logs(spark, landing)
-    return quality.data_quality_summary(files, songs.classified, logs.classified, logs.rows, songs.rows)
+    return quality.data_quality_summary(files, songs.classified, logs.classified, logs.ordered, songs.ordered)
 
 
 def user_level_history(spark: SparkSession, landing: str) -> DataFrame:
-    return quality.user_level_history(_logs(spark, landing).rows)
+    return quality.user_level_history(_logs(spark, landing).ordered)
 
 
 def length_mismatches(spark: SparkSession, landing: str) -> DataFrame:
     logs, songs = _logs(spark, landing), _songs(spark, landing)
-    facts = star.build_songplays(logs.wide, songs.rows, extra=["length", "s_duration"])
+    facts = star.build_songplays(logs.ordered, songs.ordered, extra=["length", "s_duration"])
     return quality.length_mismatches(facts)
 
 
 def latest_play_ties(spark: SparkSession, landing: str) -> DataFrame:
-    return quality.latest_play_ties(_logs(spark, landing).rows)
+    return quality.latest_play_ties(_logs(spark, landing).ordered)
 
 
 def latest_play_per_user(spark: SparkSession, landing: str) -> DataFrame:
-    return quality.latest_play_per_user(_logs(spark, landing).rows)
+    return quality.latest_play_per_user(_logs(spark, landing).ordered)
 
 
 def invalid_session_ids(spark: SparkSession, landing: str) -> DataFrame:
-    return quality.invalid_session_ids(_logs(spark, landing).rows, _songs(spark, landing).rows)
+    return quality.invalid_session_ids(_logs(spark, landing).ordered, _songs(spark, landing).ordered)
 
 
 def match_plays_to_catalog(spark: SparkSession, landing: str) -> DataFrame:
-    return quality.match_plays_to_catalog(_logs(spark, landing).rows, _songs(spark, landing).rows)
+    return quality.match_plays_to_catalog(_logs(spark, landing).ordered, _songs(spark, landing).ordered)
 
 
 def unmatched_plays(spark: SparkSession, landing: str) -> DataFrame:
-    return quality.unmatched_plays(_logs(spark, landing).rows, _songs(spark, landing).rows)
+    return quality.unmatched_plays(_logs(spark, landing).ordered, _songs(spark, landing).ordered)
 
 
 def song_id_conflicts(spark: SparkSession, landing: str) -> DataFrame:
-    return quality.song_id_conflicts(_songs(spark, landing).rows)
+    return quality.song_id_conflicts(_songs(spark, landing).ordered)
 
 
 def artist_name_variants(spark: SparkSession, landing: str) -> DataFrame:
-    return quality.artist_name_variants(_songs(spark, landing).rows)
+    return quality.artist_name_variants(_songs(spark, landing).ordered)
 
 
 def duplicate_event_lines(spark: SparkSession, landing: str) -> DataFrame:
@@ -364,7 +365,7 @@ def duplicate_event_lines(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def late_event_lines(spark: SparkSession, landing: str) -> DataFrame:
-    return quality.late_event_lines(_logs(spark, landing).rows)
+    return quality.late_event_lines(_logs(spark, landing).ordered)
 
 
 def quarantine_by_file(spark: SparkSession, landing: str) -> DataFrame:
@@ -373,8 +374,8 @@ def quarantine_by_file(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def user_activity_summary(spark: SparkSession, landing: str) -> DataFrame:
-    return reports.user_activity_summary(_logs(spark, landing).rows)
+    return reports.user_activity_summary(_logs(spark, landing).ordered)
 
 
 def listening_sessions(spark: SparkSession, landing: str) -> DataFrame:
-    return reports.listening_sessions(_logs(spark, landing).rows)
+    return reports.listening_sessions(_logs(spark, landing).ordered)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from cadenza.operators.joins import BroadcastLimit
 from cadenza.plans import star
+from cadenza.plans.incremental import seen_lines
 from cadenza.plans.staging import QUARANTINE, StageResult, stage_event_logs, stage_song_files
 from cadenza.plans.warehouse import Warehouse
 from cadenza.schema import LOADED_LOG_FILES
@@ -63,7 +64,7 @@ def build_star(song_files: DataFrame, log_lines: DataFrame, mode: str = QUARANTI
     """Stage both sources and build the five star tables (not yet written)."""
     songs_stage = stage_song_files(song_files, mode)
     logs_stage = stage_event_logs(log_lines, mode)
-    songs, plays = songs_stage.rows, logs_stage.rows
+    songs, plays = songs_stage.ordered, logs_stage.ordered
     tables = {
         "artists": star.build_artists(songs),
         "songs": star.build_songs(songs),
@@ -77,23 +78,24 @@ def build_star(song_files: DataFrame, log_lines: DataFrame, mode: str = QUARANTI
 def full_refresh(spark: SparkSession, song_files: DataFrame, log_lines: DataFrame,
                  warehouse: Warehouse, mode: str = QUARANTINE,
                  limit: BroadcastLimit = BroadcastLimit(),
-                 quarantine_dir: str | None = None) -> DataFrame:
+                 quarantine_dir: str | None = None, validate: bool = True) -> DataFrame:
     """Rebuild the warehouse; returns ``(table_name, row_count)`` for the five tables.
 
     With ``quarantine_dir`` (a new folder) the rejected song files and log lines are written
-    there as Parquet side outputs.
+    there as Parquet side outputs. ``validate=False`` is for callers that check the tables
+    themselves.
     """
     with scratch_scope(spark):
         build = build_star(song_files, log_lines, mode, limit)
-        staging = {"song_staging": build.songs_stage.rows, "log_staging": build.logs_stage.rows}
+        staging = {"song_staging": build.songs_stage.ordered, "log_staging": build.logs_stage.ordered}
         with staging_scope(spark, staging):
             if quarantine_dir:
                 build.songs_stage.rejected.write.mode("errorifexists").parquet(
                     f"{quarantine_dir}/song_files")
                 build.logs_stage.rejected.write.mode("errorifexists").parquet(
                     f"{quarantine_dir}/log_lines")
-            loaded = build.logs_stage.classified.select(F.col("source_path").alias("path")).distinct()
-            warehouse.publish({**build.tables, LOADED_LOG_FILES.name: loaded}, recreate=True)
+            loaded = seen_lines(build.logs_stage)
+            warehouse.publish({**build.tables, LOADED_LOG_FILES.name: loaded}, recreate=True, validate=validate)
     return report_counts(warehouse)
 
 

@@ -46,12 +46,16 @@ def top_songs(songplays: DataFrame, songs: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_artists(songplays: DataFrame, artists: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` most played artist ids (ties: smaller id), with names and distinct listeners."""
-    counts = songplays.groupBy("artist_id").agg(F.count(F.lit(1)).alias("plays"),
-                                                F.countDistinct("user_id").alias("listeners"))
+    """The ``k`` most played artist ids (ties: smaller id), with names and distinct listeners.
+
+    Listeners are counted for these ``k`` artists only.
+    """
+    counts = songplays.groupBy("artist_id").agg(F.count(F.lit(1)).alias("plays"))
     order = [F.col("plays").desc(), F.col("artist_id").asc()]
     top = counts.orderBy(*order).limit(k)
-    named = top.join(artists.select("artist_id", "name"), "artist_id", "left")
+    listeners = (songplays.join(F.broadcast(top.select("artist_id")), "artist_id", "left_semi")
+                 .groupBy("artist_id").agg(F.countDistinct("user_id").alias("listeners")))
+    named = top.join(listeners, "artist_id").join(artists.select("artist_id", "name"), "artist_id", "left")
     return _ranked(named, order).select("rank", "artist_id", "name", "plays", "listeners")
 
 

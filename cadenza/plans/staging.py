@@ -10,7 +10,8 @@ Each record is parsed once into a VARIANT (strictly: exactly one JSON object), c
 with the first reason it cannot be staged, and typed. Classification and typing happen in
 one pass, and the result is written once as Parquet under the shared checkpoint folder,
 so the accepted rows and the quarantine side output come from the same parse. Accepted
-rows are then numbered in path order (see :func:`cadenza.operators.serial.assign_serial`).
+rows are numbered in path order (see :func:`cadenza.operators.serial.assign_serial`) when a
+caller asks for the numbers; where only the order counts, their place does.
 
 Typing rules follow the loads' notion of falsy JSON values: ``null``, ``""``, ``0``,
 ``0.0``, ``false``, ``[]`` and ``{}`` become NULL in every staged field, while the string
@@ -21,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,16 +61,29 @@ class StagingError(RuntimeError):
 class StageResult:
     """A staged table and its quarantine side output.
 
-    ``rows`` has the staging schema; ``wide`` is the same rows with extra fields that
-    reports use; ``rejected`` has the record key and ``reason``; ``classified`` holds every
-    parsed record with its class.
+    ``accepted`` holds the typed records with extra fields that reports use; ``order`` names the
+    columns that tell a record's place; ``rejected`` has the record key and ``reason``;
+    ``classified`` holds every parsed record with its class.
     """
 
-    rows: DataFrame
-    wide: DataFrame
+    accepted: DataFrame
+    order: list[str]
+    schema: T.StructType
     rejected: DataFrame
     classified: DataFrame
 
+    @property
+    def ordered(self) -> DataFrame:
+        """The accepted records with their place as ``id``: it sorts like the numbers, at no cost."""
+        place = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
+        return self.accepted.select(place.alias("id"), "*")
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The staging table, with ids 1..N, which take a sort and a write."""
+        fields = [name for name in self.schema.fieldNames() if name != "id"]
+        return assign_serial(self.accepted.select(*fields), self.order, "id")
+
 
 def _check_mode(mode: str) -> None:
     if mode not in (QUARANTINE, STRICT):
@@ -205,8 +220,7 @@ def stage_song_files(files: DataFrame, mode: str = QUARANTINE) -> StageResult:
     if mode == STRICT:
         _fail_if_rejected(rejected, "song file")
     accepted = classified.filter(F.col("reason").isNull()).drop("reason")
-    rows = assign_serial(accepted, ["source_path"], "id").select(*SONG_STAGING.fieldNames())
-    return StageResult(rows=rows, wide=rows, rejected=rejected, classified=classified)
+    return StageResult(accepted, ["source_path"], SONG_STAGING, rejected, classified)
 
 
 # ---------------------------------------------------------------------------------------
@@ -288,7 +302,7 @@ def staged_plays(classified: DataFrame) -> DataFrame:
 def stage_event_logs(lines: DataFrame, mode: str = QUARANTINE) -> StageResult:
     """Typed play staging table: one row per play, ids 1..N by path byte order then line_no.
 
-    ``wide`` adds ``page``, ``auth``, ``length``, ``user_id_text`` and ``ts_text``.
+    ``accepted`` also has ``page``, ``auth``, ``length``, ``user_id_text`` and ``ts_text``.
     """
     _check_mode(mode)
     classified = reliable_checkpoint(classify_log_lines(lines))
@@ -297,9 +311,7 @@ def stage_event_logs(lines: DataFrame, mode: str = QUARANTINE) -> StageResult:
     if mode == STRICT:
         _fail_if_rejected(rejected, "log line")
     plays = staged_plays(classified).drop("reason", "is_play")
-    wide = assign_serial(plays, ["source_path", "line_no"], "id")
-    rows = wide.select(*LOG_STAGING.fieldNames())
-    return StageResult(rows=rows, wide=wide, rejected=rejected, classified=classified)
+    return StageResult(plays, ["source_path", "line_no"], LOG_STAGING, rejected, classified)
 
 
 def filter_next_song_plays(lines: DataFrame) -> DataFrame:
@@ -311,7 +323,7 @@ def filter_next_song_plays(lines: DataFrame) -> DataFrame:
 
 def stage_events_untyped(stage: StageResult) -> DataFrame:
     """The staged plays with every field kept as text, for inspection before typing."""
-    return stage.wide.select(
+    return stage.accepted.select(
         "source_path", "line_no", "song", "artist",
         F.col("user_id_text").alias("user_id"),
         "first_name", "last_name", "gender", "level", "session_id", "location", "user_agent",

@@ -111,6 +111,12 @@ def fact_rows(resolved: DataFrame, extra: list[str] | None = None) -> DataFrame:
         "location", "user_agent", *(extra or []))
 
 
+def resolved_facts(log_staging: DataFrame, song_staging: DataFrame,
+                   limit: BroadcastLimit = BroadcastLimit()) -> DataFrame:
+    """The fact table's rows without ``songplay_id``, for reports: nothing is sorted or written."""
+    return fact_rows(resolve_plays(log_staging, song_staging, limit)).drop("p_id", "s_id")
+
+
 def build_songplays(log_staging: DataFrame, song_staging: DataFrame, start: int = 1,
                     limit: BroadcastLimit = BroadcastLimit(),
                     extra: list[str] | None = None) -> DataFrame:

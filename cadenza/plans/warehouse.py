@@ -28,6 +28,9 @@ from cadenza.schema import (
 )
 from cadenza.session import work_dir
 
+#: Rows in one file of a table that is laid out by its keys, some hundred megabytes.
+ROWS_PER_FILE = 2_000_000
+
 
 class IntegrityError(RuntimeError):
     """The new warehouse contents break a key, NOT NULL or foreign-key constraint."""
@@ -46,14 +49,14 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def cluster_by(df: DataFrame, column: str, partitions: int | None = None) -> DataFrame:
-    """Range-partition and sort by ``column`` so files hold disjoint, sorted key ranges.
+def cluster_by(df: DataFrame, *columns: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Range-partition and sort by ``columns`` so files hold disjoint, sorted key ranges.
 
-    Parquet min/max statistics then let a lookup or range filter on ``column`` skip most
-    files and row groups. Rows are not changed.
+    Parquet min/max statistics then let a lookup or range filter on the first column skip most
+    files and row groups. Files are as many as the rows need. Rows are not changed.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return df.repartitionByRange(n, F.col(column)).sortWithinPartitions(column)
+    files = max(1, -(-df.count() // rows_per_file))
+    return df.repartitionByRange(files, *columns).sortWithinPartitions(*columns)
 
 
 @dataclass
@@ -200,7 +203,7 @@ class Warehouse:
                 spec = WAREHOUSE_TABLES[name]
                 out = df.select(*[F.col(c).cast(spec.schema[c].dataType) for c in spec.columns])
                 if name in CLUSTER_KEYS:
-                    out = cluster_by(out, CLUSTER_KEYS[name])
+                    out = cluster_by(out, *CLUSTER_KEYS[name])
                 path = self._version_path(name, version)
                 written[name] = path
                 out.write.mode("errorifexists").parquet(path)

@@ -156,9 +156,10 @@ TIME = TableSpec(
 
 STAR_TABLES: dict[str, TableSpec] = {t.name: t for t in (SONGPLAYS, USERS, SONGS, ARTISTS, TIME)}
 
-# Log files already loaded into the warehouse; published with the tables it describes, so an
-# incremental load and its record of loaded files change together.
-LOADED_LOG_FILES = TableSpec("loaded_log_files", _struct([("path", T.StringType())]), key=("path",))
+# Log files already loaded into the warehouse and how many lines of each; published with the
+# tables it describes, so an incremental load and its record of loaded lines change together.
+LOADED_LOG_FILES = TableSpec("loaded_log_files", _struct([("path", T.StringType()), ("lines", T.IntegerType())]),
+                             key=("path",))
 
 WAREHOUSE_TABLES: dict[str, TableSpec] = {**STAR_TABLES, LOADED_LOG_FILES.name: LOADED_LOG_FILES}
 
@@ -185,5 +186,5 @@ RELATIONSHIPS: tuple[Relationship, ...] = (
     Relationship("songs", "artist_id", "artists", "artist_id"),
 )
 
-# Lookup columns the warehouse lays its tables out by.
-CLUSTER_KEYS = {"songplays": "start_time", "songs": "artist_id"}
+# Lookup columns the warehouse lays its tables out by, and a key that splits their large values.
+CLUSTER_KEYS = {"songplays": ("start_time", "songplay_id"), "songs": ("artist_id", "song_id")}

@@ -136,6 +136,21 @@ def test_incremental_event_load_continues_and_is_idempotent(spark, landing):
     assert sorted(map(tuple, kept.collect())) == stored_rows
 
 
+def test_lines_added_to_a_loaded_file_are_loaded(spark, golden_wh, tmp_path):
+    songs_root, logs_root = write_golden(str(tmp_path / "again"))
+    files, lines = read_song_tree(spark, songs_root), read_log_tree(spark, logs_root)
+    before = golden_wh.table("songplays").count()
+    assert incremental.load_event_batch(golden_wh, files, lines).count() == 0
+    play = F.max_by(F.struct("path", "line"), F.length("line"))  # the file's longest line is a play
+    last = lines.filter(F.col("line").contains("NextSong")).agg(F.max("line_no").alias("n"), play.alias("p"))
+    more = last.select("p.path", (F.col("n") + 1000).cast("int").alias("line_no"), "p.line")
+    added = incremental.load_event_batch(golden_wh, files, lines.select("path", "line_no", "line").unionByName(more),
+                                         quarantine_dir=str(tmp_path / "rejected")).count()
+    assert golden_wh.table("songplays").count() == before + added
+    seen = golden_wh.table("loaded_log_files").agg(F.max("lines")).first()[0]
+    assert seen == more.first().line_no and spark.read.parquet(str(tmp_path / "rejected")).count() == 0
+
+
 def test_incremental_catalog_load_only_adds(spark, landing):
     songs = jobs.incremental_catalog_load(spark, landing)
     files = st.select_json_files(sources.song_files(spark, landing))

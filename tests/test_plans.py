@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from cadenza.plans import jobs
+from cadenza.plans import jobs, staging, star
 
 PYTHON_OPERATORS = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                     "PythonUDF")
@@ -48,6 +48,27 @@ def test_row_level_windows_are_partitioned_by_user(spark, landing, name):
         assert spec.startswith("user_id"), spec
 
 
+def test_rows_are_numbered_only_where_ids_are_a_result(spark, landing, monkeypatch):
+    logs, songs = jobs._logs(spark, landing), jobs._songs(spark, landing)
+
+    def number(*args, **kwargs):
+        raise AssertionError("rows are sorted and numbered for nothing")
+
+    monkeypatch.setattr(jobs, "_logs", lambda *args: logs)
+    monkeypatch.setattr(jobs, "_songs", lambda *args: songs)
+    monkeypatch.setattr(staging, "assign_serial", number)
+    monkeypatch.setattr(star, "assign_serial", number)
+    for name in ("build_artists", "build_songs", "build_users", "build_time", "build_time_in_zone", "count_resolved_plays",
+                 "stage_events_untyped", "daily_plays_by_level", "hourly_play_counts", "top_songs", "top_artists",
+                 "plays_per_session", "daily_active_users", "new_users_per_day", "approx_daily_listeners",
+                 "approx_top_songs", "approx_duration_quantiles", "songs_without_plays", "plays_by_location",
+                 "data_quality_summary", "user_level_history", "latest_play_ties", "latest_play_per_user",
+                 "invalid_session_ids", "match_plays_to_catalog", "unmatched_plays", "song_id_conflicts",
+                 "artist_name_variants", "late_event_lines", "quarantine_by_file", "user_activity_summary",
+                 "listening_sessions"):
+        getattr(jobs, name)(spark, landing)
+
+
 def test_landing_scans_read_only_needed_columns(spark, landing):
     text = plan_text(jobs.list_json_files(spark, landing))
     schemas = re.findall(r"ReadSchema: (struct<[^\n]*>)", text)
