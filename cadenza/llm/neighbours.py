@@ -38,6 +38,8 @@ NEIGHBOURS, PIECE, TREES = 10, 128, 6
 MOST_ROUNDS, WANTED_RECALL = 8, 0.98
 #: Leaders whose neighbours the audit knows by brute force.
 AUDITED = 256
+#: Vectors on each side of a block that is compared at once.
+CELL = 2048
 #: Slack for rounding where a bound decides instead of the vectors themselves.
 SLACK = 1e-6
 #: The same for angles from single precision.
@@ -253,6 +255,120 @@ def _recall(graph: DataFrame, truth: DataFrame, possible: float) -> float:
     return found / wanted if wanted else 1.0
 
 
+def _pools(graph: DataFrame, leaders: DataFrame, reach: float) -> DataFrame:
+    """``id, pool`` of the leaders that possible links connect, directly or through others.
+
+    Linked vectors are in one pool even where no list of neighbours has room for the link.
+    """
+    one = leaders.select("id", "radius")
+    other = leaders.select(F.col("id").alias("other"), F.col("radius").alias("far"))
+    near = graph.select("id", "other", "cosine").join(one, "id").join(other, "other").filter(
+        F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "cosine"))) <= F.lit(reach + ROUGH) + F.col("radius") + F.col("far"))
+    roots = connected_components(near, "id", "other")
+    return roots.select(F.col("node").alias("id"), F.col("root").alias("pool")).unionByName(
+        roots.select(F.col("root").alias("id"), F.col("root").alias("pool")).distinct())
+
+
+def _links(asked: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
+    """Compare all vectors ``asked`` with all balls ``known`` that have the same key.
+
+    ``asked`` has ``key, id, own, v`` and ``known`` also ``far, many``: the radius of the ball
+    around ``v`` and how many vectors it holds. ``own`` is the group, which isn't compared with
+    itself. The result has ``what, id, other, n``:
+
+    * ``count``: vector ``id`` has ``n`` links with balls that lie within reach as a whole,
+    * ``bond``: groups ``id`` and ``other`` are linked; enough of these to connect all that are,
+    * ``open``: vector ``id`` may be linked with some of the ball of group ``other``.
+
+    Keys with many vectors are dealt out in cells of bounded size, which hand on counts, not pairs.
+    """
+    sizes = asked.groupBy("key").agg(F.ceil(F.count("*") / CELL).alias("rows")).join(
+        known.groupBy("key").agg(F.ceil(F.count("*") / CELL).alias("columns")), "key")
+    place = F.xxhash64("id")
+    first = asked.join(sizes, "key").select(
+        "key", F.pmod(place, "rows").alias("row"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("columns") - 1)).alias("column"),
+        F.lit(False).alias("ball"), "id", "own", "v", F.lit(0.0).alias("far"), F.lit(0).cast("long").alias("many"))
+    second = known.join(sizes, "key").select(
+        "key", F.explode(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1)).alias("row"), F.pmod(place, "columns").alias("column"),
+        F.lit(True).alias("ball"), "id", "own", "v", "far", "many")
+    reach = float(np.arccos(threshold))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            rest = batch if rest is None else pa.concat_batches([rest, batch])
+            starts = _cells(rest)
+            if len(starts) > 1:
+                yield from _in_cells(rest, starts, threshold, reach)
+                rest = rest.slice(int(starts[-1]))
+        if rest is not None and rest.num_rows:
+            yield from _in_cells(rest, np.append(_cells(rest), rest.num_rows), threshold, reach)
+
+    cells = first.unionByName(second).repartition("key", "row", "column").sortWithinPartitions("key", "row", "column", "ball")
+    return cells.mapInArrow(run, "what string, id long, other long, n long")
+
+
+def _cells(rows: pa.RecordBatch) -> np.ndarray:
+    """Where the cells of sorted rows start."""
+    new = np.zeros(rows.num_rows, bool)
+    new[:1] = True
+    for k in range(3):
+        column = rows.column(k).to_numpy()
+        new[1:] |= column[1:] != column[:-1]
+    return np.flatnonzero(new)
+
+
+def _in_cells(rows: pa.RecordBatch, edges: np.ndarray, threshold: float, reach: float) -> Iterator[pa.RecordBatch]:
+    """What :func:`_links` finds in the cells between ``edges``."""
+    ball, ids, own, far, many = (rows.column(name).to_numpy(zero_copy_only=False) for name in ("ball", "id", "own", "far", "many"))
+    whole = np.where(far > 0, np.cos(reach - far - SLACK), threshold)
+    touched = np.where(far > 0, np.cos(reach + far + SLACK), threshold)
+    out: dict[str, list] = {"count": [], "bond": [], "open": []}
+    for start, end in zip(edges[:-1].tolist(), edges[1:].tolist()):
+        middle = start + int(np.searchsorted(ball[start:end], True))
+        if middle in (start, end):
+            continue
+        vectors = _matrix(rows.column("v").slice(start, end - start))
+        cosine = vectors[: middle - start] @ vectors[middle - start:].T
+        cosine[own[start:middle, None] == own[None, middle:end]] = -2
+        sure = cosine >= whole[middle:end]
+        n = sure @ many[middle:end].astype(np.float64)
+        hit = np.flatnonzero(n)
+        out["count"].append((ids[start:middle][hit], np.zeros(len(hit), np.int64), n[hit].astype(np.int64)))
+        a, b = _bonds(sure, own[start:middle], own[middle:end])
+        out["bond"].append((a, b, np.zeros(len(a), np.int64)))
+        a, b = np.nonzero((cosine >= touched[middle:end]) & ~sure)
+        out["open"].append((ids[start:middle][a], own[middle:end][b], np.zeros(len(a), np.int64)))
+    for what, parts in out.items():
+        if sum(len(p[0]) for p in parts):
+            columns = [np.concatenate(c) for c in zip(*parts)]
+            yield pa.RecordBatch.from_arrays([pa.array([what] * len(columns[0])), *(pa.array(c, pa.int64()) for c in columns)],
+                                             names=["what", "id", "other", "n"])
+
+
+def _bonds(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of groups that connect the same groups as the matrix ``linked`` does.
+
+    Each row and column is visited once, so dense matrices cost no more than reading them.
+    """
+    left, right = linked.any(axis=1), linked.any(axis=0)
+    a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    while left.any():
+        new = np.array([int(left.argmax())])
+        root = rows[new[0]]
+        while len(new):
+            left[new] = False
+            a.append(rows[new])
+            reached = np.flatnonzero(linked[new].any(axis=0) & right)
+            right[reached] = False
+            a.append(columns[reached])
+            new = np.flatnonzero(linked[:, reached].any(axis=1) & left)
+        b.append(np.full(sum(map(len, a)) - sum(map(len, b)), root))
+    pairs = np.unique(np.stack([np.concatenate(a), np.concatenate(b)]), axis=1)
+    pairs = pairs[:, pairs[0] != pairs[1]]
+    return pairs[0], pairs[1]
+
+
 def near_duplicate_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "embedding",
                            threshold: float = 0.9) -> DataFrame:
     """Per vector: ``vec_id, n_links, component_id, kept``.
@@ -271,22 +387,21 @@ def near_duplicate_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding
     leaders = reliable_checkpoint(groups.join(grouped.select("id", "v"), "id"), "leaders")
     widest = leaders.agg(F.max("radius")).first()[0] or 0.0
     graph = neighbour_graph(leaders, float(np.cos(reach + 2 * widest + ROUGH)))
-    other = leaders.select(F.col("id").alias("other"), F.col("v").alias("w"), F.col("radius").alias("far"), F.col("members").alias("many"))
-    edges = graph.select("id", "other", "cosine").unionByName(graph.select(F.col("other").alias("id"), F.col("id").alias("other"), "cosine"))
-    near = (edges.groupBy("id", "other").agg(F.max("cosine").alias("cosine"))
-            .join(leaders.select("id", "radius"), "id").join(other.select("other", "far"), "other")
-            .filter(F.acos(F.least(F.lit(1.0), "cosine")) <= F.lit(reach + ROUGH) + F.col("radius") + F.col("far")).select("id", "other"))
-    members = grouped.select(F.col("id").alias("member"), "v", F.col("leader").alias("id"))
-    against = reliable_checkpoint(
-        members.join(near, "id").join(other, "other").select("member", "v", "id", "other", "far", "many", _angle("v", "w").alias("angle")), "links")
-    certain = F.col("angle") <= reach - F.col("far") - SLACK  # then the whole group is within reach
-    sure = against.filter(certain).select("member", "id", "other", F.col("many").alias("n"))
-    open_ = against.filter(~certain & (F.col("angle") <= reach + F.col("far") + SLACK))
-    tested = (open_.select("member", "v", "id", "other")
-              .join(members.select(F.col("member").alias("partner"), F.col("v").alias("w"), F.col("id").alias("other")), "other")
-              .filter(_cosine("v", "w") >= threshold).groupBy("member", "id", "other").agg(F.count("*").alias("n")))
-    links = reliable_checkpoint(sure.unionByName(tested), "links")
-    roots = connected_components(links.select(F.col("id").alias("a"), F.col("other").alias("b")).distinct())
+    pools = reliable_checkpoint(_pools(graph, leaders, reach), "pools")
+    members = grouped.select("id", F.col("leader").alias("own"), "v")
+    asked = members.join(pools.withColumnRenamed("id", "own"), "own").select(F.col("pool").alias("key"), "id", "own", "v")
+    known = leaders.join(pools, "id").select(F.col("pool").alias("key"), "id", F.col("id").alias("own"), "v",
+                                             F.col("radius").alias("far"), F.col("members").alias("many"))
+    found = reliable_checkpoint(_links(asked, known, threshold), "links")
+    sure = found.filter("what = 'count'").select(F.col("id").alias("member"), "n")
+    bonds = found.filter("what = 'bond'").select("id", "other")
+    tested = (found.filter("what = 'open'").select("id", "other").join(members, "id")
+              .join(members.select(F.col("id").alias("partner"), F.col("v").alias("w"), F.col("own").alias("other")), "other")
+              .filter(_cosine("v", "w") >= threshold).groupBy("id", "own", "other").agg(F.count("*").alias("n")))
+    tested = reliable_checkpoint(tested, "links")
+    links = sure.unionByName(tested.select(F.col("id").alias("member"), "n"))
+    bonds = bonds.unionByName(tested.select(F.col("own").alias("id"), "other"))
+    roots = connected_components(bonds, "id", "other")
     named = groups.join(roots, groups.id == roots.node, "left").select(
         F.col("id").alias("leader"), "members", "lowest", F.coalesce("root", "id").alias("root"))
     first = named.groupBy("root").agg(F.min("lowest").alias("component"))

@@ -45,3 +45,24 @@ def test_empty_and_single(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], schema)).count() == 0
     one = near_duplicate_vectors(spark.createDataFrame([(1, 7, [1.0, 0.0]), (1, 8, None)], schema)).collect()
     assert sorted(map(tuple, one)) == [(7, 0, 7, True), (8, 0, 8, True)]
+
+
+def loose(rng, centre, n, cosine=0.94):
+    """Made-up vectors whose cosine to each other is about ``cosine``."""
+    away = rng.standard_normal((n, len(centre)))
+    centre = centre / np.linalg.norm(centre)
+    away -= np.outer(away @ centre, centre)
+    away /= np.linalg.norm(away, axis=1, keepdims=True)
+    return np.sqrt(cosine) * centre + np.sqrt(1 - cosine) * away
+
+
+def as_rows(rng, vectors):
+    return [(i, [float(x) for x in v]) for i, v in enumerate(rng.permutation(vectors))]
+
+
+def test_loose_groups_keep_all_links(spark):
+    rng = np.random.default_rng(5)
+    centres = rng.standard_normal((1500, 64))
+    rows = as_rows(rng, np.concatenate([centres] + [loose(rng, centres[k], n) for k, n in enumerate((40, 150, 400, 1000))]))
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert {tuple(r) for r in near_duplicate_vectors(df).collect()} == brute(rows)
