@@ -5,12 +5,12 @@ Vectors are linked if their cosine reaches a threshold. The work runs in three s
 1. *Tight groups.* Vectors within a small angle of a leader join its group. Any two members are
    then linked for certain, so a group of any size costs one comparison per member, not per pair.
 2. *NN-descent* over the leaders: from neighbours in random projections, rounds of joins compare
-   the neighbours of each leader with each other and keep the closest. Lists that are full of
-   possible links grow, so no leader runs out of places. The recall is audited against brute
-   force for a bounded set of leaders, and rounds go on until it suffices.
-3. *Threshold edges.* For each pair of leaders whose groups may touch, members are compared with
-   the other leader; the triangle inequality decides most of them for the whole group, and the
-   others are compared one by one in double precision.
+   the neighbours of each leader with each other and keep the closest, until few new ones come.
+   Leaders that possible links connect form a pool. An audit against brute force for a bounded
+   set of leaders tells whether linked leaders share a pool; if not, all leaders form one.
+3. *Links.* Within a pool, all vectors are compared with all leaders, in blocks of bounded size,
+   so that no list of neighbours limits the links. The triangle inequality decides most of them
+   for the whole group, and the others are compared one by one in double precision.
 """
 
 from __future__ import annotations
@@ -35,9 +35,10 @@ GROUP_ANGLE = 0.15
 GROUPING_PASSES, GROUPING_BITS = 4, 12
 #: Neighbours in a list at first, leaders compared at a time, and projections that start the graph.
 NEIGHBOURS, PIECE, TREES = 10, 128, 6
-MOST_ROUNDS, WANTED_RECALL = 8, 0.98
-#: Leaders whose neighbours the audit knows by brute force.
-AUDITED = 256
+#: The search ends when a round adds a smaller share of possible links.
+SETTLED = 0.001
+#: Leaders whose partners the audit finds by brute force, and the share of them the graph must connect.
+AUDITED, WANTED_RECALL = 256, 0.98
 #: Vectors on each side of a block that is compared at once.
 CELL = 2048
 #: Slack for rounding where a bound decides instead of the vectors themselves.
@@ -140,16 +141,15 @@ def group_tightly(vectors: DataFrame, most: float = GROUP_ANGLE) -> DataFrame:
     return rows.drop("leads")
 
 
-def _closest(pairs: DataFrame, size: DataFrame) -> DataFrame:
-    """The nearest of each leader's candidates, as many as its list holds."""
-    best = F.array_sort(F.collect_set(F.struct((-F.col("cosine")).alias("away"), F.col("other").alias("other"))))
-    lists = pairs.groupBy("id").agg(best.alias("best")).join(size, "id")
-    return lists.select("id", "size", F.explode(F.slice("best", F.lit(1), F.col("size"))).alias("n")).select(
-        "id", F.col("n.other").alias("other"), (-F.col("n.away")).alias("cosine"), "size")
+def _closest(pairs: DataFrame) -> DataFrame:
+    """The nearest of each leader's candidates, as many as a list holds."""
+    best = F.array_sort(F.collect_set(F.struct((-F.round("cosine", 6)).alias("away"), F.col("other").alias("other"))))
+    return pairs.groupBy("id").agg(F.slice(best, 1, NEIGHBOURS).alias("best")).select("id", F.explode("best").alias("n")).select(
+        "id", F.col("n.other").alias("other"), (-F.col("n.away")).alias("cosine"))
 
 
 def _compare(rows: DataFrame) -> DataFrame:
-    """Cosines among rows ``key, id, v, worst`` with the same key, in pieces, where they beat ``worst``."""
+    """Cosines among rows ``key, id, v, worst, pool`` of one key and different pools, in pieces, where they beat ``worst``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
         for batch in batches:
@@ -169,7 +169,7 @@ def _compare(rows: DataFrame) -> DataFrame:
 
 
 def _within(rows: pa.RecordBatch) -> pa.RecordBatch:
-    keys, ids, worst = (rows.column(k).to_numpy() for k in (0, 1, 3))
+    keys, ids, worst, pools = (rows.column(k).to_numpy() for k in (0, 1, 3, 4))
     vectors = _matrix(rows.column(2), np.float32)
     edges = np.flatnonzero(np.diff(keys, prepend=keys[0] - 1, append=keys[-1] + 1))
     out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
@@ -178,7 +178,7 @@ def _within(rows: pa.RecordBatch) -> pa.RecordBatch:
             to = min(end, at + PIECE)
             cosine = vectors[at:to] @ vectors[at:to].T
             own, low = ids[at:to], worst[at:to]
-            cosine[own[:, None] == own[None, :]] = -2
+            cosine[pools[at:to, None] == pools[None, at:to]] = -2
             if to - at > NEIGHBOURS:  # a row needs no more than a list's worth from one piece
                 cut = np.partition(cosine, -NEIGHBOURS, axis=1)[:, -NEIGHBOURS]
                 a, b = np.nonzero((cosine > low[:, None]) & (cosine >= cut[:, None]))
@@ -190,83 +190,103 @@ def _within(rows: pa.RecordBatch) -> pa.RecordBatch:
                                        pa.array(found[2].astype(np.float64))], names=["id", "other", "cosine"])
 
 
-def neighbour_graph(leaders: DataFrame, possible: float) -> DataFrame:
-    """Directed edges ``id, other, cosine, size`` among ``leaders`` (``id, v``), by NN-descent.
+def neighbour_graph(leaders: DataFrame, possible: float, paths: DataFrame | None = None) -> DataFrame:
+    """Directed edges ``id, other, cosine`` from ``leaders`` (``id, v, pool``) to the nearest of other pools, by NN-descent.
 
-    Edges of at least ``possible`` are what callers need; lists that hold nothing else double.
+    Rounds go on until they hardly find edges of at least ``possible``, which are what callers
+    need. ``paths`` are edges within pools, along which the search may go too.
     """
     bits = max(1, (leaders.count() // PIECE).bit_length())
-    leaders = leaders.select("id", "v")
-    short = reliable_checkpoint(leaders.select("id", _single("v").alias("v")), "leaders")
+    short = reliable_checkpoint(leaders.select("id", _single("v").alias("v"), "pool"), "leaders")
     start = None
     for tree in range(TREES):
-        placed = _bucketed(leaders.select("id", "v"), tree, bits)
-        found = _compare(placed.select(F.col("bucket").alias("key"), "id", _single("v").alias("v"), F.lit(-2.0).alias("worst")))
+        placed = _bucketed(leaders.select("id", "v", "pool"), tree, bits)
+        found = _compare(placed.select(F.col("bucket").alias("key"), "id", _single("v").alias("v"), F.lit(-2.0).alias("worst"), "pool"))
         start = found if start is None else start.unionByName(found)
-    size = leaders.select("id", F.lit(NEIGHBOURS).alias("size"))
-    graph = reliable_checkpoint(_closest(start, size), "graph")
-    truth = _audited(leaders, possible)
-    for turn in range(MOST_ROUNDS):
-        full = graph.groupBy("id").agg(F.count("*").alias("n"), F.min("cosine").alias("worst"), F.first("size").alias("size"))
-        lists = full.select("id", F.when((F.col("n") >= F.col("size")) & (F.col("worst") >= possible), F.col("size") * 2)
-                            .otherwise(F.col("size")).alias("size"),
-                            F.when((F.col("n") < F.col("size")) | (F.col("worst") >= possible), F.lit(-2.0))
-                            .otherwise(F.col("worst")).alias("worst"))
-        lists = reliable_checkpoint(lists, "graph")
-        recall = _recall(graph, truth, possible)
-        saturated = lists.join(full.select("id", F.col("size").alias("was")), "id").filter(F.col("size") > F.col("was")).head(1)
-        log.info("neighbour graph, round %d: recall %.3f, lists to enlarge: %s", turn, recall, bool(saturated))
-        if turn and recall >= WANTED_RECALL and not saturated:
-            break
-        ties = graph.select(F.col("id").alias("key"), F.col("other").alias("id"))
-        ties = ties.unionByName(graph.select(F.col("other").alias("key"), "id")).unionByName(
-            graph.select(F.col("id").alias("key"), "id")).distinct()
-        members = ties.join(short, "id").join(lists.select("id", "worst"), "id", "left")
-        members = members.select("key", "id", "v", F.coalesce("worst", F.lit(-2.0)).alias("worst"))
-        found = _compare(members)
-        graph = reliable_checkpoint(
-            _closest(graph.select("id", "other", F.round("cosine", 6).alias("cosine"))
-                     .unionByName(found.withColumn("cosine", F.round("cosine", 6))), lists.select("id", "size")), "graph")
-    return graph
-
-
-def _audited(leaders: DataFrame, possible: float) -> DataFrame:
-    """All edges of at least ``possible`` from a bounded set of leaders, by brute force."""
-    some = leaders.orderBy(F.xxhash64("id"), "id").limit(AUDITED).collect()
+    graph = reliable_checkpoint(_closest(start), "graph")
+    close = graph.filter(F.col("cosine") >= possible).count()
+    while True:
+        worst = graph.groupBy("id").agg(F.when(F.count("*") < NEIGHBOURS, F.lit(-2.0)).otherwise(F.min("cosine")).alias("worst"))
+        steps = graph.select("id", "other") if paths is None else graph.select("id", "other").unionByName(paths.select("id", "other"))
+        ties = steps.select(F.col("id").alias("key"), F.col("other").alias("id"))
+        ties = ties.unionByName(steps.select(F.col("other").alias("key"), "id")).unionByName(
+            steps.select(F.col("id").alias("key"), "id")).distinct()
+        members = ties.join(short, "id").join(worst, "id", "left")
+        members = members.select("key", "id", "v", F.coalesce("worst", F.lit(-2.0)).alias("worst"), "pool")
+        graph = reliable_checkpoint(_closest(graph.unionByName(_compare(members))), "graph")
+        before, close = close, graph.filter(F.col("cosine") >= possible).count()
+        log.info("neighbour graph: %d possible links, %d before", close, before)
+        if close <= before * (1 + SETTLED):
+            return graph
+
+
+def _near(graph: DataFrame, leaders: DataFrame, reach: float) -> DataFrame:
+    """Edges between leaders whose groups may be linked."""
+    one = leaders.select("id", "radius")
+    other = leaders.select(F.col("id").alias("other"), F.col("radius").alias("far"))
+    return graph.select("id", "other", "cosine").join(one, "id").join(other, "other").filter(
+        F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "cosine"))) <= F.lit(reach + ROUGH) + F.col("radius") + F.col("far")).select("id", "other")
+
+
+def _pools(near: DataFrame) -> DataFrame:
+    """``id, pool`` of the leaders that possible links connect, directly or through others."""
+    roots = connected_components(near, "id", "other")
+    return reliable_checkpoint(roots.select(F.col("node").alias("id"), F.col("root").alias("pool")).unionByName(
+        roots.select(F.col("root").alias("id"), F.col("root").alias("pool")).distinct()), "pools")
+
+
+def _recall(placed: DataFrame, reach: float) -> float:
+    """The share of possible partners in the same pool, for a bounded set of leaders, by brute force."""
+    some = placed.orderBy(F.xxhash64("id"), "id").limit(AUDITED).collect()
     if not some:
-        return leaders.select("id", F.col("id").alias("other")).limit(0)
-    ids = np.array([r.id for r in some])
+        return 1.0
+    ids, pools, radii = (np.array([r[k] for r in some]) for k in ("id", "pool", "radius"))
     asked = np.frombuffer(b"".join(r.v for r in some)).reshape(len(some), -1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                own = batch.column(0).to_numpy()
-                a, b = np.nonzero(asked @ _matrix(batch.column(1)).T >= possible)
-                a, b = a[ids[a] != own[b]], b[ids[a] != own[b]]
-                yield pa.RecordBatch.from_arrays([pa.array(ids[a], pa.int64()), pa.array(own[b], pa.int64())], names=["id", "other"])
-
-    return reliable_checkpoint(leaders.select("id", "v").mapInArrow(run, "id long, other long"), "audit")
-
-
-def _recall(graph: DataFrame, truth: DataFrame, possible: float) -> float:
-    both = graph.select("id", "other").unionByName(graph.select(F.col("other").alias("id"), F.col("id").alias("other"))).distinct()
-    wanted, found = truth.count(), truth.join(both, ["id", "other"], "left_semi").count()
+                own, pool, radius = (batch.column(k).to_numpy() for k in ("id", "pool", "radius"))
+                near = asked @ _matrix(batch.column("v")).T >= np.cos(reach + radii[:, None] + radius)
+                near &= ids[:, None] != own
+                together = near & (pools[:, None] == pool)
+                yield pa.RecordBatch.from_arrays([pa.array([int(near.sum())]), pa.array([int(together.sum())])], names=["wanted", "found"])
+
+    wanted, found = placed.select("id", "pool", "radius", "v").mapInArrow(run, "wanted long, found long").agg(
+        F.sum("wanted"), F.sum("found")).first()
     return found / wanted if wanted else 1.0
 
 
-def _pools(graph: DataFrame, leaders: DataFrame, reach: float) -> DataFrame:
-    """``id, pool`` of the leaders that possible links connect, directly or through others.
+def find_pools(leaders: DataFrame, reach: float) -> DataFrame:
+    """``id, pool``: linked groups of ``leaders`` (``id, v, radius``) are in one pool.
 
-    Linked vectors are in one pool even where no list of neighbours has room for the link.
+    A list that holds possible links only may have no place for another pool's. Such leaders
+    search again, among other pools, until that connects no more of them.
     """
-    one = leaders.select("id", "radius")
-    other = leaders.select(F.col("id").alias("other"), F.col("radius").alias("far"))
-    near = graph.select("id", "other", "cosine").join(one, "id").join(other, "other").filter(
-        F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "cosine"))) <= F.lit(reach + ROUGH) + F.col("radius") + F.col("far"))
-    roots = connected_components(near, "id", "other")
-    return roots.select(F.col("node").alias("id"), F.col("root").alias("pool")).unionByName(
-        roots.select(F.col("root").alias("id"), F.col("root").alias("pool")).distinct())
+    widest = leaders.agg(F.max("radius")).first()[0] or 0.0
+    possible = float(np.cos(reach + 2 * widest + ROUGH))
+    paths = graph = neighbour_graph(leaders.select("id", "v", F.col("id").alias("pool")), possible)
+    near = reliable_checkpoint(_near(graph, leaders, reach), "near")
+    while True:
+        pools = _pools(near)
+        full = graph.groupBy("id").agg(F.count("*").alias("n"), F.min("cosine").alias("worst")).filter(
+            (F.col("n") >= NEIGHBOURS) & (F.col("worst") >= possible))
+        crowded = reliable_checkpoint(leaders.select("id", "v").join(full.select("id"), "id").join(pools, "id"), "crowded")
+        if crowded.select("pool").distinct().limit(2).count() < 2:
+            break
+        graph = neighbour_graph(crowded, possible, paths)
+        more = reliable_checkpoint(_near(graph, leaders, reach), "near")
+        if not more.head(1):
+            break
+        near = near.unionByName(more)
+    return comparable(pools, leaders, reach)
+
+
+def comparable(pools: DataFrame, leaders: DataFrame, reach: float) -> DataFrame:
+    """``pools``, or one pool of all leaders where those miss too many links."""
+    recall = _recall(leaders.join(pools, "id", "left").select("id", "v", "radius", F.coalesce("pool", "id").alias("pool")), reach)
+    log.info("neighbour graph: recall %.3f", recall)
+    return pools if recall >= WANTED_RECALL else leaders.select("id", F.lit(0).cast("long").alias("pool"))
 
 
 def _links(asked: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
@@ -385,9 +405,7 @@ def near_duplicate_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding
     groups = reliable_checkpoint(grouped.groupBy(F.col("leader").alias("id")).agg(
         F.max("angle").alias("radius"), F.count("*").alias("members"), F.min("id").alias("lowest")), "groups")
     leaders = reliable_checkpoint(groups.join(grouped.select("id", "v"), "id"), "leaders")
-    widest = leaders.agg(F.max("radius")).first()[0] or 0.0
-    graph = neighbour_graph(leaders, float(np.cos(reach + 2 * widest + ROUGH)))
-    pools = reliable_checkpoint(_pools(graph, leaders, reach), "pools")
+    pools = find_pools(leaders, reach)
     members = grouped.select("id", F.col("leader").alias("own"), "v")
     asked = members.join(pools.withColumnRenamed("id", "own"), "own").select(F.col("pool").alias("key"), "id", "own", "v")
     known = leaders.join(pools, "id").select(F.col("pool").alias("key"), "id", F.col("id").alias("own"), "v",

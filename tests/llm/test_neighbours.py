@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from cadenza.llm.neighbours import near_duplicate_vectors
+from cadenza.llm.neighbours import comparable, near_duplicate_vectors
 
 
 def brute(rows, threshold=0.9):
@@ -66,3 +66,24 @@ def test_loose_groups_keep_all_links(spark):
     rows = as_rows(rng, np.concatenate([centres] + [loose(rng, centres[k], n) for k, n in enumerate((40, 150, 400, 1000))]))
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     assert {tuple(r) for r in near_duplicate_vectors(df).collect()} == brute(rows)
+
+
+def test_a_poor_graph_is_not_relied_on(spark):
+    rng = np.random.default_rng(6)
+    vectors = loose(rng, rng.standard_normal(32), 60)
+    leaders = spark.createDataFrame([(i, v.tobytes(), 0.0) for i, v in enumerate(vectors)], "id long, v binary, radius double")
+    pools = spark.createDataFrame([(0, 0), (1, 0), (2, 2), (3, 2)], "id long, pool long")
+    got = comparable(pools, leaders, float(np.arccos(0.9))).collect()
+    assert len(got) == 60 and len({r.pool for r in got}) == 1
+
+
+def test_links_between_crowds(spark):
+    """Two groups in which everyone has many nearer neighbours than those in the other group."""
+    rng = np.random.default_rng(7)
+    one, across = np.linalg.qr(rng.standard_normal((64, 2)))[0].T
+    other = 0.89 * one + np.sqrt(1 - 0.89**2) * across
+    rows = as_rows(rng, np.concatenate([loose(rng, one, 150, 0.97), loose(rng, other, 150, 0.97), rng.standard_normal((300, 64))]))
+    want = brute(rows)
+    assert max(r[1] for r in want) < 200 and len({r[2] for r in want if r[1]}) == 1  # few links join the two
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert {tuple(r) for r in near_duplicate_vectors(df).collect()} == want
