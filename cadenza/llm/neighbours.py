@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -32,7 +33,8 @@ log = logging.getLogger(__name__)
 
 #: Largest angle to the leader within which vectors join a group.
 GROUP_ANGLE = 0.15
-GROUPING_PASSES, GROUPING_BITS = 4, 12
+#: Grouping ends when a smaller share of all vectors joins in a pass.
+FEW = 0.005
 #: Neighbours in a list at first, leaders compared at a time, and projections that start the graph.
 NEIGHBOURS, PIECE, TREES = 10, 128, 6
 #: The search ends when a round adds a smaller share of possible links.
@@ -121,24 +123,28 @@ def group_tightly(vectors: DataFrame, most: float = GROUP_ANGLE) -> DataFrame:
     """``id, v, leader, angle``: each vector's leader, itself at first, and the angle to it.
 
     In each pass the smallest id of a bucket, or one that leads already, invites the others.
+    There are about as many buckets as vectors, so that groups form alike in tables of any size.
     """
     rows = reliable_checkpoint(vectors.select("id", "v", F.col("id").alias("leader"), F.lit(0.0).alias("angle"),
                                               F.lit(False).alias("leads")), "groups")
-    for turn in range(GROUPING_PASSES):
-        free = _bucketed(rows.filter(F.col("id") == F.col("leader")), 100 + turn, GROUPING_BITS)
+    total = rows.count()
+    for turn in count():
+        free = _bucketed(rows.filter(F.col("id") == F.col("leader")), 100 + turn, max(1, total.bit_length()))
         heads = free.groupBy("bucket").agg(F.min_by(F.struct("id", "v"), F.struct(~F.col("leads"), "id")).alias("head"))
         asked = free.join(heads, "bucket").filter((F.col("id") != F.col("head.id")) & ~F.col("leads"))
         joined = (asked.select("id", F.col("head.id").alias("new"), _angle("v", F.col("head.v")).alias("to_new"))
                   .filter(F.col("to_new") <= most))
         joined = reliable_checkpoint(joined, "groups")
-        if not joined.head(1):
-            continue
+        new = joined.count()
+        if not new:
+            return rows.drop("leads")
         led = joined.select(F.col("new").alias("id"), F.lit(True).alias("invites")).distinct()
         rows = reliable_checkpoint(
             rows.join(joined, "id", "left").join(led, "id", "left")
             .select("id", "v", F.coalesce("new", "leader").alias("leader"), F.coalesce("to_new", "angle").alias("angle"),
                     (F.col("leads") | F.coalesce("invites", F.lit(False))).alias("leads")), "groups")
-    return rows.drop("leads")
+        if new < FEW * total:
+            return rows.drop("leads")
 
 
 def _closest(pairs: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from cadenza.llm.neighbours import comparable, near_duplicate_vectors
+from cadenza.llm.neighbours import comparable, group_tightly, near_duplicate_vectors
 
 
 def brute(rows, threshold=0.9):
@@ -87,3 +87,12 @@ def test_links_between_crowds(spark):
     assert max(r[1] for r in want) < 200 and len({r[2] for r in want if r[1]}) == 1  # few links join the two
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     assert {tuple(r) for r in near_duplicate_vectors(df).collect()} == want
+
+
+def test_grouping_keeps_up_with_the_table(spark):
+    rng = np.random.default_rng(8)
+    centres = rng.standard_normal((25000, 16))
+    vectors = np.concatenate([centres, centres + rng.standard_normal(centres.shape) * 0.01])
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    df = spark.createDataFrame([(i, v.tobytes()) for i, v in enumerate(vectors)], "id long, v binary")
+    assert group_tightly(df).filter("id != leader").count() > 0.9 * len(centres)
