@@ -10,7 +10,7 @@ Vectors are linked if their cosine reaches a threshold. The work runs in three s
    set of leaders tells whether linked leaders share a pool; if not, all leaders form one.
 3. *Links.* Within a pool, all vectors are compared with all leaders, in blocks of bounded size,
    so that no list of neighbours limits the links. The triangle inequality decides most of them
-   for the whole group, and the others are compared one by one in double precision.
+   for the whole group; the others are compared with its members, in such blocks too.
 """
 
 from __future__ import annotations
@@ -417,14 +417,15 @@ def near_duplicate_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding
     known = leaders.join(pools, "id").select(F.col("pool").alias("key"), "id", F.col("id").alias("own"), "v",
                                              F.col("radius").alias("far"), F.col("members").alias("many"))
     found = reliable_checkpoint(_links(asked, known, threshold), "links")
-    sure = found.filter("what = 'count'").select(F.col("id").alias("member"), "n")
-    bonds = found.filter("what = 'bond'").select("id", "other")
-    tested = (found.filter("what = 'open'").select("id", "other").join(members, "id")
-              .join(members.select(F.col("id").alias("partner"), F.col("v").alias("w"), F.col("own").alias("other")), "other")
-              .filter(_cosine("v", "w") >= threshold).groupBy("id", "own", "other").agg(F.count("*").alias("n")))
-    tested = reliable_checkpoint(tested, "links")
-    links = sure.unionByName(tested.select(F.col("id").alias("member"), "n"))
-    bonds = bonds.unionByName(tested.select(F.col("own").alias("id"), "other"))
+    undecided = found.filter("what = 'open'").select("id", F.col("other").alias("key"))
+    partners = members.join(undecided.select(F.col("key").alias("own")).distinct(), "own", "left_semi")
+    tested = reliable_checkpoint(_links(
+        undecided.join(members, "id").select("key", "id", "own", "v"),
+        partners.select(F.col("own").alias("key"), "id", "own", "v", F.lit(0.0).alias("far"), F.lit(1).cast("long").alias("many")),
+        threshold), "links")
+    both = found.unionByName(tested)
+    links = both.filter("what = 'count'").select(F.col("id").alias("member"), "n")
+    bonds = both.filter("what = 'bond'").select("id", "other")
     roots = connected_components(bonds, "id", "other")
     named = groups.join(roots, groups.id == roots.node, "left").select(
         F.col("id").alias("leader"), "members", "lowest", F.coalesce("root", "id").alias("root"))
@@ -436,12 +437,3 @@ def near_duplicate_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding
     return rows.select("id").join(known, "id", "left").select(
         F.col("id").alias("vec_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("component", "id").alias("component_id"), F.coalesce(F.coalesce("component", "id") == F.col("id"), F.lit(True)).alias("kept"))
-
-
-@F.pandas_udf(DoubleType())
-def _cosine(a: pd.Series, b: pd.Series) -> pd.Series:
-    """The cosine of packed unit vectors in double precision."""
-    if not len(a):
-        return pd.Series([], dtype="float64")
-    x, y = (np.frombuffer(b"".join(s)).reshape(len(s), -1) for s in (a, b))
-    return pd.Series((x * y).sum(axis=1), a.index)

@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from cadenza.llm import neighbours
 from cadenza.llm.neighbours import comparable, group_tightly, near_duplicate_vectors
 
 
@@ -96,3 +97,17 @@ def test_grouping_keeps_up_with_the_table(spark):
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     df = spark.createDataFrame([(i, v.tobytes()) for i, v in enumerate(vectors)], "id long, v binary")
     assert group_tightly(df).filter("id != leader").count() > 0.9 * len(centres)
+
+
+def test_large_groups_are_compared_in_cells(spark, monkeypatch):
+    """Two tight groups at about the threshold, whose members have to be compared one by one."""
+    monkeypatch.setattr(neighbours, "CELL", 64)
+    seen, links = [], neighbours._links
+    monkeypatch.setattr(neighbours, "_links", lambda *args: seen.append(links(*args)) or seen[-1])
+    rng = np.random.default_rng(9)
+    one, across = np.linalg.qr(rng.standard_normal((32, 2)))[0].T
+    other = 0.905 * one + np.sqrt(1 - 0.905**2) * across
+    rows = as_rows(rng, np.concatenate([loose(rng, one, 300, 0.995), loose(rng, other, 300, 0.995)]))
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert {tuple(r) for r in near_duplicate_vectors(df).collect()} == brute(rows)
+    assert len(seen) == 2 and 0 < seen[1].count() < 600 * 20  # counts of cells, not 90,000 pairs
