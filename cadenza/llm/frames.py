@@ -38,18 +38,20 @@ def append_columns(df: DataFrame, source: str, fields: list[StructField],
     """Add ``fields`` to every row, computed from column ``source`` in Arrow batches.
 
     ``compute()`` runs once per task and returns the function that maps a slice of the source
-    column to one array per field. New names must not be columns of ``df``
-    (see :func:`fresh_name`).
+    column to one array per field. Columns of ``df`` that have a new field's name are replaced.
     """
     position = df.columns.index(source)
-    names = df.columns + [f.name for f in fields]
+    new = {f.name.lower() for f in fields}
+    kept = [k for k, c in enumerate(df.columns) if c.lower() not in new]
+    names = [df.columns[k] for k in kept] + [f.name for f in fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         apply = compute()
         for batch in slices(batches):
-            yield pa.RecordBatch.from_arrays(batch.columns + apply(batch.column(position)), names=names)
+            columns = [batch.column(k) for k in kept]
+            yield pa.RecordBatch.from_arrays(columns + apply(batch.column(position)), names=names)
 
-    return df.mapInArrow(run, StructType(df.schema.fields + fields))
+    return df.mapInArrow(run, StructType([df.schema.fields[k] for k in kept] + fields))
 
 
 def partitions_for(df: DataFrame, column: str, megabytes: int) -> int:

@@ -13,12 +13,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm import (attribution, contamination, importance, main_text, neighbours, simhash, token_store, toxicity,
-                         unigram)
+from cadenza.llm import (attribution, contamination, importance, main_text, neighbours, packing, repetition, simhash,
+                         token_store, toxicity, unigram, whitening)
 from cadenza.llm.frames import fresh_name
 from cadenza.session import work_dir
 
-BYTE_TOKENIZER, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
+BYTE_TOKENIZER, WORD_TOKENIZER, PIECE_MODEL = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
+#: Directions that whitened embeddings keep.
+COMPONENTS = 4
 #: Texts with at least this probability count as toxic.
 TOXIC = 0.3
 #: Id that ends a document in stored token ids.
@@ -100,6 +102,46 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return contamination.contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
 
 
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document goes in sequences for training: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``."""
+    packed = packing.pack_documents(table(spark, folder, "documents"), tokenizer(WORD_TOKENIZER), end_id=END_ID)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings on their main directions: ``vec_id, component, n, deviation, whitened, explained, identity_error``.
+
+    ``deviation`` is the squared distance from the mean, times the square of the number ``n`` of distinct vectors,
+    so that it is a whole number; one that exceeds a long fails.
+    """
+    vectors = whitening.rounded_vectors(table(spark, folder, "embeddings").select("vec_id", "embedding"), "embedding")
+    model = whitening.fit_whitening(vectors, components=COMPONENTS)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, "
+                                         "explained double, identity_error double")
+    n = F.lit(model.count).cast("long")
+    off = F.zip_with("levels", F.lit([int(s) for s in model.sums]).cast("array<long>"), lambda x, s: n * x - s)
+    shares = F.lit([float(v) / model.total for v in model.variances]).cast("array<double>")
+    rows = (whitening.whiten(vectors, model)
+            .withColumn("deviation", F.aggregate(off, F.lit(0).cast("long"), lambda total, d: total + d * d))
+            .select("vec_id", "deviation", F.posexplode("whitened").alias("k", "whitened")))
+    return rows.select("vec_id", (F.col("k") + 1).alias("component"), n.alias("n"), "deviation", "whitened",
+                       F.get(shares, F.col("k")).alias("explained"), F.lit(model.error).alias("identity_error"))
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """Periodic runs of each document: their number, the longest one, and digests of all runs and of the collapsed text.
+
+    Columns: ``doc_id, n_runs, start, length, period, exponent_milli, runs_sha256, collapsed_sha256``.
+    """
+    found = repetition.periodic_runs(docs.select("doc_id", "text")).withColumn("longest", repetition.longest_run())
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "longest.length", "longest.period",
+        F.floor(1000 * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that don't resemble text of good quality."""
     scored = importance.resample(docs, importance.train_importance(docs, table(spark, folder, "labels")))
