@@ -4,6 +4,7 @@ from cadenza.functions.json import (
     field,
     first_value,
     is_falsy,
+    is_fraction,
     is_json_integer,
     is_json_number,
     is_json_string,
@@ -21,6 +22,7 @@ from cadenza.functions.json import (
 from cadenza.functions.text import (
     bounded_text,
     empty_to_null,
+    folded_name,
     int_from_text,
     is_int_text,
     narrow_decimal,
@@ -41,7 +43,7 @@ from cadenza.functions.time import (
 __all__ = [
     "bounded_text", "calendar_columns", "empty_to_null", "epoch_ms_to_seconds",
     "epoch_ms_to_timestamp", "epoch_seconds_to_utc", "field", "first_value",
-    "format_timestamp", "int_from_text", "is_falsy", "is_int_text", "is_json_integer",
+    "folded_name", "format_timestamp", "int_from_text", "is_falsy", "is_fraction", "is_int_text", "is_json_integer",
     "is_json_number", "is_json_string", "is_one_object", "is_truthy", "is_weekday",
     "iso_week", "json_decimal", "json_double", "json_int", "json_long", "json_text",
     "json_type", "narrow_decimal", "narrow_short", "parse_wrapped", "raw_text",

@@ -102,14 +102,28 @@ def is_truthy(v: Column, t: Column | None = None) -> Column:
     return ~is_falsy(v, t)
 
 
-def json_text(v: Column, t: Column | None = None) -> Column:
-    """Text of a JSON value, NULL when falsy: strings as is, other values as their JSON text."""
-    return F.when(is_truthy(v, t), F.variant_get(v, "$", "string"))
+def is_fraction(t: Column) -> Column:
+    """True for the type of a number that wasn't written as an integer in range; its text may lack the point (``7.0``)."""
+    return t.startswith("D") | (t == F.lit("FLOAT"))  # DECIMAL(p,s) and DOUBLE
 
 
-def raw_text(v: Column) -> Column:
+def _text(v: Column, t: Column | None, written: Column | None) -> Column:
+    text = F.variant_get(v, "$", "string")
+    return text if written is None else F.when(is_fraction(t), written).otherwise(text)
+
+
+def json_text(v: Column, t: Column | None = None, written: Column | None = None) -> Column:
+    """Text of a JSON value, NULL when falsy: strings as is, other values as their JSON text.
+
+    A VARIANT turns ``7.0`` into ``7``. ``written`` is the value's text from a parse that keeps fractions apart from
+    integers, and is used for such numbers: ``7.0`` stays, ``12.50`` becomes ``12.5``.
+    """
+    return F.when(is_truthy(v, t), _text(v, t, written))
+
+
+def raw_text(v: Column, t: Column | None = None, written: Column | None = None) -> Column:
     """Text of any non-null JSON value (strings as is, other values as JSON text)."""
-    return F.when(v.isNotNull() & ~F.is_variant_null(v), F.variant_get(v, "$", "string"))
+    return F.when(v.isNotNull() & ~F.is_variant_null(v), _text(v, t, written))
 
 
 def json_int(v: Column, t: Column | None = None) -> Column:

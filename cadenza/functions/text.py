@@ -19,6 +19,11 @@ def empty_to_null(c: Column) -> Column:
     return F.when(c != F.lit(""), c)
 
 
+def folded_name(c: Column) -> Column:
+    """A name without outer Unicode white space, in upper case by the full Unicode rules ("ß" gives "SS")."""
+    return F.upper(F.regexp_replace(c, r"\A\p{IsWhite_Space}+|\p{IsWhite_Space}+\z", ""))
+
+
 def is_int_text(c: Column) -> Column:
     """True for the decimal text of an int: optional leading minus, digits only, in range."""
     return c.rlike(r"^-?[0-9]+\z") & c.try_cast("int").isNotNull()

@@ -60,10 +60,23 @@ def orphan_keys(child: DataFrame, child_column: str, parent: DataFrame, parent_c
         "child_rows")
 
 
-def check_foreign_keys(tables: dict[str, DataFrame], relationships) -> DataFrame:
-    """One row per relationship and orphaned child value."""
+def stored_keys(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Keys of new rows that the stored table already has.
+
+    Only stored rows in the new keys' range are read: file statistics skip the rest, which is all
+    of a table whose keys count up.
+    """
+    low, high = batch.agg(F.min(key), F.max(key)).first()
+    near = stored.filter(F.col(key).between(low, high)) if low is not None else stored.limit(0)
+    return batch.select(key).join(near.select(key), key, "left_semi")
+
+
+def check_foreign_keys(tables: dict[str, DataFrame], relationships,
+                       parents: dict[str, DataFrame] | None = None) -> DataFrame:
+    """One row per relationship and orphaned child value; ``parents`` may differ from the tables."""
+    parents = parents or tables
     parts = [orphan_keys(tables[r.child_table], r.child_column,
-                         tables[r.parent_table], r.parent_column)
+                         parents[r.parent_table], r.parent_column)
              .select(F.lit(r.name).alias("relationship"), "key_value", "child_rows")
              for r in relationships]
     return reduce(DataFrame.unionByName, parts)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DEFAULT_BROADCAST_ROWS = 2_000_000
@@ -52,18 +52,9 @@ def join_bounded(big: DataFrame, small: DataFrame, on, how: str = "inner",
     return big.join(small, on, how)
 
 
-def salted_equi_join(left: DataFrame, right: DataFrame, left_keys: list[str],
-                     right_keys: list[str], salt_source: list[str], buckets: int,
-                     hot_share: float | None = None, how: str = "inner") -> DataFrame:
-    """Inner or left equi-join that splits the left side's heavy keys over ``buckets`` salts.
-
-    Keys whose left-side count reaches ``hot_share`` of all left rows (default: one bucket's
-    fair share, ``1 / (2 * buckets)``) are hot. At most ``1 / hot_share`` keys can be hot, so
-    the hot-key table has a proven bound and is broadcast. Hot left rows take a salt from a
-    deterministic hash of ``salt_source`` (stable across task retries); the matching right
-    rows are replicated once per salt. Left rows with a NULL key match nothing, so they take a
-    salt as well. Other keys join with salt 0.
-    """
+def salted_sides(left: DataFrame, right: DataFrame, left_keys: list[str], right_keys: list[str], salt_source: list[str],
+                 buckets: int, hot_share: float | None = None) -> tuple[DataFrame, DataFrame]:
+    """Both sides of :func:`salted_equi_join` with their salt in column ``_cz_salt``."""
     hot_share = hot_share or 1.0 / (2 * buckets)
     total = left.count()
     threshold = max(1, int(total * hot_share))
@@ -84,6 +75,22 @@ def salted_equi_join(left: DataFrame, right: DataFrame, left_keys: list[str],
                                 F.explode(F.when(F.col("_cz_hot"), F.sequence(F.lit(0), F.lit(buckets - 1)))
                                           .otherwise(F.array(F.lit(0)))))
                     .drop("_cz_hot"))
+    return salted_left, salted_right
+
+
+def salted_equi_join(left: DataFrame, right: DataFrame, left_keys: list[str],
+                     right_keys: list[str], salt_source: list[str], buckets: int,
+                     hot_share: float | None = None, how: str = "inner") -> DataFrame:
+    """Inner or left equi-join that splits the left side's heavy keys over ``buckets`` salts.
+
+    Keys whose left-side count reaches ``hot_share`` of all left rows (default: one bucket's
+    fair share, ``1 / (2 * buckets)``) are hot. At most ``1 / hot_share`` keys can be hot, so
+    the hot-key table has a proven bound and is broadcast. Hot left rows take a salt from a
+    deterministic hash of ``salt_source`` (stable across task retries); the matching right
+    rows are replicated once per salt. Left rows with a NULL key match nothing, so they take a
+    salt as well. Other keys join with salt 0.
+    """
+    salted_left, salted_right = salted_sides(left, right, left_keys, right_keys, salt_source, buckets, hot_share)
     cond: Column = F.lit(True)
     for lk, rk in zip(left_keys, right_keys):
         cond = cond & (salted_left[lk] == salted_right[rk])
@@ -115,3 +122,27 @@ def catalog_join(plays: DataFrame, catalog: DataFrame, play_keys: list[str],
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     return salted_equi_join(plays, catalog, play_keys, catalog_keys, salt_source, max(2, buckets),
                             how=how)
+
+
+def store_for_join(left: DataFrame, right: DataFrame, left_keys: list[str], right_keys: list[str], salt_source: list[str],
+                   left_table: str, right_table: str, buckets: int) -> None:
+    """Write both sides of an equi-join as tables bucketed and sorted by their keys, heavy keys of the left side salted.
+
+    :func:`join_stored` then joins them as often as needed without a shuffle. Both sides pay for one here, so this is for
+    tables that are joined repeatedly.
+    """
+    sides = salted_sides(left, right, left_keys, right_keys, salt_source, max(2, buckets))
+    for side, keys, table in zip(sides, (left_keys, right_keys), (left_table, right_table)):
+        by = [*keys, "_cz_salt"]
+        side = side.withColumn("_cz_salt", F.col("_cz_salt").cast("int"))
+        (side.repartition(buckets, *by).write.format("parquet").bucketBy(buckets, *by).sortBy(*by)
+         .mode("errorifexists").saveAsTable(table))
+
+
+def join_stored(spark: SparkSession, left_table: str, right_table: str, left_keys: list[str], right_keys: list[str]) -> DataFrame:
+    """Inner join of two tables written by :func:`store_for_join`, bucket by bucket."""
+    left, right = spark.table(left_table).alias("left"), spark.table(right_table).alias("right")
+    cond = F.col("left._cz_salt") == F.col("right._cz_salt")
+    for lk, rk in zip(left_keys, right_keys):
+        cond = cond & (left[lk] == right[rk])
+    return left.hint("merge").join(right, cond).drop("_cz_salt")

@@ -40,3 +40,14 @@ def count_rows(df: DataFrame, condition: Column | None = None, name: str = "rows
 def preview(df: DataFrame, n: int = 5, order: list[str] | None = None) -> DataFrame:
     """Up to ``n`` unchanged rows; ordered by ``order`` for a repeatable pick."""
     return (df.orderBy(*order) if order else df).limit(n)
+
+
+def bag_difference(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFrame:
+    """Distinct rows of two tables with their copies in each: ``columns``, ``in_left``, ``in_right``.
+
+    NULL equals NULL. Counts are combined in each task before the shuffle, so a row that fills much of a
+    table costs no more than others.
+    """
+    both = (left.select(*columns, F.lit(1).alias("in_left"), F.lit(0).alias("in_right"))
+            .unionByName(right.select(*columns, F.lit(0).alias("in_left"), F.lit(1).alias("in_right"))))
+    return both.groupBy(*columns).agg(F.sum("in_left").alias("in_left"), F.sum("in_right").alias("in_right"))

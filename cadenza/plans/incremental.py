@@ -1,11 +1,12 @@
 """Incremental loads into an existing warehouse.
 
 * Events: a batch of new log files upserts ``users``, adds unseen seconds to ``time`` and
-  appends fact rows numbered after the stored maximum. A record of the lines loaded from each
+  appends fact rows numbered after the stored maximum, in files of their own. A record of the lines loaded from each
   log file makes the load idempotent: known lines are skipped, so rerunning a batch after
   a stop, or loading it twice, adds nothing twice.
 * Catalog: newly modified song files add only unseen song and artist ids; stored rows never
   change.
+* Backfill: catalog files that arrive after the plays of their songs add the fact rows that were missing.
 * Users: a batch of plays overwrites the stored profile of every user it names.
 """
 
@@ -14,13 +15,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadenza.operators.integrity import check_foreign_keys
 from cadenza.operators.joins import BroadcastLimit, join_bounded
-from cadenza.operators.merge import insert_ignore, upsert
+from cadenza.operators.merge import unseen_rows, upsert
 from cadenza.plans import star
 from cadenza.plans.quality import file_date
 from cadenza.plans.staging import QUARANTINE, StageResult, stage_event_logs, stage_song_files
 from cadenza.plans.warehouse import Warehouse
-from cadenza.schema import LOADED_LOG_FILES
+from cadenza.schema import LOADED_LOG_FILES, MATCHED_SONG_FILES, RELATIONSHIPS
 
 
 def split_by_file_date(lines: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
@@ -42,10 +44,15 @@ def upsert_users(stored_users: DataFrame, batch_plays: DataFrame) -> DataFrame:
 
 
 def loaded_files(warehouse: Warehouse) -> DataFrame:
-    """Log files already loaded (the warehouse's ``loaded_log_files`` table)."""
-    if warehouse.has_table(LOADED_LOG_FILES.name):
-        return warehouse.table(LOADED_LOG_FILES.name)
-    return warehouse.spark.createDataFrame([], LOADED_LOG_FILES.schema)
+    """Log files already loaded and how many lines of each (the warehouse's ``loaded_log_files`` table)."""
+    warehouse.ensure()
+    return warehouse.table(LOADED_LOG_FILES.name).groupBy("path").agg(F.max("lines").alias("lines"))
+
+
+def matched_files(warehouse: Warehouse) -> DataFrame:
+    """Catalog files that all loaded plays have been matched with."""
+    warehouse.ensure()
+    return warehouse.table(MATCHED_SONG_FILES.name).distinct()
 
 
 def seen_lines(stage: StageResult) -> DataFrame:
@@ -53,34 +60,43 @@ def seen_lines(stage: StageResult) -> DataFrame:
     return stage.classified.groupBy(F.col("source_path").alias("path")).agg(F.max("line_no").alias("lines"))
 
 
+def seen_song_files(stage: StageResult) -> DataFrame:
+    """The catalog files of a staging run, rejected ones included."""
+    return stage.classified.select(F.col("source_path").alias("path")).distinct()
+
+
 def load_event_batch(warehouse: Warehouse, song_files: DataFrame, batch_lines: DataFrame,
                      mode: str = QUARANTINE, limit: BroadcastLimit = BroadcastLimit(),
-                     quarantine_dir: str | None = None) -> DataFrame:
+                     quarantine_dir: str | None = None, zone: str = "UTC") -> DataFrame:
     """Load new log lines into the warehouse; returns the appended fact rows.
 
-    The catalog used for resolution is staged from ``song_files`` (the full catalog). Lines that
-    were added to a file since it was loaded count as new. Rejected lines are written to
-    ``quarantine_dir``, a new folder, if given.
+    Plays are matched with the files of the catalog ``song_files`` that earlier plays were matched with; files
+    that arrived since are left to :func:`backfill_songplays`, which matches them with all plays. Lines that
+    were added to a log file since it was loaded count as new. Rejected lines are written to
+    ``quarantine_dir``, a new folder, if given. ``zone`` is that of the warehouse's times.
     """
     warehouse.recover()
     before = loaded_files(warehouse)
     fresh_lines = (join_bounded(batch_lines, before, "path", "left", limit)
                    .filter(F.col("line_no") > F.coalesce("lines", F.lit(0))).drop("lines"))
-    stage = stage_event_logs(fresh_lines, mode)
+    stage = stage_event_logs(fresh_lines, mode, zone)
     if quarantine_dir:
         stage.rejected.write.parquet(quarantine_dir)
     plays = stage.ordered
-    songs_stage = stage_song_files(song_files, mode)
-    stored = warehouse.tables()
-    max_id = stored["songplays"].agg(F.max("songplay_id")).first()[0] or 0
-    appended = star.build_songplays(plays, songs_stage.ordered, start=max_id + 1, limit=limit)
-    new_users = upsert_users(stored["users"], plays)
-    new_time = insert_ignore(stored["time"], star.build_time(plays), ["start_time"], ["start_time"])
-    new_facts = stored["songplays"].unionByName(appended)
-    new_loaded = before.unionByName(seen_lines(stage)).groupBy("path").agg(F.max("lines").alias("lines"))
-    published = warehouse.publish({"users": new_users, "time": new_time, "songplays": new_facts,
-                                   LOADED_LOG_FILES.name: new_loaded})
-    return published["songplays"].filter(F.col("songplay_id") > F.lit(max_id))
+    catalog = stage_song_files(join_bounded(song_files, matched_files(warehouse), "path", "left_semi", limit), mode)
+    stored, first = warehouse.tables(), warehouse.next_key()
+    warehouse.publish(
+        {"users": upsert_users(stored["users"], plays)},
+        added={"time": unseen_rows(stored["time"], star.build_time(plays), ["start_time"], ["start_time"]),
+               "songplays": star.build_songplays(plays, catalog.ordered, start=first, limit=limit),
+               LOADED_LOG_FILES.name: seen_lines(stage)})
+    return warehouse.table("songplays").filter(F.col("songplay_id") >= first)
+
+
+def _unseen_catalog(stored: dict[str, DataFrame], songs: DataFrame) -> dict[str, DataFrame]:
+    """Rows for the songs and artists that the warehouse lacks."""
+    return {"songs": unseen_rows(stored["songs"], star.build_songs(songs), ["song_id"], ["song_id"]),
+            "artists": unseen_rows(stored["artists"], star.build_artists(songs), ["artist_id"], ["artist_id"])}
 
 
 def load_catalog_batch(warehouse: Warehouse, batch_files: DataFrame, mode: str = QUARANTINE,
@@ -92,8 +108,36 @@ def load_catalog_batch(warehouse: Warehouse, batch_files: DataFrame, mode: str =
     stage = stage_song_files(batch_files, mode)
     if quarantine_dir:
         stage.rejected.write.parquet(quarantine_dir)
-    stored = warehouse.tables()
-    new_songs = insert_ignore(stored["songs"], star.build_songs(stage.ordered), ["song_id"], ["song_id"])
-    new_artists = insert_ignore(stored["artists"], star.build_artists(stage.ordered),
-                                ["artist_id"], ["artist_id"])
-    return warehouse.publish({"songs": new_songs, "artists": new_artists})
+    return warehouse.publish({}, added=_unseen_catalog(warehouse.tables(), stage.ordered))
+
+
+def backfill_songplays(warehouse: Warehouse, log_lines: DataFrame, batch_files: DataFrame, mode: str = QUARANTINE,
+                       limit: BroadcastLimit = BroadcastLimit(), quarantine_dir: str | None = None,
+                       zone: str = "UTC") -> DataFrame:
+    """Match loaded plays with catalog files that arrived after them; returns the appended fact rows.
+
+    Unseen songs and artists of the files come in with them. Stored fact rows stay in their files. Of ``log_lines`` only
+    those loaded already are used. Files that plays were matched with before add nothing, so a batch may be
+    repeated. Rejected files are written to ``quarantine_dir``, a new folder, if given.
+    """
+    warehouse.recover()
+    stage = stage_song_files(join_bounded(batch_files, matched_files(warehouse), "path", "left_anti", limit), mode)
+    if quarantine_dir:
+        stage.rejected.write.parquet(quarantine_dir)
+    loaded = (join_bounded(log_lines, loaded_files(warehouse), "path", "inner", limit)
+              .filter(F.col("line_no") <= F.col("lines")).drop("lines"))
+    plays = stage_event_logs(loaded, zone=zone)
+    stored, first = warehouse.tables(), warehouse.next_key()
+    facts = star.build_songplays(plays.ordered, stage.ordered, start=first, limit=limit)
+    warehouse.publish({}, added={**_unseen_catalog(stored, stage.ordered), "songplays": facts,
+                                 MATCHED_SONG_FILES.name: seen_song_files(stage)})
+    return warehouse.table("songplays").filter(F.col("songplay_id") >= first)
+
+
+def missing_batch_keys(stored: dict[str, DataFrame], batch: dict[str, DataFrame]) -> DataFrame:
+    """Keys that new rows use and the stored tables lack: ``relationship, key_value, child_rows``.
+
+    Parents that come with the batch don't count, and stored child rows aren't read.
+    """
+    children = [r for r in RELATIONSHIPS if r.child_table in batch]
+    return check_foreign_keys({**stored, **{r.child_table: batch[r.child_table] for r in children}}, children, stored)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cadenza import sources
-from cadenza.plans import incremental, maintenance, quality, refresh, reports, star
+from cadenza.operators.merge import unseen_rows
+from cadenza.plans import incremental, maintenance, quality, reconcile, refresh, reports, star
 from cadenza.plans import staging as st
 from cadenza.plans.warehouse import Warehouse, validate_star
 from cadenza.schema import SONG_STAGING
@@ -24,6 +25,7 @@ from cadenza.session import work_dir
 # Example parameters of the parameterised jobs.
 DEFAULT_EVENT_CUTOFF = "2024-12-15"
 DEFAULT_CATALOG_CUTOFF = "2024-06-01 00:00:00"
+DEFAULT_BACKFILL_CUTOFF = "2024-09-01 00:00:00"
 DEFAULT_ZONE = "America/New_York"
 DEFAULT_USER = 7
 
@@ -116,7 +118,7 @@ def reset_warehouse(spark: SparkSession, landing: str) -> DataFrame:
 def _write_one(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     wh = Warehouse.scratch(spark)
     wh.ensure()
-    return wh.publish({name: df}, validate=False)[name]
+    return wh.publish({name: df}, validate=False, layout=False)[name]
 
 
 def build_artists(spark: SparkSession, landing: str) -> DataFrame:
@@ -155,6 +157,14 @@ def warehouse_full_refresh(spark: SparkSession, landing: str) -> DataFrame:
                                 quarantine_dir=f"{wh.location}/_quarantine")
 
 
+def warehouse_refresh_in_zone(spark: SparkSession, landing: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Rebuild the warehouse in the wall-clock time of a zone; returns the fact table."""
+    wh = Warehouse.scratch(spark)
+    refresh.full_refresh(spark, sources.song_files(spark, landing), sources.log_lines(spark, landing), wh,
+                         quarantine_dir=f"{wh.location}/_quarantine", zone=zone)
+    return wh.table("songplays")
+
+
 def check_primary_keys(spark: SparkSession, landing: str) -> DataFrame:
     return validate_star(_loaded(spark, landing, validate=False).tables()).primary_keys
 
@@ -206,24 +216,69 @@ def upsert_users(spark: SparkSession, landing: str, cutoff: str = DEFAULT_EVENT_
     return wh.publish({"users": changed}, validate=False)["users"]
 
 
-def incremental_event_load(spark: SparkSession, landing: str,
-                           cutoff: str = DEFAULT_EVENT_CUTOFF) -> DataFrame:
+def _after_event_load(spark: SparkSession, landing: str, cutoff: str) -> tuple[Warehouse, DataFrame]:
+    """A warehouse of the logs up to ``cutoff``, with the later ones loaded as a batch, and the batch's fact rows."""
     files = sources.song_files(spark, landing)
     before, after = incremental.split_by_file_date(sources.log_lines(spark, landing), cutoff)
     wh = Warehouse.scratch(spark)
     refresh.full_refresh(spark, files, before, wh)
-    return incremental.load_event_batch(wh, files, after, quarantine_dir=f"{wh.location}/_quarantine/log_lines")
+    return wh, incremental.load_event_batch(wh, files, after, quarantine_dir=f"{wh.location}/_quarantine/log_lines")
 
 
-def incremental_catalog_load(spark: SparkSession, landing: str,
-                             cutoff: str = DEFAULT_CATALOG_CUTOFF) -> DataFrame:
+def incremental_event_load(spark: SparkSession, landing: str,
+                           cutoff: str = DEFAULT_EVENT_CUTOFF) -> DataFrame:
+    return _after_event_load(spark, landing, cutoff)[1]
+
+
+def _after_catalog_load(spark: SparkSession, landing: str, cutoff: str) -> dict[str, DataFrame]:
+    """Songs and artists of the catalog before ``cutoff``, with the later files loaded as a batch."""
     files = st.select_json_files(sources.song_files(spark, landing))
     before, after = incremental.split_by_modified(files, cutoff)
     wh = Warehouse.scratch(spark)
     wh.ensure()
     stored = st.stage_song_files(before).ordered
     wh.publish({"songs": star.build_songs(stored), "artists": star.build_artists(stored)}, validate=False)
-    return incremental.load_catalog_batch(wh, after, quarantine_dir=f"{wh.location}/_quarantine/song_files")["songs"]
+    return incremental.load_catalog_batch(wh, after, quarantine_dir=f"{wh.location}/_quarantine/song_files")
+
+
+def incremental_catalog_load(spark: SparkSession, landing: str,
+                             cutoff: str = DEFAULT_CATALOG_CUTOFF) -> DataFrame:
+    return _after_catalog_load(spark, landing, cutoff)["songs"]
+
+
+def reconcile_warehouse(spark: SparkSession, landing: str, event_cutoff: str = DEFAULT_EVENT_CUTOFF,
+                        catalog_cutoff: str = DEFAULT_CATALOG_CUTOFF) -> DataFrame:
+    """Compare tables kept by incremental loads with a full rebuild; the differing rows are written out."""
+    wh, _ = _after_event_load(spark, landing, event_cutoff)
+    stored = {**wh.tables(), **_after_catalog_load(spark, landing, catalog_cutoff)}
+    songs, plays = _songs(spark, landing).ordered, _logs(spark, landing).ordered
+    facts = star.resolved_facts(plays, songs).withColumn("songplay_id", F.lit(None).cast("long"))
+    rebuilt = {"songs": star.build_songs(songs), "artists": star.build_artists(songs), "users": star.build_users(plays),
+               "time": star.build_time(plays), "songplays": facts}
+    return reconcile.reconcile(stored, rebuilt, work_dir(spark, "differences"))
+
+
+def backfill_songplays(spark: SparkSession, landing: str, cutoff: str = DEFAULT_BACKFILL_CUTOFF) -> DataFrame:
+    """Load all logs with the catalog as it was at ``cutoff``, then add what later catalog files match."""
+    files = st.select_json_files(sources.song_files(spark, landing))
+    before, after = incremental.split_by_modified(files, cutoff)
+    lines, wh = sources.log_lines(spark, landing), Warehouse.scratch(spark)
+    refresh.full_refresh(spark, before, lines, wh)
+    return incremental.backfill_songplays(wh, lines, after, quarantine_dir=f"{wh.location}/_quarantine/song_files")
+
+
+def check_batch_keys(spark: SparkSession, landing: str, event_cutoff: str = DEFAULT_EVENT_CUTOFF,
+                     catalog_cutoff: str = DEFAULT_BACKFILL_CUTOFF) -> DataFrame:
+    """Keys that new songs and fact rows would use before their parents are stored."""
+    files = st.select_json_files(sources.song_files(spark, landing))
+    old_files, new_files = incremental.split_by_modified(files, catalog_cutoff)
+    old_lines, new_lines = incremental.split_by_file_date(sources.log_lines(spark, landing), event_cutoff)
+    old_songs, old_plays = st.stage_song_files(old_files).ordered, st.stage_event_logs(old_lines).ordered
+    stored = {"songs": star.build_songs(old_songs), "artists": star.build_artists(old_songs),
+              "users": star.build_users(old_plays), "time": star.build_time(old_plays)}
+    new_songs = unseen_rows(stored["songs"], star.build_songs(st.stage_song_files(new_files).ordered), ["song_id"], ["song_id"])
+    facts = star.resolved_facts(st.stage_event_logs(new_lines).ordered, st.stage_song_files(files).ordered)
+    return incremental.missing_batch_keys(stored, {"songs": new_songs, "songplays": facts})
 
 
 def delete_artists_restricted(spark: SparkSession, landing: str) -> DataFrame:
@@ -379,3 +434,16 @@ def user_activity_summary(spark: SparkSession, landing: str) -> DataFrame:
 
 def listening_sessions(spark: SparkSession, landing: str) -> DataFrame:
     return reports.listening_sessions(_logs(spark, landing).ordered)
+
+
+def upgrade_funnel(spark: SparkSession, landing: str) -> DataFrame:
+    return reports.upgrade_funnel(_logs(spark, landing).classified)
+
+
+def song_transitions(spark: SparkSession, landing: str) -> DataFrame:
+    return reports.song_transitions(_logs(spark, landing).ordered)
+
+
+def suggest_catalog_matches(spark: SparkSession, landing: str) -> DataFrame:
+    songs = _songs(spark, landing).ordered
+    return quality.suggest_catalog_matches(quality.unmatched_plays(_logs(spark, landing).ordered, songs), songs)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cadenza import functions as cf
 from cadenza.operators.dedup import rows_at_max
-from cadenza.operators.joins import BroadcastLimit, catalog_join
+from cadenza.operators.joins import BroadcastLimit, catalog_join, join_bounded
 from cadenza.plans.staging import (
     CLASSIFIED_LOG_LINES_SQL,
     CLASSIFIED_SONG_FILES_SQL,
@@ -63,6 +63,21 @@ def unmatched_plays(plays: DataFrame, song_staging: DataFrame,
             .agg(F.count(F.lit(1)).alias("plays"), F.countDistinct("user_id").alias("users")))
 
 
+def suggest_catalog_matches(unmatched: DataFrame, song_staging: DataFrame,
+                            limit: BroadcastLimit = BroadcastLimit()) -> DataFrame:
+    """Catalog songs that unmatched plays may have meant: names equal but for case and outer white space.
+
+    ``unmatched`` comes from :func:`unmatched_plays`. One row per pair as played and distinct ``song_id, title,
+    artist_name``, with the pair's number of plays.
+    """
+    records = (song_staging.select("song_id", "title", "artist_name").distinct()
+               .withColumns({"_title": cf.folded_name(F.col("title")), "_artist": cf.folded_name(F.col("artist_name"))}))
+    pairs = unmatched.select("song", "artist", "plays", cf.folded_name(F.col("song")).alias("_title"),
+                             cf.folded_name(F.col("artist")).alias("_artist"))
+    return (join_bounded(pairs, records, ["_title", "_artist"], "inner", limit)
+            .select("song", "artist", "song_id", "title", "artist_name", "plays"))
+
+
 def invalid_session_ids(plays: DataFrame, song_staging: DataFrame,
                         limit: BroadcastLimit = BroadcastLimit()) -> DataFrame:
     """Plays whose session id is not an int, and whether each matches the catalog."""

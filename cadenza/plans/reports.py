@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadenza.operators.dedup import first_per_key
 from cadenza.operators.joins import BroadcastLimit, join_bounded
 from cadenza.plans.staging import CLASSIFIED_LOG_LINES_SQL, STAGED_PLAYS_WIDE_SQL
 from cadenza.plans.star import BUILD_ARTISTS_SQL, BUILD_SONGPLAYS_SQL, BUILD_SONGS_SQL, BUILD_TIME_SQL
@@ -200,6 +201,50 @@ def approx_duration_quantiles(songplays: DataFrame, songs: DataFrame, accuracy:
                     F.col("q")[2].alias("p99")))
 
 
+def upgrade_funnel(classified_lines: DataFrame, limit: BroadcastLimit = BroadcastLimit()) -> DataFrame:
+    """Listeners who open the upgrade page, submit an upgrade and then play on the paid level, by week of the first step.
+
+    Each step must be at or after the one before, in whatever week. Of the paid plays only each user's latest
+    one matters, and of the views the earliest, so both are reduced in the tasks that read them.
+    """
+    lines = classified_lines.filter(
+        (F.col("reason").isNull() | (F.col("reason") != "not_one_object"))
+        & F.col("user_id_text").isNotNull() & F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+    paid = F.col("reason").isNull() & F.col("is_play") & (F.col("level") == "paid")
+    users = (lines.groupBy("user_id")
+             .agg(F.min(F.when(F.col("page") == "Upgrade", F.col("ts"))).alias("viewed"), F.max(F.when(paid, F.col("ts"))).alias("paid"))
+             .filter(F.col("viewed").isNotNull()))
+    submits = lines.filter(F.col("page") == "Submit Upgrade").select("user_id", "ts")
+    first = (join_bounded(submits, users.select("user_id", "viewed"), "user_id", "inner", limit)
+             .filter(F.col("ts") >= F.col("viewed")).groupBy("user_id").agg(F.min("ts").alias("submitted")))
+    steps = users.join(first, "user_id", "left")
+    return (steps.groupBy(F.date_trunc("week", "viewed").cast("date").alias("week_start"))
+            .agg(F.count("*").alias("viewed_users"), F.count("submitted").alias("submitted_users"),
+                 F.count_if(F.col("paid") >= F.col("submitted")).alias("paying_users")))
+
+
+def song_transitions(plays: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """How often each song is followed by each other one within ``gap_minutes``, by the same listener.
+
+    Time is cut into stretches of that length. A play's successor lies in its own stretch or the next, so each play is
+    also looked at from the stretch before. Windows thus hold one listener's plays of an hour, however busy they are.
+    """
+    known = plays.filter(F.col("song").isNotNull() & F.col("artist").isNotNull()).select("user_id", "ts", "song", "artist", "id")
+    single = first_per_key(known, ["user_id", "ts", "song", "artist"], ["id"])
+    seconds = F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("ts"))
+    home = F.floor(seconds / (60 * gap_minutes))
+    seen = single.withColumn("home", home).withColumn("stretch", F.explode(F.array(F.col("home"), F.col("home") - 1)))
+    following = F.lead(F.struct("ts", "song", "artist")).over(Window.partitionBy("user_id", "stretch").orderBy("ts", "id"))
+    pairs = (seen.withColumn("next", following)
+             .filter((F.col("home") == F.col("stretch"))
+                     & (F.col("next.ts") <= F.timestamp_add("MINUTE", F.lit(gap_minutes), F.col("ts")))))
+    counts = (pairs.groupBy("song", "artist", F.col("next.song").alias("next_song"), F.col("next.artist").alias("next_artist"))
+              .agg(F.count("*").alias("transitions"), F.countDistinct("user_id").alias("listeners")))
+    total = counts.groupBy("song", "artist").agg(F.sum("transitions").alias("total"))
+    return (counts.join(total, ["song", "artist"])
+            .select(*counts.columns, (F.col("transitions") / F.col("total")).alias("share")))
+
+
 # ---------------------------------------------------------------------------------------
 # The exact reports stated as DuckDB SQL over the landing tables, for cross-checking.
 
@@ -306,3 +351,28 @@ SELECT user_id, CAST(session_no AS BIGINT) AS session_no, min(ts) AS session_sta
   max(ts) AS session_end, count(*) AS plays
 FROM s GROUP BY 1, 2
 """
+
+UPGRADE_FUNNEL_SQL = f"""
+WITH l AS (
+  SELECT * FROM ({CLASSIFIED_LOG_LINES_SQL}) c
+  WHERE coalesce(reason, '') <> 'not_one_object' AND user_id_text IS NOT NULL AND user_id IS NOT NULL AND ts IS NOT NULL
+), v AS (SELECT user_id, min(ts) AS viewed FROM l WHERE page = 'Upgrade' GROUP BY 1),
+s AS (SELECT v.user_id, viewed, min(ts) AS submitted
+      FROM v LEFT JOIN l ON l.user_id = v.user_id AND page = 'Submit Upgrade' AND ts >= viewed GROUP BY 1, 2)
+SELECT CAST(date_trunc('week', viewed) AS DATE) AS week_start, count(*) AS viewed_users, count(submitted) AS submitted_users,
+  count(*) FILTER (EXISTS (SELECT 1 FROM {_PLAYS} WHERE p.user_id = s.user_id AND p.level = 'paid' AND p.ts >= submitted)) AS paying_users
+FROM s GROUP BY 1
+"""
+
+SONG_TRANSITIONS_SQL = f"""
+WITH d AS (
+  SELECT user_id, ts, song, artist, min(id) AS id FROM {_PLAYS} WHERE song IS NOT NULL AND artist IS NOT NULL GROUP BY 1, 2, 3, 4
+), n AS (
+  SELECT *, lead(ts) OVER w AS next_ts, lead(song) OVER w AS next_song, lead(artist) OVER w AS next_artist
+  FROM d WINDOW w AS (PARTITION BY user_id ORDER BY ts, id)
+), t AS (
+  SELECT song, artist, next_song, next_artist, count(*) AS transitions, count(DISTINCT user_id) AS listeners
+  FROM n WHERE next_ts <= ts + INTERVAL 30 MINUTE GROUP BY 1, 2, 3, 4
+)
+SELECT *, transitions / sum(transitions) OVER (PARTITION BY song, artist) AS share FROM t
+"""

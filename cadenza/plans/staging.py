@@ -138,17 +138,27 @@ def select_json_files(files: DataFrame, path_column: str = "path") -> DataFrame:
 
 
 def _parse(df: DataFrame, text_column: str, keep: list[str]) -> DataFrame:
-    """Parse ``text_column`` strictly; add ``_ok`` (exactly one object) and ``_obj``."""
+    """Parse ``text_column`` strictly; add ``_text``, ``_ok`` (exactly one object) and ``_obj``."""
     enable_duplicate_json_keys(df.sparkSession)
     wrapped = df.select(*keep, F.col(text_column).alias("_text"),
                         cf.parse_wrapped(F.col(text_column)).alias("_wrapped"))
-    return wrapped.select(*keep, cf.is_one_object(F.col("_text"), F.col("_wrapped")).alias("_ok"),
+    return wrapped.select(*keep, "_text", cf.is_one_object(F.col("_text"), F.col("_wrapped")).alias("_ok"),
                           cf.first_value(F.col("_wrapped")).alias("_obj"))
 
 
+#: Fields that hold fractions by nature and are never read as text.
+_NUMBER_FIELDS = {"length", "duration", "artist_latitude", "artist_longitude", "year"}
+
+
 def _with_types(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Add ``_t_<key>``, the JSON type name of each field, computed once per field."""
-    return df.select("*", *[cf.json_type(F.col(k)).alias(f"_t_{k}") for k in keys])
+    """Add ``_t_<key>``, the JSON type name of each field, and ``_written``, the texts of all fields with fractions as such.
+
+    The second parse that ``_written`` takes is spared where no text field holds a number with a fraction.
+    """
+    typed = df.select("*", *[cf.json_type(F.col(k)).alias(f"_t_{k}") for k in keys])
+    fractions = F.exists(F.array(*[F.col(f"_t_{k}") for k in keys if k not in _NUMBER_FIELDS]), cf.is_fraction)
+    schema = T.StructType([T.StructField(k, T.StringType()) for k in keys])
+    return typed.withColumn("_written", F.when(F.col("_ok") & fractions, F.from_json("_text", schema)))
 
 
 def _rounded_at_least(value: Column, limit: int) -> Column:
@@ -159,14 +169,14 @@ def classify_song_files(files: DataFrame) -> DataFrame:
     """Every selected song file with ``reason`` (NULL when accepted) and its typed fields."""
     selected = select_json_files(files)
     parsed = _parse(selected, "body", ["path"])
-    v = _with_types(parsed.select("path", "_ok", *[cf.field(F.col("_obj"), k).alias(k)
+    v = _with_types(parsed.select("path", "_ok", "_text", *[cf.field(F.col("_obj"), k).alias(k)
                                                    for k in SONG_FIELDS]), SONG_FIELDS)
     col = F.col
 
     def t(k):
         return col(f"_t_{k}")
 
-    texts = {k: cf.json_text(col(k), t(k)) for k in ("artist_id", "artist_name", "artist_location",
+    texts = {k: cf.json_text(col(k), t(k), col(f"_written.{k}")) for k in ("artist_id", "artist_name", "artist_location",
                                                        "song_id", "title")}
     decimals = {k: F.when(cf.is_truthy(col(k), t(k)), cf.json_decimal(col(k), t=t(k)))
                 for k in ("artist_latitude", "artist_longitude", "duration")}
@@ -229,15 +239,17 @@ def stage_song_files(files: DataFrame, mode: str = QUARANTINE) -> StageResult:
 _EXTRA_LINE_FIELDS = ["userId", "page", "auth", "length"]
 
 
-def classify_log_lines(lines: DataFrame) -> DataFrame:
+def classify_log_lines(lines: DataFrame, zone: str = "UTC") -> DataFrame:
     """Every log line with ``reason`` (NULL when stageable), ``is_play`` and typed play fields.
 
+    Times are wall-clock times of ``zone``.
+
     Extra columns kept for reports: ``user_id_text`` (userId as text when truthy),
     ``page`` and ``auth`` (string values), ``length`` (number as double).
     """
     parsed = _parse(lines, "line", ["path", "line_no"])
     keys = list(dict.fromkeys(PLAY_REQUIRED_FIELDS + _EXTRA_LINE_FIELDS))
-    v = _with_types(parsed.select("path", "line_no", "_ok",
+    v = _with_types(parsed.select("path", "line_no", "_ok", "_text",
                                   *[cf.field(F.col("_obj"), k).alias(k) for k in keys]), keys)
     col = F.col
 
@@ -256,14 +268,14 @@ def classify_log_lines(lines: DataFrame) -> DataFrame:
         F.when(cf.is_json_string(col("auth"), t("auth")),
                F.variant_get(col("auth"), "$", "string")).alias("auth"),
         cf.json_double(col("length"), t("length")).alias("length"),
-        F.when(user_truthy, cf.raw_text(col("userId"))).alias("user_id_text"),
+        F.when(user_truthy, cf.raw_text(col("userId"), t("userId"), col("_written.userId"))).alias("user_id_text"),
         cf.json_int(col("userId"), t("userId")).alias("user_id"),
         *[col(k).isNull().alias(f"_missing_{k}") for k in PLAY_REQUIRED_FIELDS],
-        *[cf.json_text(col(k), t(k)).alias(k) for k in ("song", "artist", "firstName", "lastName",
+        *[cf.json_text(col(k), t(k), col(f"_written.{k}")).alias(k) for k in ("song", "artist", "firstName", "lastName",
                                                         "gender", "level", "sessionId", "location")],
         cf.empty_to_null(cf.strip_quotes(cf.json_text(col("userAgent"), t("userAgent")))).alias("userAgent"),
         F.when(cf.json_long(col("ts"), t("ts")).between(*TS_RANGE), cf.json_long(col("ts"), t("ts"))).alias("ts_ms"),
-        cf.raw_text(col("ts")).alias("ts_text"),
+        cf.raw_text(col("ts"), t("ts"), col("_written.ts")).alias("ts_text"),
     )
     is_play = col("_ok") & col("_user_truthy") & F.coalesce(col("page") == F.lit("NextSong"), F.lit(False))
     missing = F.lit(False)
@@ -276,7 +288,7 @@ def classify_log_lines(lines: DataFrame) -> DataFrame:
               .when(is_play & col("user_id").isNull(), F.lit("bad_user_id"))
               .when(is_play & col("ts_ms").isNull(), F.lit("bad_ts"))
               .when(is_play & (F.length(col("level")) > MAX_LEVEL_LENGTH), F.lit("bad_level")))
-    ts = cf.epoch_ms_to_timestamp(col("ts_ms"))
+    ts = cf.epoch_ms_to_timestamp(col("ts_ms"), zone)
     with_reason = typed.select(
         F.col("path").alias("source_path"), "line_no", reason.alias("reason"),
         is_play.alias("is_play"), "page", "auth", "length", "user_id_text",
@@ -299,13 +311,15 @@ def staged_plays(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("reason").isNull() & F.col("is_play"))
 
 
-def stage_event_logs(lines: DataFrame, mode: str = QUARANTINE) -> StageResult:
+def stage_event_logs(lines: DataFrame, mode: str = QUARANTINE, zone: str = "UTC") -> StageResult:
     """Typed play staging table: one row per play, ids 1..N by path byte order then line_no.
 
+    ``ts`` and the calendar columns are in the wall-clock time of ``zone``.
+
     ``accepted`` also has ``page``, ``auth``, ``length``, ``user_id_text`` and ``ts_text``.
     """
     _check_mode(mode)
-    classified = reliable_checkpoint(classify_log_lines(lines))
+    classified = reliable_checkpoint(classify_log_lines(lines, zone))
     rejected = (classified.filter(F.col("reason").isNotNull())
                 .select(F.col("source_path").alias("path"), "line_no", "reason"))
     if mode == STRICT:

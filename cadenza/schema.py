@@ -161,7 +161,12 @@ STAR_TABLES: dict[str, TableSpec] = {t.name: t for t in (SONGPLAYS, USERS, SONGS
 LOADED_LOG_FILES = TableSpec("loaded_log_files", _struct([("path", T.StringType()), ("lines", T.IntegerType())]),
                              key=("path",))
 
-WAREHOUSE_TABLES: dict[str, TableSpec] = {**STAR_TABLES, LOADED_LOG_FILES.name: LOADED_LOG_FILES}
+# Catalog files whose songs all loaded plays have been matched with. Each pair of a play and a catalog record thus
+# becomes a fact row once, whichever of the two arrives later.
+MATCHED_SONG_FILES = TableSpec("matched_song_files", _struct([("path", T.StringType())]), key=("path",))
+
+WAREHOUSE_TABLES: dict[str, TableSpec] = {**STAR_TABLES, LOADED_LOG_FILES.name: LOADED_LOG_FILES,
+                                          MATCHED_SONG_FILES.name: MATCHED_SONG_FILES}
 
 
 @dataclass(frozen=True)
@@ -188,3 +193,6 @@ RELATIONSHIPS: tuple[Relationship, ...] = (
 
 # Lookup columns the warehouse lays its tables out by, and a key that splits their large values.
 CLUSTER_KEYS = {"songplays": ("start_time", "songplay_id"), "songs": ("artist_id", "song_id")}
+
+# Columns that tables are searched by but not sorted by; their files get bloom filters.
+LOOKUP_COLUMNS = {"songplays": ("user_id", "song_id", "artist_id")}

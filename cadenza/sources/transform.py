@@ -11,7 +11,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FileTransform = Callable[[str, str], Iterable]
@@ -31,3 +32,18 @@ def apply_file_transform(files: DataFrame, fn: FileTransform, schema: T.StructTy
             yield pd.DataFrame(out, columns=names)
 
     return files.select(path_column, body_column).mapInPandas(run, schema)
+
+
+def register_file_transform(spark: SparkSession, name: str, fn: FileTransform, schema: T.StructType) -> None:
+    """Make ``fn(path, body)`` a table function for SQL statements.
+
+    ``SELECT t.* FROM files, LATERAL name(path, body) AS t`` gives the same rows as :func:`apply_file_transform`.
+    """
+
+    class Transform:
+        def eval(self, path: str, body: str) -> Iterator:
+            for row in fn(path, body) or ():
+                yield tuple(row[n] for n in names) if isinstance(row, dict) else tuple(row)
+
+    names = schema.fieldNames()
+    spark.udtf.register(name, F.udtf(Transform, returnType=schema))

@@ -19,7 +19,7 @@ JOBS = [
     "invalid_session_ids", "length_mismatches", "latest_play_per_user", "latest_play_ties",
     "user_level_history", "song_id_conflicts", "artist_name_variants", "duplicate_event_lines",
     "late_event_lines", "data_quality_summary", "quarantine_by_file", "user_activity_summary",
-    "listening_sessions", "weekly_retention",
+    "listening_sessions", "weekly_retention", "upgrade_funnel", "song_transitions",
 ]
 
 
