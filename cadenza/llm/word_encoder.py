@@ -36,7 +36,7 @@ def word_encoder(tokenizer_file: str) -> WordEncoder:
 class WordEncoder:
     """Token ids of texts under a tokenizer file of the ``tokenizers`` library.
 
-    The strings of special tokens in a text are ordinary text, and none are added.
+    The strings of special tokens in a text give those tokens, as in the library; none are added.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -44,7 +44,7 @@ class WordEncoder:
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.splitter = Tokenizer.from_file(tokenizer_file)
-        self.splitter.encode_special_tokens = True
+        self.special = [t.content for t in self.splitter.get_added_tokens_decoder().values()]
         vocabulary = self.splitter.get_vocab()
         #: Bytes of each token: a byte-level vocabulary spells each byte as one character.
         self.lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -58,13 +58,11 @@ class WordEncoder:
                        and self._keeps_to_words(vocabulary))
         if self.merges:
             self.merger = Tokenizer.from_file(tokenizer_file)
-            self.merger.encode_special_tokens = True
             self.known: dict[str, bytes] = {}
             self.merger.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
 
     def _keeps_to_words(self, vocabulary: dict[str, int]) -> bool:
-        special = {t.content for t in self.splitter.get_added_tokens_decoder().values()}
-        texts = self.splitter.decode_batch([[i] for t, i in vocabulary.items() if t not in special])
+        texts = self.splitter.decode_batch([[i] for t, i in vocabulary.items() if t not in self.special])
         return all(len(self.splitter.pre_tokenizer.pre_tokenize_str(t)) == 1
                    for t in texts if t.strip() and "\ufffd" not in t and not _NEEDS_SPLIT.search(t.removeprefix(" ")))
 
@@ -84,10 +82,18 @@ class WordEncoder:
             found[piece] = np.array(encoding.ids, np.uint32).tobytes()
         return found
 
+    def _whole(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self.splitter.encode_batch_fast(texts, add_special_tokens=False)]
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, as the library gives them for the whole text."""
         if not self.merges:
-            return [np.array(e.ids, np.uint32) for e in self.splitter.encode_batch_fast(texts, add_special_tokens=False)]
+            return self._whole(texts)
+        marked = [k for k, t in enumerate(texts) if any(s in t for s in self.special)]
+        if marked:  # special tokens also change how the text beside them is split
+            whole = dict(zip(marked, self._whole([texts[k] for k in marked])))
+            rest = iter(self.encode([t for k, t in enumerate(texts) if k not in whole]))
+            return [whole[k] if k in whole else next(rest) for k in range(len(texts))]
         cut = [_PIECE_START.split(t) if _BLANK_AFTER_SPACE.search(t) else t.split(" ") for t in texts]
         heads = self.splitter.encode_batch_fast([pieces[0] for pieces in cut], add_special_tokens=False)
         known = self.known

@@ -5,6 +5,7 @@ import zlib
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from cadenza.llm import fixity, token_store
 from cadenza.llm.word_encoder import word_encoder
@@ -28,6 +29,14 @@ def test_token_store_round_trip(spark, tmp_path, monkeypatch):
     assert [(r.doc_id, r.n) for r in one] == [(14, len(dict(want)[14]))]
 
 
+def test_encoder_equals_the_library():
+    texts = ["x <|endoftext|> y", "a  <|endoftext|>b", "<|endoftext|>", "", "it's  two\n lines ", "naïve 日本語  x", "a <|endoftext| b"]
+    library = Tokenizer.from_file(TOKENIZER)
+    for some in (texts, texts[4:], texts[:1], []):
+        want = [e.ids for e in library.encode_batch(some, add_special_tokens=False)]
+        assert [ids.tolist() for ids in word_encoder(TOKENIZER).encode(some)] == want
+
+
 def test_damaged_frame_is_reported(spark, tmp_path):
     docs = spark.createDataFrame([(1, "some words to store"), (2, "more")], "doc_id long, text string")
     store = token_store.write_tokens(docs, f"file:{tmp_path}/store", TOKENIZER)
