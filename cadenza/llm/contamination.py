@@ -4,7 +4,8 @@ An item is found if a document holds at least a given share of its word shingles
 partitioned by size, and each has a MinHash signature: its smallest shingle hashes, as many as
 its partition's largest item can miss at that share, and one more. A document that holds the
 item therefore has at least one hash of the signature, so none is overlooked, and a long
-document costs a look at each of its shingles. What is found is verified on the words.
+document costs a look at each of its shingles. What is found is verified on the words. Items
+with fewer words than a shingle are looked up as sequences of their own length.
 
 The benchmark is searched for in blocks of bounded size, each sent to all tasks; the documents
 themselves are never shuffled.
@@ -12,6 +13,7 @@ themselves are never shuffled.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from dataclasses import dataclass
 
@@ -33,8 +35,17 @@ HITS = ArrayType(StructType([StructField("item_id", LongType()), StructField("co
 _PLAIN = bytes(b + 32 if 65 <= b < 91 else b if 97 <= b < 123 or 48 <= b < 58 or b > 127 or b == 10 else 32 for b in range(256))
 
 
+#: Characters of scripts that put no spaces between words; each counts as a word.
+_UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])")
+
+
+def spaced(text: str) -> str:
+    """The text with blanks around each character of a script that has none between words."""
+    return text if text.isascii() or max(text) < "\u0e00" else _UNSPACED.sub(r" \1 ", text)
+
+
 def plain_words(text: str) -> list[bytes]:
-    return text.encode("utf-8", "surrogatepass").translate(_PLAIN).split()
+    return spaced(text).encode("utf-8", "surrogatepass").translate(_PLAIN).split()
 
 
 def shingle_set(text: str, words: int) -> set[bytes]:
@@ -45,7 +56,7 @@ def shingle_set(text: str, words: int) -> set[bytes]:
 
 def shingle_hashes(texts: list[str], words: int) -> tuple[np.ndarray, np.ndarray]:
     """A hash of each shingle of each text, repeats included, and the text's number."""
-    data, at = joined(texts)
+    data, at = joined([spaced(t) for t in texts])
     data = np.frombuffer(data.tobytes().translate(_PLAIN), np.uint8)
     starts, _, hashes = word_hashes(data)
     first = np.searchsorted(starts, at)
@@ -63,8 +74,9 @@ def shingle_hashes(texts: list[str], words: int) -> tuple[np.ndarray, np.ndarray
 
 @dataclass(frozen=True)
 class ItemIndex:
-    """Signatures of a block of items: sorted hashes, the items they point to, and a filter."""
+    """Signatures of items: sorted hashes of ``words`` words, the items they point to, and a filter."""
 
+    words: int
     ids: list[int]
     texts: list[str]
     hashes: np.ndarray
@@ -89,11 +101,19 @@ class ItemIndex:
         order = np.argsort(found, kind="stable")
         present = np.zeros(1 << _FILTER_BITS, bool)
         present[found >> np.uint64(64 - _FILTER_BITS)] = True
-        return ItemIndex([i for i, _ in items], [t for _, t in items], found[order], to[order], present)
+        return ItemIndex(words, [i for i, _ in items], [t for _, t in items], found[order], to[order], present)
 
-    def candidates(self, texts: list[str], words: int) -> list[tuple[int, int]]:
+    @staticmethod
+    def by_length(items: list[tuple[int, str]], words: int, share: float) -> list[ItemIndex]:
+        """An index for shingles of ``words`` words, and one for each length that shorter items have."""
+        lengths: dict[int, list[tuple[int, str]]] = defaultdict(list)
+        for item in items:
+            lengths[min(words, len(plain_words(item[1])))].append(item)
+        return [ItemIndex.build(some, n, share) for n, some in sorted(lengths.items()) if n]
+
+    def candidates(self, texts: list[str]) -> list[tuple[int, int]]:
         """Pairs of text and item that share a signature hash."""
-        hashes, text = shingle_hashes(texts, words)
+        hashes, text = shingle_hashes(texts, self.words)
         some = np.flatnonzero(self.present[hashes >> np.uint64(64 - _FILTER_BITS)])
         low = np.searchsorted(self.hashes, hashes[some], "left")
         n = np.searchsorted(self.hashes, hashes[some], "right") - low
@@ -108,35 +128,39 @@ def find_items(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_i
 
     ``containment`` is the share of the item's distinct shingles of ``words`` words that the
     document has; items with at least ``share`` are listed, by id. Case and punctuation don't
-    count. Null or wordless texts and items match nothing, and a text with fewer words than a
-    shingle only matches the same sequence of words. Repeated items are listed once.
+    count. Null or wordless texts and items match nothing. An item with fewer words than a shingle
+    is found wherever the document has the same sequence of words. In scripts without spaces each
+    character is a word. Repeated items are listed once.
     """
     items = benchmark.select(F.col(item_id).cast("long").alias("id"), F.col(item_text).alias("text")).filter(
         F.col("id").isNotNull() & F.col("text").isNotNull()).distinct()
     blocks, parts = partitions_for(items, "text", BLOCK_MB), []
     for block in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).orderBy("id", "text").collect()
-        index = docs.sparkSession.sparkContext.broadcast(ItemIndex.build([(r.id, r.text) for r in rows], words, share))
+        index = docs.sparkSession.sparkContext.broadcast(ItemIndex.by_length([(r.id, r.text) for r in rows], words, share))
         parts.append(fresh_name(docs, f"{output}_{block}"))
-        docs = append_columns(docs, text, [StructField(parts[-1], HITS)], lambda index=index: _finder(index.value, words, share))
+        docs = append_columns(docs, text, [StructField(parts[-1], HITS)], lambda index=index: _finder(index.value, share))
     best = F.array_sort(F.flatten(F.array(*parts)))
     return docs.withColumn(output, best).drop(*parts)
 
 
-def _finder(index: ItemIndex, words: int, share: float):
-    known: dict[int, set[bytes]] = {}
+def _finder(indexes: list[ItemIndex], share: float):
+    known: dict[tuple[int, int], set[bytes]] = {}
 
     def find(column: pa.Array) -> list[pa.Array]:
         texts = texts_of(column)
         hits: list[dict[int, float]] = [{} for _ in texts]
-        last, own = -1, set()
-        for k, item in index.candidates(texts, words):
-            if k != last:
-                last, own = k, shingle_set(texts[k], words)
-            wanted = known.setdefault(item, shingle_set(index.texts[item], words))
-            part = len(wanted & own) / len(wanted)
-            if part >= share:
-                hits[k][index.ids[item]] = max(part, hits[k].get(index.ids[item], 0.0))
+        for index in indexes:
+            last, own = -1, set()
+            for k, item in index.candidates(texts):
+                if k != last:
+                    last, own = k, shingle_set(texts[k], index.words)
+                wanted = known.get((index.words, item))
+                if wanted is None:
+                    wanted = known[index.words, item] = shingle_set(index.texts[item], index.words)
+                part = len(wanted & own) / len(wanted)
+                if part >= share:
+                    hits[k][index.ids[item]] = max(part, hits[k].get(index.ids[item], 0.0))
         return [pa.array([[{"item_id": i, "containment": c} for i, c in sorted(h.items())] for h in hits],
                          pa.list_(pa.struct([("item_id", pa.int64()), ("containment", pa.float64())])))]
 

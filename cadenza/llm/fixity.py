@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadenza.llm.frames import partitions_for, slices
@@ -205,12 +205,10 @@ def tree_depth(*records: DataFrame) -> int:
     return depth
 
 
-def locate_damage(first: MerkleTree, second: MerkleTree) -> DataFrame:
-    """Records in which two replicas differ: ``archive, position``, both offset ranges, ``damage``.
+def differing_nodes(first: MerkleTree, second: MerkleTree) -> DataFrame:
+    """``archive, position`` where the records of two replicas differ in content or place.
 
-    ``damage`` is ``changed`` (other content), ``moved`` (other place in the file), or
-    ``missing`` in the ``first`` or ``second`` replica. From the roots down, only children of
-    nodes that differ are joined.
+    From the roots down, only children of nodes that differ are joined.
     """
     suspects = None
     for a, b in zip(reversed(first.levels), reversed(second.levels)):
@@ -220,20 +218,50 @@ def locate_damage(first: MerkleTree, second: MerkleTree) -> DataFrame:
             a, b = (x.select("*", parent).join(above, ["archive", "parent"], "left_semi").drop("parent") for x in (a, b))
         x, y = a.alias("x"), b.alias("y")
         suspects = reliable_checkpoint(
-            x.join(y, ["archive", "node"], "full").filter(~F.col("x.hash").eqNullSafe(F.col("y.hash")))
-            .select("archive", "node", F.col("x.start").alias("first_start"), F.col("x.end").alias("first_end"),
-                    F.col("y.start").alias("second_start"), F.col("y.end").alias("second_end")), "suspects")
+            x.join(y, ["archive", "node"], "full").filter(~F.col("x.hash").eqNullSafe(F.col("y.hash"))).select("archive", "node"), "suspects")
     return suspects.withColumnRenamed("node", "position")
 
 
+def name_damage(suspects: DataFrame, first: DataFrame, second: DataFrame) -> DataFrame:
+    """What became of the records at ``suspects``; ``first`` and ``second`` are all records of the replicas.
+
+    Records are paired by content first; equal ones of an archive pair off in order. Those left
+    over are one ``changed`` record if they stand in the same place between paired ones. The others
+    are ``missing`` in one replica. A pair whose offsets differ has ``moved``.
+    """
+    keys = ["archive", "position"]
+    equal = Window.partitionBy("archive", "hash").orderBy("position")
+    sides = [r.join(suspects, keys, "left_semi").select(
+        "archive", "hash", F.row_number().over(equal).alias("copy"), F.col("position").alias(f"{side}_position"),
+        F.col("offset").alias(f"{side}_start"), (F.col("offset") + F.col("length")).alias(f"{side}_end"))
+        for side, r in (("first", first), ("second", second))]
+    paired = reliable_checkpoint(sides[0].join(sides[1], ["archive", "hash", "copy"], "full").drop("hash", "copy"), "paired")
+    shift = F.col("second_position") - F.col("first_position")  # null for what is left over
+    place = F.col("first_position")
+    order = Window.partitionBy("archive").orderBy("first_position")
+    # records between suspects are alike in both replicas, so places there are not shifted
+    after_gap = place != F.lag(place, 1, -2).over(order) + 1
+    old = paired.filter(place.isNotNull()).withColumn("known", F.when(after_gap, F.coalesce(shift, F.lit(0))).otherwise(shift))
+    old = old.withColumn("spot", place + F.last("known", True).over(order)).filter(shift.isNull())
+    new = paired.filter(place.isNull()).withColumn("spot", F.col("second_position"))
+    sides = [rows.select("archive", "spot", *(f"{side}_{c}" for c in ("position", "start", "end")))
+             for side, rows in (("first", old), ("second", new))]
+    moved = paired.filter(shift.isNotNull() & (F.col("first_start") != F.col("second_start"))).withColumn("damage", F.lit("moved"))
+    damage = (F.when(F.col("first_position").isNull(), "missing in first").when(F.col("second_position").isNull(), "missing in second")
+              .otherwise("changed"))
+    others = sides[0].join(sides[1], ["archive", "spot"], "full").withColumn("damage", damage)
+    return moved.unionByName(others.drop("spot")).select(
+        "archive", F.coalesce("first_position", "second_position").alias("position"),
+        "first_start", "first_end", "second_start", "second_end", "damage")
+
+
 def audit(spark: SparkSession, files: DataFrame, first: str, second: str) -> DataFrame:
-    """Compare the archives in two folders; see :func:`locate_damage`. Equal replicas give no rows."""
+    """Records in which the archives of two folders differ: ``archive, position``, both offset ranges, ``damage``.
+
+    ``position`` counts records in the first replica, or in the second for records that only it
+    has; ``damage`` is explained at :func:`name_damage`. Equal replicas give no rows.
+    """
     records = [reliable_checkpoint(hash_archives(spark, files.select("archive", "file").distinct(), f), "records")
                for f in (first, second)]
     depth = tree_depth(*records)
-    found = locate_damage(*(merkle_tree(r, depth) for r in records))
-    keys = ["archive", "position"]
-    old, new = (r.select(*keys, F.col("hash").alias(n)) for r, n in zip(records, ("old", "new")))
-    damage = (F.when(F.col("first_start").isNull(), "missing in first").when(F.col("second_start").isNull(), "missing in second")
-              .when(F.col("old") == F.col("new"), "moved").otherwise("changed"))
-    return found.join(old, keys, "left").join(new, keys, "left").select(*found.columns, damage.alias("damage"))
+    return name_damage(differing_nodes(*(merkle_tree(r, depth) for r in records)), *records)

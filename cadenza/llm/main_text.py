@@ -12,6 +12,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ _TOKEN = re.compile(
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)(?:hidden(?=[\s/=]|$)|aria-hidden\s*=\s*["']?true)|display\s*:\s*none""", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+#: Names that say what stands in or beside a container, not what it is: has-sidebar, no-comments.
+_ABOUT = re.compile(r"(?<!\S)(?:has|no|with|without)[-_]\S*", re.I)
 #: Elements that start and end a line of text.
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer "
@@ -39,7 +42,7 @@ BLOCKS = frozenset(
 CONTAINERS = frozenset(
     "article aside body button details dialog div dl fieldset figure footer form head header html main menu nav ol "
     "section select table title ul".split())
-#: Elements that are never part of an article.
+#: Elements that are not part of an article; a form is if it holds most of the page.
 APART = frozenset("aside button dialog footer form head menu nav select title".split())
 #: Words in class, id and role that mark the same.
 APART_NAMES = frozenset(
@@ -47,6 +50,8 @@ APART_NAMES = frozenset(
     "copyright discussion disqus footer menu modal nav navbar navigation newsletter notice notices pager pagination popup "
     "promo promoted promotion recommended related replies reply respond search share sharing sidebar signup skip social "
     "sponsor sponsored subscribe toolbar widget widgets".split())
+#: Those among them that may hold more words than the article itself.
+WORDY_NAMES = frozenset("comment comments consent cookie cookies discussion disqus notice notices replies reply respond".split())
 
 
 @dataclass
@@ -64,17 +69,55 @@ class Segment:
 
 @dataclass
 class Box:
-    """A container element: its segments are ``start`` to ``end``."""
+    """A container element: its segments are ``start`` to ``end``; ``marks`` are the names that set it apart."""
 
     tag: str
     parent: int
     apart: bool
     start: int
     end: int = field(default=1 << 60)
+    marks: frozenset[str] = frozenset()
 
 
 def parse(html: str) -> tuple[list[Segment], list[Box]]:
-    """Segments of a page in order, from markup that may be broken or cut off."""
+    """Segments of a page in order, from markup that may be broken or cut off.
+
+    Containers whose names set them apart, and forms, are part of the page's text all the same
+    if they hold its article.
+    """
+    kept: set[int] = set()
+    while True:
+        segments, boxes = _scan(html, kept)
+        more = _misnamed(segments, boxes)
+        if not more:
+            return segments, boxes
+        kept |= more
+
+
+def _misnamed(segments: list[Segment], boxes: list[Box]) -> set[int]:
+    """Containers set apart by name only that hold the page's main element, its one article or most of its words."""
+    doubtful = [k for k, b in enumerate(boxes) if b.marks and b.apart and not boxes[b.parent].apart]
+    if not doubtful:
+        return set()
+    words = [0, *accumulate(0 if s.linked else s.words for s in segments)]
+    articles = [b for b in boxes if b.tag == "article"]
+    sure = [b for b in boxes if b.tag == "main"] + (articles if len(articles) == 1 else [])
+    found = set()
+    for k in doubtful:
+        box = boxes[k]
+        end = min(box.end, len(segments))
+        most = 2 * (words[end] - words[box.start]) > words[-1]
+        if WORDY_NAMES.isdisjoint(box.marks):
+            fine = most or any(box.start <= b.start < end for b in sure)
+        else:
+            fine = most and any(s.tag in ("h1", "main") for s in segments[box.start:end])
+        if fine:
+            found.add(k)
+    return found
+
+
+def _scan(html: str, kept: set[int]) -> tuple[list[Segment], list[Box]]:
+    """What :func:`parse` returns, where the containers ``kept`` are not set apart by their names."""
     boxes, stack, segments = [Box("", -1, False, 0)], [0], []
     block = links = 0
     heading = ""
@@ -99,11 +142,16 @@ def parse(html: str) -> tuple[list[Segment], list[Box]]:
             heading = "" if closing else tag
         elif tag in CONTAINERS:
             if not closing and not match[4].endswith("/"):
-                names = {w.lower() for m in _NAMES.finditer(match[4]) for w in _WORD.findall(m[1] or m[2] or m[3] or "")} if match[4] else ()
-                apart = (boxes[stack[-1]].apart or tag in APART
-                         or (tag not in ("html", "body", "article", "main") and not APART_NAMES.isdisjoint(names))
-                         or bool(match[4] and _HIDDEN.search(match[4])))
-                boxes.append(Box(tag, stack[-1], apart, len(segments)))
+                marks = frozenset()
+                if match[4] and tag not in ("html", "body", "article", "main"):
+                    marks = APART_NAMES.intersection(w.lower() for m in _NAMES.finditer(match[4])
+                                                     for w in _WORD.findall(_ABOUT.sub("", m[1] or m[2] or m[3] or "")))
+                hidden = bool(match[4] and _HIDDEN.search(match[4]))
+                never = hidden or (tag in APART and tag != "form")
+                if tag == "form":
+                    marks |= {tag}
+                apart = boxes[stack[-1]].apart or never or (bool(marks) and len(boxes) not in kept)
+                boxes.append(Box(tag, stack[-1], apart, len(segments), marks=frozenset() if never else marks))
                 stack.append(len(boxes) - 1)
             elif closing and any(boxes[b].tag == tag for b in stack):
                 while True:

@@ -76,3 +76,12 @@ def test_audit_locates_damage(spark, tmp_path, monkeypatch):
     found = fixity.audit(spark, index, f"file:{first}", f"file:{second}").collect()
     assert {(r.archive, r.position, r.damage) for r in found} == {
         (archive, 5, "changed"), (archive, 77, "changed"), (archive, len(spots) - 1, "missing in second")}
+
+    data = bytearray((first / name).read_bytes())
+    data[spots[60][0] + spots[60][1] // 2] ^= 255
+    (second / name).write_bytes(data[:spots[40][0]] + data[spots[41][0]:])  # a lost record, and a changed one behind it
+    found = fixity.audit(spark, index, f"file:{first}", f"file:{second}").collect()
+    assert {(r.position, r.damage) for r in found if r.damage != "moved"} == {(40, "missing in second"), (60, "changed")}
+    assert {r.position for r in found if r.damage == "moved"} == set(range(41, len(spots))) - {60}
+    back = fixity.audit(spark, index, f"file:{second}", f"file:{first}").collect()
+    assert {(r.position, r.damage) for r in back if r.damage != "moved"} == {(40, "missing in first"), (59, "changed")}

@@ -26,6 +26,22 @@ def test_page_text_leaves_out_what_is_not_the_article():
     assert main_text.best_region([-1, 2, -1, 3, -9, 4]) == (1, 4) and main_text.best_region([-1, 0]) is None
 
 
+@pytest.mark.parametrize("opening", ['<div class="content has-sidebar">', '<div class="post no-comments">', '<div class="post related-topic">',
+                                     '<form action="/x">', '<div class="comments-open post">', '<div id="a"><section class="share">'])
+@pytest.mark.parametrize("inner", ["{}", "<article>{}</article>"])
+def test_wrappers_with_common_names_keep_the_article(opening, inner):
+    text = "<h1>Title here</h1><p>An article that goes on for some words.</p><p>It ends here.</p>"
+    page = (f'<body><div class="nav"><a href=x>Home</a> menu</div>{opening}{inner.format(text)}<div class="sidebar">Elsewhere</div>'
+            '<div class="comments"><p>So true</p></div>' + ("</form>" if "form" in opening else "</div>") + "<footer>(c)</footer></body>")
+    want = "Title here\nAn article that goes on for some words.\nIt ends here."
+    assert main_text.main_text(page, main_text.learn_weights([])) == want
+
+
+def test_long_comments_are_left_out():
+    page = '<body><div class="post"><h1>Short</h1><p>Few words here.</p></div><div class="comments">' + "<p>much to say about it</p>" * 40 + "</div></body>"
+    assert main_text.main_text(page, main_text.learn_weights([])) == "Short\nFew words here."
+
+
 def test_pages_of_all_kinds(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "<article><p>a b c</p></article>" * 2), (3, "u", "<div>" * 3000 + "deep text")]
     pages = spark.createDataFrame(rows, "page_id long, text string, html string")
@@ -98,7 +114,8 @@ def test_benchmark_items_against_brute_force(spark):
     want = set()
     for d, text in docs:
         for i, item in items:
-            a, b = (contamination.shingle_set(t or "", 5) for t in (item, text))
+            n = min(5, len(item.split()))  # short items count as sequences of their own length
+            a, b = (contamination.shingle_set(t or "", n) for t in (item, text))
             if a and len(a & b) / len(a) >= 0.8:
                 want.add((d, i, len(a & b) / len(a)))
     table = spark.createDataFrame(docs, "doc_id long, text string")
@@ -109,6 +126,13 @@ def test_benchmark_items_against_brute_force(spark):
     assert contamination.contaminated(table, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    docs = spark.createDataFrame([(1, "before it, Red green BLUE! and much more after that"), (2, "red green and blue"), (3, "red green"),
+                                  (4, "前の文章です。今日はとても良い天気ですね。次の文章です。"), (5, "今日は雨です"), (6, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "red green blue"), (2, "今日はとても良い天気"), (3, "天気"), (4, "...")], "item_id long, text string")
+    assert {tuple(r) for r in contamination.contaminated(docs, items).collect()} == {(1, 1, 1.0), (4, 2, 1.0), (4, 3, 1.0)}
+
+
 def test_importance_resampling_keeps_what_looks_like_the_target(spark):
     rng = np.random.default_rng(8)
     word = lambda: "".join(rng.choice(list("abcdefgh"), rng.integers(2, 8)))
