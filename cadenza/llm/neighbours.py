@@ -6,8 +6,11 @@ Vectors are linked if their cosine reaches a threshold. The work runs in three s
    then linked for certain, so a group of any size costs one comparison per member, not per pair.
 2. *NN-descent* over the leaders: from neighbours in random projections, rounds of joins compare
    the neighbours of each leader with each other and keep the closest, until few new ones come.
-   Leaders that possible links connect form a pool. An audit against brute force for a bounded
-   set of leaders tells whether linked leaders share a pool; if not, all leaders form one.
+   Lone pairs have no neighbours that lead to them, so there are as many projections as bring any
+   two linked leaders together almost surely, more in larger tables. Lists that are full of
+   possible links are enlarged. Leaders that possible links connect form a pool. An audit tells
+   whether linked leaders share a pool: with planted partners just within reach of some leaders,
+   and with the real partners of some, found by brute force. While it fails, projections double.
 3. *Links.* Within a pool, all vectors are compared with all leaders, in blocks of bounded size,
    so that no list of neighbours limits the links. The triangle inequality decides most of them
    for the whole group; the others are compared with its members, in such blocks too.
@@ -27,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType
 
 from cadenza.llm.components import connected_components
+from cadenza.llm.frames import slices
 from cadenza.session import reliable_checkpoint
 
 log = logging.getLogger(__name__)
@@ -37,10 +41,16 @@ GROUP_ANGLE = 0.15
 FEW = 0.005
 #: Neighbours in a list at first, leaders compared at a time, and projections that start the graph.
 NEIGHBOURS, PIECE, TREES = 10, 128, 6
+#: Leaders that a projection brings together to find linked ones, on average and at most at a time.
+BUCKET, LARGEST_BUCKET = 512, 4096
+#: Chance that no projection brings two linked leaders together.
+MISSED = 0.001
 #: The search ends when a round adds a smaller share of possible links.
 SETTLED = 0.001
-#: Leaders whose partners the audit finds by brute force, and the share of them the graph must connect.
+#: Leaders whose partners the audit looks for, and the share of them the graph must connect.
 AUDITED, WANTED_RECALL = 256, 0.98
+#: Times that projections double before all leaders are compared with each other.
+REPEATS = 3
 #: Vectors on each side of a block that is compared at once.
 CELL = 2048
 #: Slack for rounding where a bound decides instead of the vectors themselves.
@@ -98,6 +108,28 @@ def _bucketed(rows: DataFrame, seed: int, bits: int) -> DataFrame:
     return rows.mapInArrow(run, _ddl(rows) + ", bucket long")
 
 
+def _projected(leaders: DataFrame, seed: int, trees: int, bits: int) -> DataFrame:
+    """``key, id, v, pool`` of each leader in each of ``trees`` random projections, ``v`` in single precision."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            vectors = _matrix(batch.column(1))
+            packed = _packed(vectors.astype(np.float32))
+            for tree in range(trees):
+                planes = np.random.default_rng((seed, tree)).standard_normal((vectors.shape[1], bits))
+                key = ((vectors @ planes > 0) * (1 << np.arange(bits))).sum(axis=1) * trees + tree
+                yield pa.RecordBatch.from_arrays([pa.array(key, pa.int64()), batch.column(0), packed, batch.column(2)],
+                                                 names=["key", "id", "v", "pool"])
+
+    return leaders.select("id", "v", "pool").mapInArrow(run, "key long, id long, v binary, pool long")
+
+
+def projections_for(leaders: int, reach: float) -> tuple[int, int]:
+    """How many projections to how many bits bring vectors within ``reach`` together almost surely."""
+    bits = (leaders // BUCKET).bit_length()
+    together = (1 - reach / np.pi) ** bits
+    return (int(np.ceil(np.log(MISSED) / np.log1p(-together))) if bits else 1), bits
+
+
 def _ddl(df: DataFrame) -> str:
     return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema.fields)
 
@@ -147,14 +179,14 @@ def group_tightly(vectors: DataFrame, most: float = GROUP_ANGLE) -> DataFrame:
             return rows.drop("leads")
 
 
-def _closest(pairs: DataFrame) -> DataFrame:
-    """The nearest of each leader's candidates, as many as a list holds."""
+def _closest(pairs: DataFrame, places: int) -> DataFrame:
+    """The nearest of each leader's candidates, as many as a list has ``places``."""
     best = F.array_sort(F.collect_set(F.struct((-F.round("cosine", 6)).alias("away"), F.col("other").alias("other"))))
-    return pairs.groupBy("id").agg(F.slice(best, 1, NEIGHBOURS).alias("best")).select("id", F.explode("best").alias("n")).select(
+    return pairs.groupBy("id").agg(F.slice(best, 1, places).alias("best")).select("id", F.explode("best").alias("n")).select(
         "id", F.col("n.other").alias("other"), (-F.col("n.away")).alias("cosine"))
 
 
-def _compare(rows: DataFrame) -> DataFrame:
+def _compare(rows: DataFrame, places: int, piece: int = PIECE) -> DataFrame:
     """Cosines among rows ``key, id, v, worst, pool`` of one key and different pools, in pieces, where they beat ``worst``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -162,64 +194,66 @@ def _compare(rows: DataFrame) -> DataFrame:
             rest = batch if rest is None else pa.concat_batches([rest, batch])
             keys = rest.column(0).to_numpy()
             whole = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
-            if len(keys) - whole > 50 * PIECE:
-                whole = len(keys) - (len(keys) - whole) % PIECE
+            if len(keys) - whole > 50 * PIECE + piece:
+                whole = len(keys) - (len(keys) - whole) % piece
             if whole:
-                yield _within(rest.slice(0, whole))
+                yield _within(rest.slice(0, whole), places, piece)
                 rest = rest.slice(whole)
         if rest is not None and rest.num_rows:
-            yield _within(rest)
+            yield _within(rest, places, piece)
 
     together = rows.repartition("key").sortWithinPartitions("key", F.hash("id", "key"))
     return together.mapInArrow(run, "id long, other long, cosine double")
 
 
-def _within(rows: pa.RecordBatch) -> pa.RecordBatch:
+def _within(rows: pa.RecordBatch, places: int, piece: int) -> pa.RecordBatch:
     keys, ids, worst, pools = (rows.column(k).to_numpy() for k in (0, 1, 3, 4))
     vectors = _matrix(rows.column(2), np.float32)
     edges = np.flatnonzero(np.diff(keys, prepend=keys[0] - 1, append=keys[-1] + 1))
     out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
     for start, end in zip(edges[:-1].tolist(), edges[1:].tolist()):
-        for at in range(start, end, PIECE):
-            to = min(end, at + PIECE)
+        for at in range(start, end, piece):
+            to = min(end, at + piece)
             cosine = vectors[at:to] @ vectors[at:to].T
             own, low = ids[at:to], worst[at:to]
             cosine[pools[at:to, None] == pools[None, at:to]] = -2
-            if to - at > NEIGHBOURS:  # a row needs no more than a list's worth from one piece
-                cut = np.partition(cosine, -NEIGHBOURS, axis=1)[:, -NEIGHBOURS]
-                a, b = np.nonzero((cosine > low[:, None]) & (cosine >= cut[:, None]))
-            else:
-                a, b = np.nonzero(cosine > low[:, None])
+            good = cosine > low[:, None]
+            many = np.flatnonzero(good.sum(axis=1) > places)  # a row needs no more than a list's worth from one piece
+            if len(many):
+                good[many] &= cosine[many] >= np.partition(cosine[many], -places, axis=1)[:, -places, None]
+            a, b = np.nonzero(good)
             out.append((own[a], own[b], cosine[a, b]))
     found = [np.concatenate(x) for x in zip(*out)]
     return pa.RecordBatch.from_arrays([pa.array(found[0], pa.int64()), pa.array(found[1], pa.int64()),
                                        pa.array(found[2].astype(np.float64))], names=["id", "other", "cosine"])
 
 
-def neighbour_graph(leaders: DataFrame, possible: float, paths: DataFrame | None = None) -> DataFrame:
+def neighbour_graph(leaders: DataFrame, possible: float, reach: float, paths: DataFrame | None = None,
+                    places: int = NEIGHBOURS, turn: int = 0) -> DataFrame:
     """Directed edges ``id, other, cosine`` from ``leaders`` (``id, v, pool``) to the nearest of other pools, by NN-descent.
 
-    Rounds go on until they hardly find edges of at least ``possible``, which are what callers
-    need. ``paths`` are edges within pools, along which the search may go too.
+    Projections find leaders within ``reach`` of each other; ``turn`` chooses other ones, and twice
+    as many each time. Rounds go on until they hardly find edges of at least ``possible``, which are
+    what callers need. ``paths`` are edges within pools, along which the search may go too.
     """
-    bits = max(1, (leaders.count() // PIECE).bit_length())
+    total = leaders.count()
     short = reliable_checkpoint(leaders.select("id", _single("v").alias("v"), "pool"), "leaders")
-    start = None
-    for tree in range(TREES):
-        placed = _bucketed(leaders.select("id", "v", "pool"), tree, bits)
-        found = _compare(placed.select(F.col("bucket").alias("key"), "id", _single("v").alias("v"), F.lit(-2.0).alias("worst"), "pool"))
-        start = found if start is None else start.unionByName(found)
-    graph = reliable_checkpoint(_closest(start), "graph")
+    few = _projected(leaders, 2 * turn, TREES, max(1, (total // PIECE).bit_length())).withColumn("worst", F.lit(-2.0))
+    trees, bits = projections_for(total, reach)
+    many = _projected(leaders, 2 * turn + 1, trees << turn, bits).withColumn("worst", F.lit(possible))
+    columns = ["key", "id", "v", "worst", "pool"]
+    start = _compare(few.select(*columns), places).unionByName(_compare(many.select(*columns), places, LARGEST_BUCKET))
+    graph = reliable_checkpoint(_closest(start, places), "graph")
     close = graph.filter(F.col("cosine") >= possible).count()
     while True:
-        worst = graph.groupBy("id").agg(F.when(F.count("*") < NEIGHBOURS, F.lit(-2.0)).otherwise(F.min("cosine")).alias("worst"))
+        worst = graph.groupBy("id").agg(F.when(F.count("*") < places, F.lit(-2.0)).otherwise(F.min("cosine")).alias("worst"))
         steps = graph.select("id", "other") if paths is None else graph.select("id", "other").unionByName(paths.select("id", "other"))
         ties = steps.select(F.col("id").alias("key"), F.col("other").alias("id"))
         ties = ties.unionByName(steps.select(F.col("other").alias("key"), "id")).unionByName(
             steps.select(F.col("id").alias("key"), "id")).distinct()
         members = ties.join(short, "id").join(worst, "id", "left")
         members = members.select("key", "id", "v", F.coalesce("worst", F.lit(-2.0)).alias("worst"), "pool")
-        graph = reliable_checkpoint(_closest(graph.unionByName(_compare(members))), "graph")
+        graph = reliable_checkpoint(_closest(graph.unionByName(_compare(members, places)), places), "graph")
         before, close = close, graph.filter(F.col("cosine") >= possible).count()
         log.info("neighbour graph: %d possible links, %d before", close, before)
         if close <= before * (1 + SETTLED):
@@ -263,34 +297,84 @@ def _recall(placed: DataFrame, reach: float) -> float:
     return found / wanted if wanted else 1.0
 
 
+def _planted(leaders: DataFrame, reach: float) -> tuple[DataFrame, dict[int, int]]:
+    """Made-up leaders, each just within ``reach`` of a real one, and whose partners they are.
+
+    They stand for linked pairs that nothing else leads to, which are the hardest to find.
+    """
+    some = leaders.select("id", "v").orderBy(F.xxhash64("id"), "id").limit(AUDITED).collect()
+    lowest, highest = leaders.agg(F.min("id"), F.max("id")).first()
+    free = range(highest + 1, highest + 1 + len(some)) if some and highest < 1 << 62 else range((lowest or 0) - len(some), lowest or 0)
+    rng, rows = np.random.default_rng(4), []
+    for new, row in zip(free, some):
+        v = np.frombuffer(row.v)
+        away = rng.standard_normal(len(v))
+        away -= (away @ v) * v
+        made = np.cos(reach) * v + np.sin(reach) * away / max(float(np.linalg.norm(away)), 1e-9)
+        rows.append((new, (made / np.linalg.norm(made)).tobytes(), 0.0))
+    made = leaders.sparkSession.createDataFrame(rows, "id long, v binary, radius double")
+    return made, {new: row.id for new, row in zip(free, some)}
+
+
+def _met(pools: DataFrame, partners: dict[int, int]) -> float:
+    """The share of planted leaders that are in the pool of their partner."""
+    if not partners:
+        return 1.0
+    pool = {r.id: r.pool for r in pools.filter(F.col("id").isin([*partners, *partners.values()])).collect()}
+    return sum(new in pool and pool[new] == pool.get(old) for new, old in partners.items()) / len(partners)
+
+
 def find_pools(leaders: DataFrame, reach: float) -> DataFrame:
     """``id, pool``: linked groups of ``leaders`` (``id, v, radius``) are in one pool.
 
     A list that holds possible links only may have no place for another pool's. Such leaders
-    search again, among other pools, until that connects no more of them.
+    search again with longer lists, among other pools, until that connects no more of them.
     """
+    made, partners = _planted(leaders, reach)
+    every = reliable_checkpoint(leaders.select("id", "v", "radius").unionByName(made), "planted")
     widest = leaders.agg(F.max("radius")).first()[0] or 0.0
     possible = float(np.cos(reach + 2 * widest + ROUGH))
-    paths = graph = neighbour_graph(leaders.select("id", "v", F.col("id").alias("pool")), possible)
+    near = None
+    for turn in range(REPEATS + 1):
+        found = _connected(every, reach, possible, turn)
+        near = found if near is None else near.unionByName(found)
+        pools = _pools(near)
+        met = _met(pools, partners)
+        log.info("neighbour graph: %.3f of planted partners met", met)
+        if met >= WANTED_RECALL:
+            break
+    if met < WANTED_RECALL:
+        return leaders.select("id", F.lit(0).cast("long").alias("pool"))
+    return comparable(pools.join(made.select("id"), "id", "left_anti"), leaders, reach)
+
+
+def _connected(leaders: DataFrame, reach: float, possible: float, turn: int) -> DataFrame:
+    """Pairs ``id, other`` of leaders whose groups may be linked; enough of them to connect all that are."""
+    places = NEIGHBOURS
+    paths = graph = neighbour_graph(leaders.select("id", "v", F.col("id").alias("pool")), possible, reach, turn=turn)
     near = reliable_checkpoint(_near(graph, leaders, reach), "near")
     while True:
-        pools = _pools(near)
         full = graph.groupBy("id").agg(F.count("*").alias("n"), F.min("cosine").alias("worst")).filter(
-            (F.col("n") >= NEIGHBOURS) & (F.col("worst") >= possible))
-        crowded = reliable_checkpoint(leaders.select("id", "v").join(full.select("id"), "id").join(pools, "id"), "crowded")
+            (F.col("n") >= places) & (F.col("worst") >= possible))
+        crowded = reliable_checkpoint(leaders.select("id", "v").join(full.select("id"), "id").join(_pools(near), "id"), "crowded")
         if crowded.select("pool").distinct().limit(2).count() < 2:
-            break
-        graph = neighbour_graph(crowded, possible, paths)
+            return near
+        places *= 2
+        graph = neighbour_graph(crowded, possible, reach, paths, places, turn)
         more = reliable_checkpoint(_near(graph, leaders, reach), "near")
         if not more.head(1):
-            break
+            return near
         near = near.unionByName(more)
-    return comparable(pools, leaders, reach)
+
+
+def _placed(leaders: DataFrame, pools: DataFrame) -> DataFrame:
+    """``leaders`` with their ``pool``, their own where nothing is near."""
+    return leaders.join(pools, "id", "left").select("id", "v", "radius", F.coalesce("pool", "id").alias("pool"))
 
 
 def comparable(pools: DataFrame, leaders: DataFrame, reach: float) -> DataFrame:
     """``pools``, or one pool of all leaders where those miss too many links."""
-    recall = _recall(leaders.join(pools, "id", "left").select("id", "v", "radius", F.coalesce("pool", "id").alias("pool")), reach)
+    recall = _recall(_placed(leaders, pools), reach)
     log.info("neighbour graph: recall %.3f", recall)
     return pools if recall >= WANTED_RECALL else leaders.select("id", F.lit(0).cast("long").alias("pool"))
 
@@ -308,13 +392,17 @@ def _links(asked: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
 
     Keys with many vectors are dealt out in cells of bounded size, which hand on counts, not pairs.
     """
-    sizes = asked.groupBy("key").agg(F.ceil(F.count("*") / CELL).alias("rows")).join(
-        known.groupBy("key").agg(F.ceil(F.count("*") / CELL).alias("columns")), "key")
+    sizes = asked.select("key", F.lit(1).alias("row"), F.lit(0).alias("column")).unionByName(
+        known.select("key", F.lit(0).alias("row"), F.lit(1).alias("column"))).groupBy("key").agg(
+        F.ceil(F.sum("row") / CELL).alias("rows"), F.ceil(F.sum("column") / CELL).alias("columns"))
+    large = reliable_checkpoint(sizes.filter("rows > 1 or columns > 1"), "sizes")  # few, so that no join gathers a key's rows
+    asked, known = (side.join(large, "key", "left").withColumns(
+        {n: F.greatest(F.coalesce(n, F.lit(1)), F.lit(1)).cast("long") for n in ("rows", "columns")}) for side in (asked, known))
     place = F.xxhash64("id")
-    first = asked.join(sizes, "key").select(
+    first = asked.select(
         "key", F.pmod(place, "rows").alias("row"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("columns") - 1)).alias("column"),
         F.lit(False).alias("ball"), "id", "own", "v", F.lit(0.0).alias("far"), F.lit(0).cast("long").alias("many"))
-    second = known.join(sizes, "key").select(
+    second = known.select(
         "key", F.explode(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1)).alias("row"), F.pmod(place, "columns").alias("column"),
         F.lit(True).alias("ball"), "id", "own", "v", "far", "many")
     reach = float(np.arccos(threshold))

@@ -90,6 +90,17 @@ def test_links_between_crowds(spark):
     assert {tuple(r) for r in near_duplicate_vectors(df).collect()} == want
 
 
+def test_lone_pairs_are_found(spark):
+    """Pairs just within reach that no other vectors lead to."""
+    rng = np.random.default_rng(10)
+    vectors = rng.standard_normal((30000, 64))
+    for k in range(40):
+        vectors[-1 - k] = loose(rng, vectors[k], 1, 0.905**2)[0]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    linked = {r.vec_id: r.component_id for r in near_duplicate_vectors(df).filter("n_links > 0").collect()}
+    assert linked == {i: k for k in range(40) for i in (k, 29999 - k)}
+
+
 def test_grouping_keeps_up_with_the_table(spark):
     rng = np.random.default_rng(8)
     centres = rng.standard_normal((25000, 16))
