@@ -12,6 +12,7 @@ is then -log(r + 1), as word frequencies fall about as 1/r.
 from __future__ import annotations
 
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -27,6 +28,8 @@ UNKNOWN_PENALTY = 10.0
 CACHED_WORDS = 200_000
 #: Bytes of words that are segmented together.
 BYTES_AT_ONCE = 1 << 20
+#: Words of more bytes are segmented one by one, in stretches of so many bytes.
+LONG_WORD, STRETCH = 256, 1 << 18
 _RUNS = re.compile(r" ( *[^ ]*)")
 
 
@@ -115,7 +118,13 @@ class UnigramModel:
     def segment(self, words: list[bytes]) -> list[np.ndarray]:
         """The best pieces of each word, words being bytes with a space for the marker."""
         out: list[np.ndarray] = [np.empty(0, np.int32)] * len(words)
-        order = sorted(range(len(words)), key=lambda i: len(words[i]))
+        order = []
+        for i, word in enumerate(words):
+            if len(word) > LONG_WORD:
+                out[i] = self._viterbi_of_one(word)
+            else:
+                order.append(i)
+        order.sort(key=lambda i: len(words[i]))
         at = 0
         while at < len(order):
             end = at + 1
@@ -180,6 +189,52 @@ class UnigramModel:
         order = np.argsort(who, kind="stable")
         return np.split(what[order].astype(np.int32), np.cumsum(np.bincount(who, minlength=len(words)))[:-1])
 
+    def _viterbi_of_one(self, word: bytes) -> np.ndarray:
+        """The best pieces of a long word, such as a text in a script without spaces.
+
+        The pieces that start at any character of a stretch are looked up together, so that only the choice
+        among them goes through the word step by step.
+        """
+        data = np.frombuffer(word, np.uint8).astype(np.int32)
+        size = len(data)
+        lead = np.select([data < 0x80, data < 0xE0, data < 0xF0], [1, 2, 3], 4)
+        best, piece, back = array("d", [-np.inf]) * (size + 1), array("i", [-1]) * (size + 1), array("q", [0]) * (size + 1)
+        best[0] = 0.0
+        for first in range(0, size, STRETCH):
+            part = data[first:first + STRETCH]
+            starts = first + np.flatnonzero((part & 0xC0) != 0x80)
+            alone = np.zeros(len(part), bool)  # characters that are pieces themselves
+            found = []
+            at, end, states = starts, starts, np.zeros(len(starts), np.int32)
+            while len(at):
+                states = self.trie.step(states, data[end])
+                on = states >= 0
+                at, end, states = at[on], end[on] + 1, states[on]
+                ids = self.trie.value[states]
+                some = ids >= 0
+                found.append((at[some], end[some], ids[some]))
+                alone[at[some & (end - at == lead[at])] - first] = True
+                on = end < size
+                at, end, states = at[on], end[on], states[on]
+            bare = starts[~alone[starts - first]]
+            found.append((bare, np.minimum(bare + lead[bare], size), np.full(len(bare), -1, np.int32)))
+            at, end, ids = map(np.concatenate, zip(*found))
+            order = np.argsort(at, kind="stable")
+            score = np.where(ids < 0, self.unknown_score, self.scores[ids]).astype(float)
+            for a, e, i, s in zip(*(column[order].tolist() for column in (at, end, ids, score))):
+                s += best[a]
+                if s > best[e]:
+                    best[e], piece[e], back[e] = s, i, a
+        out, end = [], size
+        while end > 0:
+            start = back[end]
+            if piece[end] >= 0:
+                out.append(piece[end])
+            else:
+                out.extend(self.bytes_from + byte for byte in reversed(word[start:end]))
+            end = start
+        return np.array(out[::-1], np.int32)
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Piece ids of each text, which is read as if a space stood before it; none for an empty one."""
         cut = [(_RUNS.findall(" " + t) if "  " in t or t[0] == " " else t.split(" ")) if t else [] for t in texts]

@@ -91,6 +91,18 @@ def test_unigram_pieces_equal_the_sentencepiece_library():
     for text, ids in zip(texts, own.encode(texts)):
         assert ids.tolist() == library.encode(text), text
         assert own.decode(ids) == text
+    for size in (unigram.LONG_WORD, 3000):
+        text = "".join(rng.choice(list("abcé漢\n"), size))
+        assert own.encode([text])[0].tolist() == library.encode(text)
+
+
+def test_long_texts_without_spaces_are_cut_in_stretches(monkeypatch):
+    model = unigram.unigram_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    text = "".join(np.random.default_rng(5).choice(list("thequickbrownfoxéü漢字😀的是"), 2000))
+    whole = model._viterbi_of_one(b" " + text.encode())
+    assert model.decode(whole) == text
+    monkeypatch.setattr(unigram, "STRETCH", 97)
+    assert np.array_equal(model._viterbi_of_one(b" " + text.encode()), whole)
 
 
 def test_pieces_of_odd_documents(spark):
