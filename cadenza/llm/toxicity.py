@@ -33,6 +33,8 @@ LANDMARKS = 512
 DECAY, SPAN = 0.6, 5
 #: Letters of a word that are looked at together; longer words are covered by overlapping windows.
 WINDOW, STEP = 16, 8
+#: Letters from which on a word may be one with all its gaps filled.
+FILLED = 8
 ROUNDS = 4
 #: A word is telling if toxic documents have it more than so many times as often; labels may be wrong.
 MISLABELLED = 20
@@ -127,13 +129,19 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * (margin - self.middle), -30, 30)))
 
     def scorer(self) -> Callable[[list[str]], np.ndarray]:
-        """Scores of whole texts, each by its worst word; keeps the margins of common words."""
+        """Scores of whole texts, each by its worst word; keeps the margins of common words.
+
+        Every second letter of a word is also read as a word, for insults with a letter in each gap.
+        """
         known: dict[str, float] = {}
 
         def score(texts: list[str]) -> np.ndarray:
             bags = [words_of(t) for t in texts]
             new = list(set().union(*bags).difference(known))
-            known.update(zip(new, self.margins(new).tolist()))
+            margins = self.margins(new)
+            filled = [i for i, word in enumerate(new) if FILLED <= len(word) <= 2 * WINDOW]
+            margins[filled] = np.maximum(margins[filled], self.margins([new[i][::2] for i in filled]))
+            known.update(zip(new, margins.tolist()))
             worst = np.array([max(map(known.__getitem__, bag), default=-np.inf) for bag in bags])
             if len(known) > CACHED_WORDS:
                 for word in new:

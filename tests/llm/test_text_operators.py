@@ -183,8 +183,8 @@ def test_toxicity_on_held_out_and_disguised_insults(spark):
     model = toxicity.train_toxicity(docs, labels)
     scored = toxicity.score_toxicity(docs.filter("doc_id >= 400"), model).collect()
     assert all((r.toxicity >= 0.3) == (r.doc_id % 4 == 0) for r in scored)
-    texts = ["ra to b l o r g f a c e mi", "ra blo*rg*face to", "zukk-wit", "bl0rgf4ce", "blorgxface", "ra to mi", ""]
-    assert (model.scorer()(texts) >= 0.3).tolist() == [True] * 5 + [False] * 2
+    texts = ["ra to b l o r g f a c e mi", "ra blo*rg*face to", "zukk-wit", "bl0rgf4ce", "blorgxface", "to " + "x".join("blorgface"), "zqupkykzwaibt", "ra to mi", "rxaxtxoxmxi", ""]
+    assert (model.scorer()(texts) >= 0.3).tolist() == [True] * 7 + [False] * 3
     odd = toxicity.score_toxicity(spark.createDataFrame(ODD_DOCS, ODD_SCHEMA), model).collect()
     assert len(odd) == len(ODD_DOCS) and all(0 <= r.toxicity <= 1 for r in odd)
 
