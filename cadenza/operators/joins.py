@@ -52,6 +52,20 @@ def join_bounded(big: DataFrame, small: DataFrame, on, how: str = "inner",
     return big.join(small, on, how)
 
 
+def without_ranges(rows: DataFrame, key: str, ranges: DataFrame, limit: BroadcastLimit = BroadcastLimit(),
+                   block_bits: int = 20) -> DataFrame:
+    """Rows whose whole-number ``key`` lies in none of the ranges ``first..last``.
+
+    Ranges are cut into blocks of keys, so that rows meet only the ranges of their own block.
+    """
+    first, last = (F.shiftright(F.col(c), block_bits) for c in ("first", "last"))
+    cut = ranges.select("first", "last", F.explode(F.sequence(first, last)).alias("block"))
+    if fits_broadcast(cut, limit):
+        cut = F.broadcast(cut)
+    same = F.shiftright(rows[key], block_bits) == cut["block"]
+    return rows.join(cut, same & rows[key].between(cut["first"], cut["last"]), "left_anti")
+
+
 def salted_sides(left: DataFrame, right: DataFrame, left_keys: list[str], right_keys: list[str], salt_source: list[str],
                  buckets: int, hot_share: float | None = None) -> tuple[DataFrame, DataFrame]:
     """Both sides of :func:`salted_equi_join` with their salt in column ``_cz_salt``."""

@@ -7,6 +7,7 @@
 * Catalog: newly modified song files add only unseen song and artist ids; stored rows never
   change.
 * Backfill: catalog files that arrive after the plays of their songs add the fact rows that were missing.
+* Reload: log files that are delivered again replace the fact rows of their old versions.
 * Users: a batch of plays overwrites the stored profile of every user it names.
 """
 
@@ -16,13 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.operators.integrity import check_foreign_keys
-from cadenza.operators.joins import BroadcastLimit, join_bounded
+from cadenza.operators.joins import BroadcastLimit, join_bounded, without_ranges
 from cadenza.operators.merge import unseen_rows, upsert
 from cadenza.plans import star
 from cadenza.plans.quality import file_date
 from cadenza.plans.staging import QUARANTINE, StageResult, stage_event_logs, stage_song_files
 from cadenza.plans.warehouse import Warehouse
-from cadenza.schema import LOADED_LOG_FILES, MATCHED_SONG_FILES, RELATIONSHIPS
+from cadenza.schema import LOADED_LOG_FILES, MATCHED_SONG_FILES, RELATIONSHIPS, SONGPLAY_FILES
 
 
 def split_by_file_date(lines: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
@@ -88,7 +89,7 @@ def load_event_batch(warehouse: Warehouse, song_files: DataFrame, batch_lines: D
     warehouse.publish(
         {"users": upsert_users(stored["users"], plays)},
         added={"time": unseen_rows(stored["time"], star.build_time(plays), ["start_time"], ["start_time"]),
-               "songplays": star.build_songplays(plays, catalog.ordered, start=first, limit=limit),
+               **star.songplays_by_file(plays, catalog.ordered, first, limit),
                LOADED_LOG_FILES.name: seen_lines(stage)})
     return warehouse.table("songplays").filter(F.col("songplay_id") >= first)
 
@@ -128,12 +129,43 @@ def backfill_songplays(warehouse: Warehouse, log_lines: DataFrame, batch_files:
               .filter(F.col("line_no") <= F.col("lines")).drop("lines"))
     plays = stage_event_logs(loaded, zone=zone)
     stored, first = warehouse.tables(), warehouse.next_key()
-    facts = star.build_songplays(plays.ordered, stage.ordered, start=first, limit=limit)
-    warehouse.publish({}, added={**_unseen_catalog(stored, stage.ordered), "songplays": facts,
+    facts = star.songplays_by_file(plays.ordered, stage.ordered, first, limit)
+    warehouse.publish({}, added={**_unseen_catalog(stored, stage.ordered), **facts,
                                  MATCHED_SONG_FILES.name: seen_song_files(stage)})
     return warehouse.table("songplays").filter(F.col("songplay_id") >= first)
 
 
+def reload_log_files(warehouse: Warehouse, song_files: DataFrame, log_lines: DataFrame, delivered: DataFrame,
+                     mode: str = QUARANTINE, limit: BroadcastLimit = BroadcastLimit(), quarantine_dir: str | None = None,
+                     zone: str = "UTC") -> DataFrame:
+    """Replace the plays of log files that were delivered again in corrected form; returns the fact table.
+
+    ``log_lines`` holds the log files as they now stand and ``delivered`` the ``path`` of each one to replace. Fact rows of
+    other files keep their numbers; new ones continue after the largest. Users and seconds are taken from
+    all loaded files, as a corrected file may take a user's latest play away. A stopped reload may be repeated.
+    Rejected lines of the new files are written to ``quarantine_dir``, a new folder, if given.
+    """
+    warehouse.recover()
+    paths = delivered.select("path").distinct()
+    whole = paths.withColumn("lines", F.lit(2**31 - 1))
+    scope = loaded_files(warehouse).join(paths, "path", "left_anti").unionByName(whole)
+    lines = join_bounded(log_lines, scope, "path", "inner", limit).filter(F.col("line_no") <= F.col("lines")).drop("lines")
+    stage = stage_event_logs(lines, mode, zone)
+    if quarantine_dir:
+        join_bounded(stage.rejected, paths, "path", "left_semi", limit).write.parquet(quarantine_dir)
+    plays = stage.ordered
+    fresh = join_bounded(plays, paths.withColumnRenamed("path", "source_path"), "source_path", "left_semi", limit)
+    catalog = stage_song_files(join_bounded(song_files, matched_files(warehouse), "path", "left_semi", limit), mode)
+    new = star.songplays_by_file(fresh, catalog.ordered, warehouse.next_key(), limit)
+    ranges = warehouse.table(SONGPLAY_FILES.name)
+    old = without_ranges(warehouse.table("songplays"), "songplay_id", ranges.join(paths, "path", "left_semi"), limit)
+    warehouse.publish({"users": star.build_users(plays), "time": star.build_time(plays),
+                       "songplays": old.unionByName(new["songplays"]),
+                       SONGPLAY_FILES.name: ranges.join(paths, "path", "left_anti").unionByName(new[SONGPLAY_FILES.name]),
+                       LOADED_LOG_FILES.name: seen_lines(stage)})
+    return warehouse.table("songplays")
+
+
 def missing_batch_keys(stored: dict[str, DataFrame], batch: dict[str, DataFrame]) -> DataFrame:
     """Keys that new rows use and the stored tables lack: ``relationship, key_value, child_rows``.
 

@@ -444,6 +444,14 @@ def song_transitions(spark: SparkSession, landing: str) -> DataFrame:
     return reports.song_transitions(_logs(spark, landing).ordered)
 
 
+def peak_listeners(spark: SparkSession, landing: str) -> DataFrame:
+    return reports.peak_listeners(_logs(spark, landing).ordered)
+
+
+def duplicate_artist_groups(spark: SparkSession, landing: str) -> DataFrame:
+    return quality.duplicate_artist_groups(_songs(spark, landing).ordered)
+
+
 def suggest_catalog_matches(spark: SparkSession, landing: str) -> DataFrame:
     songs = _songs(spark, landing).ordered
     return quality.suggest_catalog_matches(quality.unmatched_plays(_logs(spark, landing).ordered, songs), songs)

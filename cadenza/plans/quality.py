@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cadenza import functions as cf
 from cadenza.operators.dedup import rows_at_max
+from cadenza.operators.groups import connected_groups
 from cadenza.operators.joins import BroadcastLimit, catalog_join, join_bounded
 from cadenza.plans.staging import (
     CLASSIFIED_LOG_LINES_SQL,
@@ -221,6 +222,15 @@ def data_quality_summary(song_files: DataFrame, song_classified: DataFrame,
         "source", "reason", F.col("count").cast("long").alias("rows"))
 
 
+def duplicate_artist_groups(songs: DataFrame) -> DataFrame:
+    """Artist ids that share names, directly or through other ids, as candidates for a merge into one id."""
+    groups = connected_groups(songs, "artist_id", "artist_name")
+    sizes = groups.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    records = songs.groupBy("artist_id").agg(F.count("*").alias("records"))
+    return (groups.join(sizes, "group_id").join(records, "artist_id")
+            .select("artist_id", "group_id", "group_size", "records"))
+
+
 # ---------------------------------------------------------------------------------------
 # The same reports stated as DuckDB SQL over the landing tables, for cross-checking.
 
@@ -323,3 +333,11 @@ UNION ALL
 SELECT 'log_lines' AS source, source_path AS path, reason, count(*) AS rows
 FROM ({CLASSIFIED_LOG_LINES_SQL}) c WHERE reason IS NOT NULL GROUP BY 1, 2, 3
 """
+
+DUPLICATE_ARTIST_GROUPS_SQL = f"""
+WITH RECURSIVE s AS (SELECT artist_id, artist_name FROM ({STAGE_SONG_FILES_SQL}) x),
+l AS (SELECT DISTINCT a.artist_id AS a, b.artist_id AS b FROM s a JOIN s b USING (artist_name)),
+r AS (SELECT a, b FROM l UNION SELECT r.a, l.b FROM r JOIN l ON r.b = l.a),
+g AS (SELECT a, min(b) AS group_id, count(*) AS group_size FROM r GROUP BY 1 HAVING count(*) > 1)
+SELECT artist_id, group_id, group_size, count(*) AS records FROM s JOIN g ON a = artist_id GROUP BY 1, 2, 3
+"""

@@ -53,7 +53,7 @@ def staging_scope(spark: SparkSession, tables: dict[str, DataFrame]):
 
 @dataclass
 class StarBuild:
-    """The staged inputs and the five built tables of one load."""
+    """The staged inputs and the built tables of one load, with the record of which file each fact row came from."""
 
     songs_stage: StageResult
     logs_stage: StageResult
@@ -71,7 +71,7 @@ def build_star(song_files: DataFrame, log_lines: DataFrame, mode: str = QUARANTI
         "songs": star.build_songs(songs),
         "users": star.build_users(plays),
         "time": star.build_time(plays),
-        "songplays": star.build_songplays(plays, songs, limit=limit),
+        **star.songplays_by_file(plays, songs, limit=limit),
     }
     return StarBuild(songs_stage, logs_stage, tables)
 

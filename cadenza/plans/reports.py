@@ -245,6 +245,30 @@ def song_transitions(plays: DataFrame, gap_minutes: int = 30) -> DataFrame:
             .select(*counts.columns, (F.col("transitions") / F.col("total")).alias("share")))
 
 
+def peak_listeners(plays: DataFrame, longest: int = 10_000) -> DataFrame:
+    """The most people who listen in the same second of each day, and the first such second.
+
+    A play lasts for its ``length``; plays without one below ``longest`` seconds are left out. Plays are cut at full hours
+    and a listener's overlaps removed, so each window holds at most an hour's seconds, however many people listen.
+    """
+    start = F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("ts"))
+    on = (plays.filter((F.col("length") > 0) & (F.col("length") < longest))
+          .select("user_id", start.alias("start"), (start + F.ceil("length")).alias("end")))
+    cut = on.select("user_id", "start", "end", F.explode(F.sequence(F.floor(F.col("start") / 3600), F.floor((F.col("end") - 1) / 3600))).alias("hour"))
+    parts = (cut.groupBy("user_id", "hour", F.greatest("start", F.col("hour") * 3600).alias("start"))
+             .agg(F.max(F.least("end", (F.col("hour") + 1) * 3600)).alias("end")))
+    heard = F.max("end").over(Window.partitionBy("user_id", "hour").orderBy("start").rowsBetween(Window.unboundedPreceding, -1))
+    alone = parts.select("hour", F.greatest("start", heard).alias("start"), "end").filter(F.col("start") < F.col("end"))
+    changes = (alone.select("hour", F.explode(F.array(F.struct(F.col("start").alias("second"), F.lit(1).alias("change")),
+                                                      F.struct(F.col("end").alias("second"), F.lit(-1).alias("change")))).alias("c"))
+               .groupBy("hour", "c.second").agg(F.sum("c.change").alias("change")))
+    listeners = F.sum("change").over(Window.partitionBy("hour").orderBy("second"))
+    moment = F.timestamp_add("SECOND", F.col("second"), F.lit("1970-01-01").cast("timestamp_ntz"))
+    return (changes.select(moment.alias("moment"), F.col("second"), listeners.alias("listeners")).filter(F.col("listeners") > 0)
+            .groupBy(F.to_date("moment").alias("play_date"))
+            .agg(F.max("listeners").alias("peak"), F.max_by("moment", F.struct("listeners", -F.col("second"))).alias("peak_at")))
+
+
 # ---------------------------------------------------------------------------------------
 # The exact reports stated as DuckDB SQL over the landing tables, for cross-checking.
 
@@ -376,3 +400,12 @@ WITH d AS (
 )
 SELECT *, transitions / sum(transitions) OVER (PARTITION BY song, artist) AS share FROM t
 """
+
+PEAK_LISTENERS_SQL = f"""
+WITH s AS (
+  SELECT DISTINCT user_id, ts + to_seconds(unnest(range(CAST(ceil(length) AS BIGINT)))) AS t
+  FROM {_PLAYS} WHERE length > 0 AND length < 10000
+), n AS (SELECT t, count(*) AS listeners FROM s GROUP BY 1)
+SELECT CAST(t AS DATE) AS play_date, listeners AS peak, t AS peak_at
+FROM n QUALIFY row_number() OVER (PARTITION BY CAST(t AS DATE) ORDER BY listeners DESC, t) = 1
+"""

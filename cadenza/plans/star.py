@@ -21,7 +21,7 @@ from cadenza.operators.dedup import first_per_key, last_per_key
 from cadenza.operators.joins import BroadcastLimit, catalog_join
 from cadenza.operators.serial import assign_serial
 from cadenza.plans.staging import STAGE_SONG_FILES_SQL, STAGED_PLAYS_WIDE_SQL
-from cadenza.schema import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
+from cadenza.schema import ARTISTS, SONGPLAY_FILES, SONGPLAYS, SONGS, TIME, USERS
 
 
 def build_artists(song_staging: DataFrame) -> DataFrame:
@@ -126,6 +126,14 @@ def build_songplays(log_staging: DataFrame, song_staging: DataFrame, start: int
     return numbered.select(*SONGPLAYS.columns, *(extra or []))
 
 
+def songplays_by_file(log_staging: DataFrame, song_staging: DataFrame, start: int = 1,
+                      limit: BroadcastLimit = BroadcastLimit()) -> dict[str, DataFrame]:
+    """The fact table, and the range of numbers that each log file's rows have in it."""
+    facts = build_songplays(log_staging, song_staging, start, limit, extra=["source_path"])
+    ranges = facts.groupBy(F.col("source_path").alias("path")).agg(F.min("songplay_id").alias("first"), F.max("songplay_id").alias("last"))
+    return {SONGPLAYS.name: facts.drop("source_path"), SONGPLAY_FILES.name: ranges}
+
+
 def count_resolved_plays(songplays: DataFrame) -> DataFrame:
     """The load check: fact rows with an artist id (all of them, as the column is NOT NULL)."""
     return songplays.agg(F.count_if(F.col("artist_id").isNotNull()).cast("long").alias("plays"))

@@ -165,8 +165,12 @@ LOADED_LOG_FILES = TableSpec("loaded_log_files", _struct([("path", T.StringType(
 # becomes a fact row once, whichever of the two arrives later.
 MATCHED_SONG_FILES = TableSpec("matched_song_files", _struct([("path", T.StringType())]), key=("path",))
 
+# The numbers of the fact rows that came from each log file, one range for each load that added some.
+SONGPLAY_FILES = TableSpec("songplay_files", _struct([("path", T.StringType()), ("first", T.LongType()), ("last", T.LongType())]),
+                           key=("path", "first"))
+
 WAREHOUSE_TABLES: dict[str, TableSpec] = {**STAR_TABLES, LOADED_LOG_FILES.name: LOADED_LOG_FILES,
-                                          MATCHED_SONG_FILES.name: MATCHED_SONG_FILES}
+                                          MATCHED_SONG_FILES.name: MATCHED_SONG_FILES, SONGPLAY_FILES.name: SONGPLAY_FILES}
 
 
 @dataclass(frozen=True)

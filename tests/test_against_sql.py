@@ -20,6 +20,7 @@ JOBS = [
     "user_level_history", "song_id_conflicts", "artist_name_variants", "duplicate_event_lines",
     "late_event_lines", "data_quality_summary", "quarantine_by_file", "user_activity_summary",
     "listening_sessions", "weekly_retention", "upgrade_funnel", "song_transitions",
+    "peak_listeners", "duplicate_artist_groups",
 ]
 
 

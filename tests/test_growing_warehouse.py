@@ -122,6 +122,23 @@ def test_added_rows_are_checked_alone(spark, loaded):
     assert wh.next_key() == 10
 
 
+def test_reload_replaces_the_rows_of_redelivered_files_only(spark):
+    wh, catalog = Warehouse.scratch(spark), files(spark, [song("a.json", 1), song("b.json", 2)])
+    first = [play("x", 1, 7, 1), play("x", 2, 8, 2), play("y", 1, 7, 2), play("z", 1, 7, 9, 1_700_009_000_000, level="paid")]
+    refresh.full_refresh(spark, catalog, lines(spark, first), wh)
+    later = play("x", 3, 9, 1)
+    incremental.load_event_batch(wh, catalog, lines(spark, [*first, later]))  # the file's rows now have two ranges of numbers
+    assert wh.table("songplays").count() == 4
+    now = lines(spark, [play("x", 1, 7, 2), ("x", 2, "{"), play("y", 1, 7, 2), first[3], play("new", 1, 5, 1)])
+    paths = spark.createDataFrame([("x",), ("x",)], "path string")
+    for number in (5, 6):  # a repeat leaves the same rows
+        facts = incremental.reload_log_files(wh, catalog, now, paths)
+        assert [(r.songplay_id, r.user_id, r.song_id) for r in facts.orderBy("songplay_id").collect()] == [(3, 7, "S2"), (number, 7, "S2")]
+    assert [tuple(r)[::4] for r in wh.table("users").collect()] == [(7, "paid")]  # files that aren't loaded yet stay out
+    assert wh.table("time").count() == 2
+    assert incremental.load_event_batch(wh, catalog, now).count() == 1
+
+
 def test_missing_batch_keys(spark, loaded):
     wh, _, _ = loaded
     fact = wh.table("songplays").withColumn("user_id", F.lit(99))
