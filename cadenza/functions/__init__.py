@@ -2,6 +2,7 @@
 
 from cadenza.functions.json import (
     field,
+    first_fields,
     first_value,
     is_falsy,
     is_fraction,
@@ -18,6 +19,7 @@ from cadenza.functions.json import (
     json_type,
     parse_wrapped,
     raw_text,
+    value_text,
 )
 from cadenza.functions.text import (
     bounded_text,
@@ -42,10 +44,10 @@ from cadenza.functions.time import (
 
 __all__ = [
     "bounded_text", "calendar_columns", "empty_to_null", "epoch_ms_to_seconds",
-    "epoch_ms_to_timestamp", "epoch_seconds_to_utc", "field", "first_value",
+    "epoch_ms_to_timestamp", "epoch_seconds_to_utc", "field", "first_fields", "first_value",
     "folded_name", "format_timestamp", "int_from_text", "is_falsy", "is_fraction", "is_int_text", "is_json_integer",
     "is_json_number", "is_json_string", "is_one_object", "is_truthy", "is_weekday",
     "iso_week", "json_decimal", "json_double", "json_int", "json_long", "json_text",
     "json_type", "narrow_decimal", "narrow_short", "parse_wrapped", "raw_text",
-    "strip_quotes", "to_zone",
+    "strip_quotes", "to_zone", "value_text",
 ]

@@ -153,3 +153,11 @@ def test_golden_rows_as_landing_tables(spark):
 def test_untyped_staging_keeps_text(spark):
     rows = st.stage_events_untyped(st.stage_event_logs(lines_df(spark, [play(user="7")]))).collect()
     assert (rows[0].user_id, rows[0].ts, rows[0].session_id) == ("7", "1541106106000", "1")
+
+
+def test_staging_runs_in_methods_that_the_jvm_compiles(spark, monkeypatch):
+    limit, seen = "spark.sql.codegen.hugeMethodLimit", []
+    before, store = spark.conf.get(limit), st.reliable_checkpoint
+    monkeypatch.setattr(st, "reliable_checkpoint", lambda df: seen.append(spark.conf.get(limit)) or store(df))
+    assert st.stage_event_logs(lines_df(spark, [play()])).accepted.count() == 1
+    assert seen == ["8000"] and spark.conf.get(limit) == before
