@@ -24,6 +24,10 @@ from cadenza.plans.quality import file_date
 from cadenza.plans.staging import QUARANTINE, StageResult, stage_event_logs, stage_song_files
 from cadenza.plans.warehouse import Warehouse
 from cadenza.schema import LOADED_LOG_FILES, MATCHED_SONG_FILES, RELATIONSHIPS, SONGPLAY_FILES
+from cadenza.session import reliable_checkpoint
+
+#: What the dimensions users and time take from a play.
+PROFILE = ("user_id", "ts", "first_name", "last_name", "gender", "level")
 
 
 def split_by_file_date(lines: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
@@ -146,23 +150,23 @@ def reload_log_files(warehouse: Warehouse, song_files: DataFrame, log_lines: Dat
     Rejected lines of the new files are written to ``quarantine_dir``, a new folder, if given.
     """
     warehouse.recover()
-    paths = delivered.select("path").distinct()
+    paths = reliable_checkpoint(delivered.select("path").distinct(), "delivered")
     whole = paths.withColumn("lines", F.lit(2**31 - 1))
     scope = loaded_files(warehouse).join(paths, "path", "left_anti").unionByName(whole)
     lines = join_bounded(log_lines, scope, "path", "inner", limit).filter(F.col("line_no") <= F.col("lines")).drop("lines")
-    stage = stage_event_logs(lines, mode, zone)
+    stage = stage_event_logs(join_bounded(lines, paths, "path", "left_semi", limit), mode, zone)
+    others = stage_event_logs(join_bounded(lines, paths, "path", "left_anti", limit), mode, zone, PROFILE)
     if quarantine_dir:
-        join_bounded(stage.rejected, paths, "path", "left_semi", limit).write.parquet(quarantine_dir)
-    plays = stage.ordered
-    fresh = join_bounded(plays, paths.withColumnRenamed("path", "source_path"), "source_path", "left_semi", limit)
+        stage.rejected.write.parquet(quarantine_dir)
+    plays = others.ordered.select("id", *PROFILE).unionByName(stage.ordered.select("id", *PROFILE))
     catalog = stage_song_files(join_bounded(song_files, matched_files(warehouse), "path", "left_semi", limit), mode)
-    new = star.songplays_by_file(fresh, catalog.ordered, warehouse.next_key(), limit)
+    new = star.songplays_by_file(stage.ordered, catalog.ordered, warehouse.next_key(), limit)
     ranges = warehouse.table(SONGPLAY_FILES.name)
     old = without_ranges(warehouse.table("songplays"), "songplay_id", ranges.join(paths, "path", "left_semi"), limit)
     warehouse.publish({"users": star.build_users(plays), "time": star.build_time(plays),
                        "songplays": old.unionByName(new["songplays"]),
                        SONGPLAY_FILES.name: ranges.join(paths, "path", "left_anti").unionByName(new[SONGPLAY_FILES.name]),
-                       LOADED_LOG_FILES.name: seen_lines(stage)})
+                       LOADED_LOG_FILES.name: seen_lines(others).unionByName(seen_lines(stage))})
     return warehouse.table("songplays")
 
 

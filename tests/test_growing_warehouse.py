@@ -200,3 +200,16 @@ def test_lookup_skips_row_groups(spark):
 
     assert read(2000)[0] == 1 and read(2000)[1] > 0
     assert read(2001) == (0, 0)  # within the range of stored ids, but not among them
+
+
+def test_reload_stores_only_profiles_of_other_files(spark, monkeypatch):
+    wh = Warehouse.scratch(spark)
+    catalog = files(spark, [song("1.json", 1)])
+    log = lines(spark, [play("a.json", 1, "1", 1), play("b.json", 1, "2", 1)])
+    refresh.full_refresh(spark, catalog, log, wh)
+    staged, stage = [], incremental.stage_event_logs
+    monkeypatch.setattr(incremental, "stage_event_logs", lambda *a, **k: staged.append(stage(*a, **k)) or staged[-1])
+    facts = incremental.reload_log_files(wh, catalog, log, log.filter("path = 'b.json'"))
+    assert facts.count() == 2 and wh.table("users").count() == 2
+    whole = {r.source_path for s in staged if "song" in s.accepted.columns for r in s.accepted.collect()}
+    assert whole == {"b.json"}
