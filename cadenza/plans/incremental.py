@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.operators.integrity import check_foreign_keys
-from cadenza.operators.joins import BroadcastLimit, join_bounded, without_ranges
+from cadenza.operators.joins import BroadcastLimit, fits_broadcast, join_bounded, without_ranges
 from cadenza.operators.merge import unseen_rows, upsert
 from cadenza.plans import star
 from cadenza.plans.quality import file_date
-from cadenza.plans.staging import QUARANTINE, StageResult, stage_event_logs, stage_song_files
+from cadenza.plans.staging import QUARANTINE, StageResult, classify_log_lines, stage_event_logs, stage_song_files
 from cadenza.plans.warehouse import Warehouse
 from cadenza.schema import LOADED_LOG_FILES, MATCHED_SONG_FILES, RELATIONSHIPS, SONGPLAY_FILES
 from cadenza.session import reliable_checkpoint
@@ -116,6 +116,18 @@ def load_catalog_batch(warehouse: Warehouse, batch_files: DataFrame, mode: str =
     return warehouse.publish({}, added=_unseen_catalog(warehouse.tables(), stage.ordered))
 
 
+def lines_naming(lines: DataFrame, songs: DataFrame, limit: BroadcastLimit = BroadcastLimit()) -> DataFrame:
+    """The log lines whose song and artist are those of a staged catalog record.
+
+    Only these two fields are typed for it. All lines are returned where the names are too many to broadcast.
+    """
+    names = songs.select(F.col("title").alias("song"), F.col("artist_name").alias("artist")).dropna().distinct()
+    if not fits_broadcast(names, limit):
+        return lines
+    named = classify_log_lines(lines, keep=("line",)).select(F.col("source_path").alias("path"), "line_no", "line", "song", "artist")
+    return named.join(F.broadcast(names), ["song", "artist"], "left_semi").select("path", "line_no", "line")
+
+
 def backfill_songplays(warehouse: Warehouse, log_lines: DataFrame, batch_files: DataFrame, mode: str = QUARANTINE,
                        limit: BroadcastLimit = BroadcastLimit(), quarantine_dir: str | None = None,
                        zone: str = "UTC") -> DataFrame:
@@ -131,7 +143,7 @@ def backfill_songplays(warehouse: Warehouse, log_lines: DataFrame, batch_files:
         stage.rejected.write.parquet(quarantine_dir)
     loaded = (join_bounded(log_lines, loaded_files(warehouse), "path", "inner", limit)
               .filter(F.col("line_no") <= F.col("lines")).drop("lines"))
-    plays = stage_event_logs(loaded, zone=zone)
+    plays = stage_event_logs(lines_naming(loaded, stage.ordered, limit), zone=zone)
     stored, first = warehouse.tables(), warehouse.next_key()
     facts = star.songplays_by_file(plays.ordered, stage.ordered, first, limit)
     warehouse.publish({}, added={**_unseen_catalog(stored, stage.ordered), **facts,

@@ -202,6 +202,13 @@ def test_lookup_skips_row_groups(spark):
     assert read(2001) == (0, 0)  # within the range of stored ids, but not among them
 
 
+def test_backfill_types_only_lines_that_name_its_songs(spark):
+    batch = files(spark, [song("late.json", 77)])
+    log = lines(spark, [play("x.json", 1, "1", 77), play("x.json", 2, "1", 78), ("x.json", 3, "{broken")])
+    kept = incremental.lines_naming(log, incremental.stage_song_files(batch).ordered)
+    assert [tuple(r) for r in kept.collect()] == [tuple(log.first())]
+
+
 def test_reload_stores_only_profiles_of_other_files(spark, monkeypatch):
     wh = Warehouse.scratch(spark)
     catalog = files(spark, [song("1.json", 1)])
